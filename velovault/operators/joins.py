@@ -1,0 +1,20 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every task. A station
+# dimension is bounded by the operator's station list times its versions.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when its counted size is within ``max_rows``.
+
+    Above the bound the planner keeps a shuffle join, where adaptive execution
+    splits skewed partitions. Call this on a materialised table (a written
+    dimension) so the count reads Parquet footers rather than recomputing.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
