@@ -117,4 +117,20 @@ def seconds_between(start, end) -> Column:
 
 
 def minutes_between(start, end) -> Column:
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(60e6)
+    """Fractional seconds between the instants, divided by 60."""
+    return seconds_between(start, end) / F.lit(60.0)
+
+
+def lenient_int(c) -> Column:
+    """Text to int, NULL when empty or not an int."""
+    return nullif_empty(c).try_cast("int")
+
+
+def lenient_double(c) -> Column:
+    return nullif_empty(c).try_cast("double")
+
+
+def lenient_boolean(c) -> Column:
+    """``true``, ``false``, ``1`` or ``0`` (any case) to boolean, else NULL."""
+    low = F.lower(F.trim(_col(c)))
+    return F.when(low.isin(*BOOLEAN_TEXT), low.isin("true", "1"))

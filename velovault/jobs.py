@@ -8,14 +8,17 @@ load unless it says otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velovault.operators.snapshots import all_snapshot_log, describe_files, latest_snapshot_log
-from velovault.plans import marts, staging, trips, warehouse
+from velovault.operators.snapshots import all_snapshot_log, describe_files, feed_of, latest_snapshot_log, snapshot_of
+from velovault.plans import availability, feeds, history, lineage, marts, reports, staging, trips, warehouse, weather
 from velovault.plans import vault as vault_models
 from velovault.plans.quality import run_quality_checks as quality_checks
 from velovault.session import new_work_dir, prepare
+from velovault.sinks import files as sinks_csv
 from velovault.sinks.tables import Warehouse
 from velovault.sources import landing
 
@@ -212,3 +215,318 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.report(spark)
 
 
+
+
+# --- history over every snapshot --------------------------------------------------------
+
+
+def _log_feed(spark, tables_dir, feed):
+    return staging.feed_docs(full_log(spark, tables_dir), feed)
+
+
+def sat_station_history_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return history.sat_station_history_per_key(_log_feed(spark, tables_dir, "station_information"))
+
+
+def sat_region_history_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return history.sat_region_history_per_key(_log_feed(spark, tables_dir, "system_regions"))
+
+
+def _current(spark, tables_dir):
+    return history.dim_station_current(
+        _log_feed(spark, tables_dir, "station_information"), _log_feed(spark, tables_dir, "system_regions")
+    )
+
+
+def dim_station_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    store = _store(spark, "dim-station-current")
+    return store.overwrite("dim_station_current", _current(spark, tables_dir))
+
+
+def dim_station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    store = _store(spark, "dim-station-history")
+    versions = history.sat_station_history_per_key(_log_feed(spark, tables_dir, "station_information"), keep_order=True)
+    return store.overwrite("dim_station_history", history.dim_station_history(versions))
+
+
+def fct_trips_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    store = _store(spark, "fct-trips-current")
+    current = store.overwrite("dim_station_current", _current(spark, tables_dir))
+    return history.fct_trips_current(staging.stg_trips(raw_trips(spark, tables_dir)), current)
+
+
+def fct_trips_rider_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.fct_trips_rider_flags(fct_trips_current(spark, tables_dir))
+
+
+def fct_trips_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    store = _store(spark, "fct-trips-pit")
+    versions = history.sat_station_history_per_key(_log_feed(spark, tables_dir, "station_information"), keep_order=True)
+    dim = store.overwrite("dim_station_history", history.dim_station_history(versions))
+    return history.fct_trips_point_in_time(staging.stg_trips(raw_trips(spark, tables_dir)), dim)
+
+
+def sat_station_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    log = full_log(spark, tables_dir)
+    return history.sat_station_status(staging.feed_docs(log, "station_status"), staging.feed_docs(log, "station_information"))
+
+
+# --- availability ---------------------------------------------------------------------------
+
+
+def _timeline(spark, tables_dir):
+    return availability.station_availability_timeline(_log_feed(spark, tables_dir, "station_status"))
+
+
+def station_availability_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return _timeline(spark, tables_dir).select(
+        "snapshot", "poll_time", "station_id", "bikes", "ebikes", "docks", "is_renting", "fill_ratio"
+    )
+
+
+def station_empty_full_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return availability.station_empty_full_time(_timeline(spark, tables_dir))
+
+
+def station_outage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return availability.station_outage_episodes(_timeline(spark, tables_dir))
+
+
+def station_capacity_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return availability.station_capacity_utilisation(
+        _timeline(spark, tables_dir), _log_feed(spark, tables_dir, "station_information")
+    )
+
+
+def station_region_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return availability.station_region_changes(_log_feed(spark, tables_dir, "station_information"))
+
+
+def station_rental_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return availability.station_rental_methods(_log_feed(spark, tables_dir, "station_information"))
+
+
+# --- trip reports -------------------------------------------------------------------------------
+
+
+def daily_trips_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.daily_trips_by_region(raw_trips(spark, tables_dir), _current(spark, tables_dir))
+
+
+def hourly_station_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.hourly_station_flows(raw_trips(spark, tables_dir))
+
+
+def origin_destination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.origin_destination_counts(raw_trips(spark, tables_dir))
+
+
+def top_routes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.top_routes_per_day(raw_trips(spark, tables_dir))
+
+
+def duration_percentiles_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.duration_percentiles_by_station(raw_trips(spark, tables_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.approx_duration_quantiles(raw_trips(spark, tables_dir))
+
+
+def approx_distinct_routes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.approx_distinct_routes_per_day(raw_trips(spark, tables_dir))
+
+
+def approx_busiest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.approx_busiest_stations(raw_trips(spark, tables_dir))
+
+
+def rider_mix_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.rider_mix_by_hour(raw_trips(spark, tables_dir))
+
+
+def trip_distance_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return reports.trip_distance_stats(raw_trips(spark, tables_dir))
+
+
+def orphan_trip_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    known = history.station_versions_source(_log_feed(spark, tables_dir, "station_information"))
+    return reports.orphan_trip_stations(raw_trips(spark, tables_dir), known)
+
+
+# --- feed files ---------------------------------------------------------------------------------
+
+
+def latest_snapshot_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return feeds.latest_snapshot_dir(_files(spark, tables_dir))
+
+
+def snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return feeds.snapshot_completeness(_files(spark, tables_dir))
+
+
+def validate_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    store = _store(spark, "snapshot-quarantine")
+    return store.overwrite("snapshot_quarantine", feeds.validate_snapshot_files(_files(spark, tables_dir)))
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str, now=None,
+                   warn_after=dt.timedelta(hours=2), error_after=dt.timedelta(days=1)) -> DataFrame:
+    """Freshness as of ``now`` (default: the newest landing time in the table)."""
+    prepare(spark)
+    files = _files(spark, tables_dir)
+    if now is None:
+        now = files.agg(F.max("landed_at")).first()[0]
+    return feeds.feed_freshness(full_log(spark, tables_dir), now, warn_after, error_after)
+
+
+# --- weather -------------------------------------------------------------------------------------
+
+
+def _city_weather(spark, tables_dir):
+    return weather.city_weather(spark, landing.weather_stations(spark, tables_dir), landing.weather_daily(spark, tables_dir))
+
+
+def weather_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City weather for 2024, written as a CSV folder with a header."""
+    prepare(spark)
+    out = new_work_dir(spark, "weather-extract")
+    df = _city_weather(spark, tables_dir)
+    sinks_csv.write_csv(df, out)
+    return df
+
+
+def nearest_weather_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return weather.nearest_weather_station(_current(spark, tables_dir), landing.weather_stations(spark, tables_dir))
+
+
+def upsert_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    store = _store(spark, "weather-daily")
+    merged = weather.merge_latest(store.read("weather_daily"), landing.weather_daily(spark, tables_dir))
+    return store.overwrite("weather_daily", merged)
+
+
+def load_weather_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    store = _store(spark, "weather-raw")
+    docs = weather.weather_log_documents(landing.weather_daily(spark, tables_dir))
+    existing = store.read("weather_raw")
+    if existing is not None:
+        docs = docs.join(existing, ["ts", "doc"], "left_anti")
+    store.append("weather_raw", docs)
+    return store.read("weather_raw")
+
+
+def trips_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return weather.trips_with_weather(raw_trips(spark, tables_dir), _city_weather(spark, tables_dir))
+
+
+def daily_demand_weather_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return weather.demand_weather_model(spark, trips_with_weather(spark, tables_dir))
+
+
+# --- trip file checks and load-order upserts ------------------------------------------------
+
+
+def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return trips.duplicate_trip_report(trip_rows(spark, tables_dir))
+
+
+def validate_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    store = _store(spark, "trip-quarantine")
+    return store.overwrite("trip_quarantine", trips.validate_trip_rows(trip_rows(spark, tables_dir, keep_raw=True)))
+
+
+def upsert_trip_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the re-export file first, then every other current-layout file."""
+    prepare(spark)
+    current = landing.read_table(spark, tables_dir, landing.TRIP_CURRENT)
+    is_reexport = F.col("source_file").contains("reexport")
+    first = trips.normalise_trip_rows([current.where(is_reexport)])
+    later = trips.normalise_trip_rows([current.where(~is_reexport)])
+    return trips.upsert_in_load_order(_store(spark, "trip-batches"), [first, later])
+
+
+# --- incremental vault and lineage checks ---------------------------------------------------------
+
+
+def reload_warehouse_incremental(spark: SparkSession, tables_dir: str, split_snapshot: str = "20240116",
+                                 first_files_suffix: str = "-1.csv") -> DataFrame:
+    """Vault from an earlier batch, then a later one; rows each model gained.
+
+    The earlier batch holds trip files ending in ``first_files_suffix`` and
+    poll directories before ``split_snapshot``; the later batch holds all.
+    Loading the later batch again must add nothing, which is checked.
+    """
+    prepare(spark)
+    store = _store(spark, "reload")
+    frames = landing.trip_tables(spark, tables_dir)
+    files = _files(spark, tables_dir)
+    early_trips = trips.reduce_trips(
+        trips.normalise_trip_rows([f.where(F.col("source_file").endswith(first_files_suffix)) for f in frames])
+    )
+    early_log, _ = all_snapshot_log(files.where(snapshot_of("path") < F.lit(split_snapshot)))
+    all_trips = trips.reduce_trips(trips.normalise_trip_rows(frames))
+    late_log, _ = all_snapshot_log(files)
+    warehouse.load_vault(store, warehouse.staging_models(early_trips, early_log), LOAD_DTS)
+    added = warehouse.load_vault(store, warehouse.staging_models(all_trips, late_log), LOAD_DTS)
+    again = warehouse.load_vault(store, warehouse.staging_models(all_trips, late_log), LOAD_DTS)
+    if any(again.values()):
+        raise AssertionError(f"reloading the same batch added rows: {again}")
+    return spark.createDataFrame(
+        [(m, int(added[m])) for m in vault_models.VAULT_MODELS], "model string, rows_added bigint"
+    )
+
+
+def orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link rows whose parent hash key is missing from its hub (first-load vault)."""
+    prepare(spark)
+    store = _store(spark, "orphan-links")
+    warehouse.build(spark, store, raw_trips(spark, tables_dir), latest_log(spark, tables_dir), LOAD_DTS,
+                    enforce_checks=False)
+    return lineage.orphan_links(store)
+
+
+def land_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every feed document under snapshot/feed folders and verify the round trip."""
+    prepare(spark)
+    out = new_work_dir(spark, "landed-feeds")
+    docs = _files(spark, tables_dir).select(snapshot_of("path").alias("snapshot"), feed_of("path").alias("feed"), "doc")
+    sinks_csv.land_documents(docs, out)
+    back = sinks_csv.read_landed_documents(spark, out)
+    if back.exceptAll(docs).limit(1).count() or docs.exceptAll(back).limit(1).count():
+        raise AssertionError("landed documents differ from the input")
+    return back.select("snapshot", "feed", F.octet_length("doc").cast("bigint").alias("bytes"))

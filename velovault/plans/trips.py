@@ -61,3 +61,53 @@ def upsert_in_load_order(store: Warehouse, batches: list[DataFrame], table: str
 def trip_load_counts(rows: DataFrame) -> DataFrame:
     """Rows read per source file, counting repeated rows each time."""
     return load_counts(rows)
+
+
+def duplicate_trip_report(rows: DataFrame) -> DataFrame:
+    """Trips delivered more than once and whether the copies disagree.
+
+    Copies disagree when they differ in any column other than
+    ``source_file`` (NULL equals NULL): the smallest and greatest row of the
+    other columns then differ. Everything is a partial aggregation per trip.
+    """
+    others = [c for c in RAW_TRIP_COLUMNS if c not in ("trip_id", "source_file")]
+    row = F.struct(*others)
+    agg = rows.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.countDistinct("source_file").alias("files"),
+        F.min("source_file").alias("first_file"),
+        F.max("source_file").alias("last_file"),
+        F.min(row).alias("__lo"),
+        F.max(row).alias("__hi"),
+    )
+    return agg.where(F.col("copies") > 1).select(
+        "trip_id", "copies", "files", "first_file", "last_file", (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias("conflicting")
+    )
+
+
+def validate_trip_rows(rows_with_raw: DataFrame) -> DataFrame:
+    """One row per input row and reason its values could not be trusted.
+
+    ``rows_with_raw`` is the normalised rows with their raw text
+    (``normalise_trip_rows(..., keep_raw=True)``).
+    """
+    raw = F.col
+
+    def unread(text, parsed):
+        return raw(text).isNotNull() & raw(parsed).isNull()
+
+    bad_time = unread("raw_started_at", "started_at") | unread("raw_ended_at", "ended_at")
+    missing_time = raw("raw_started_at").isNull() | raw("raw_ended_at").isNull()
+    bad_coord = None
+    for c in ("start_lat", "start_lng", "end_lat", "end_lng"):
+        u = unread(f"raw_{c}", c)
+        bad_coord = u if bad_coord is None else (bad_coord | u)
+    ends_before = raw("started_at").isNotNull() & raw("ended_at").isNotNull() & (raw("ended_at") < raw("started_at"))
+    reasons = F.array(
+        F.when(bad_time, F.lit("bad_time")),
+        F.when(missing_time, F.lit("missing_time")),
+        F.when(bad_coord, F.lit("bad_coordinate")),
+        F.when(ends_before, F.lit("ends_before_start")),
+    )
+    flagged = rows_with_raw.select("source_file", "trip_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
+    return flagged
