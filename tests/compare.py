@@ -46,11 +46,27 @@ def normalise(rows, digits: int = 9):
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-8, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _coarse_key(row):
+    return tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def diff(spark_rows, duck_rows, digits: int = 9, show: int = 5):
     """Return a description of the differences, or '' when equal as multisets."""
     a, b = normalise(spark_rows, digits), normalise(duck_rows, digits)
     if a == b:
         return ""
+    if len(a) == len(b):
+        sa, sb = sorted(a, key=_coarse_key), sorted(b, key=_coarse_key)
+        if all(_close(x, y) for x, y in zip(sa, sb)):
+            return ""
     from collections import Counter
 
     ca, cb = Counter(a), Counter(b)

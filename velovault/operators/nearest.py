@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velovault.functions.geo import EARTH_RADIUS_KM, haversine_km
+from velovault.session import checkpoint_root
 
 # Grid cell sizes in degrees, finest first; each divides 180 and 360 so cells
 # tile the sphere exactly, and the last level is one cell covering the globe.
@@ -53,8 +54,9 @@ def nearest(
     cands = candidates.where(F.col(cand_lat).isNotNull() & F.col(cand_lon).isNotNull()).select(
         F.col(cand_id).alias("__cid"), F.col(cand_lat).alias("__clat"), F.col(cand_lon).alias("__clon")
     )
+    checkpoint_root(points.sparkSession)
     resolved = []
-    pending = pts
+    pending = pts.checkpoint(eager=True)
     for i, size in enumerate(levels):
         last = i == len(levels) - 1
         ncols = int(math.ceil(360.0 / size))
@@ -101,7 +103,9 @@ def nearest(
             to_lon_hi = F.when(spans_globe, big).otherwise(to_meridian(lon_hi - F.col("__plon")))
             margin = F.least(to_lat_lo, to_lat_hi, to_lon_lo, to_lon_hi)
             proven = F.col("__b.__d") < margin
-        flagged = best.withColumn("__ok", proven)
+        # Each level's outcome is written to the checkpoint folder, so later
+        # levels read it instead of recomputing every earlier level.
+        flagged = best.withColumn("__ok", proven).checkpoint(eager=True)
         resolved.append(
             flagged.where(F.col("__ok")).select(
                 F.col("__pid").alias(point_id), F.col("__b.__cid").alias(cand_id), F.col("__b.__d").alias("distance_km")
@@ -110,7 +114,9 @@ def nearest(
         if last:
             break
         found = flagged.where(F.col("__ok")).select("__pid")
-        pending = pending.join(found, "__pid", "left_anti")
+        pending = pending.join(found, "__pid", "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
+            break
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)
