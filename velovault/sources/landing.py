@@ -21,6 +21,21 @@ WEATHER_STATIONS = "weather_stations"
 WEATHER_DAILY = "weather_daily"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over the cluster's cores before CPU-heavy parsing.
+
+    A landing table stored as a few large row groups scans as a few tasks,
+    and everything fused into the scan stage (text parsing, JSON parsing,
+    hashing) would run on that many cores. When the scan has fewer
+    partitions than the default parallelism, rows are redistributed round
+    robin; a scan over many files is left as it is, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landing table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -28,11 +43,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def trip_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     """Both trip layouts, as read (each keeps its own header names)."""
-    return [read_table(spark, tables_dir, TRIP_CURRENT), read_table(spark, tables_dir, TRIP_LEGACY)]
+    return [spread(read_table(spark, tables_dir, TRIP_CURRENT)), spread(read_table(spark, tables_dir, TRIP_LEGACY))]
 
 
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, FEED_FILES)
+    return spread(read_table(spark, tables_dir, FEED_FILES))
 
 
 def weather_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
