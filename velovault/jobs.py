@@ -179,10 +179,18 @@ def sat_trip_informations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- marts ----------------------------------------------------------------------------
 
 
+def _raw_layer(spark, tables_dir, store):
+    """Write the raw trip table and the newest-directory snapshot log; return both."""
+    return warehouse.write_raw_tables(store, trip_rows(spark, tables_dir), latest_log(spark, tables_dir))
+
+
 def _first_load(spark, tables_dir, label):
-    """Write every vault table as a first load (checks not enforced)."""
+    """Write the raw layer and every vault table as a first load (checks not enforced)."""
     store = _store(spark, label)
-    warehouse.load_vault(store, _staged(spark, tables_dir), LOAD_DTS)
+    raw, log = _raw_layer(spark, tables_dir, store)
+    staged = warehouse.persist_feed_staging(warehouse.staging_models(raw, log))
+    warehouse.load_vault(store, staged, LOAD_DTS)
+    warehouse.unpersist_staging(staged)
     return store
 
 
@@ -211,7 +219,8 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full build with staging checks; one status row per model."""
     prepare(spark)
     store = _store(spark, "build")
-    result = warehouse.build(spark, store, raw_trips(spark, tables_dir), latest_log(spark, tables_dir), LOAD_DTS)
+    raw, log = _raw_layer(spark, tables_dir, store)
+    result = warehouse.build(spark, store, raw, log, LOAD_DTS)
     return result.report(spark)
 
 
@@ -493,17 +502,21 @@ def reload_warehouse_incremental(spark: SparkSession, tables_dir: str, split_sna
     """
     prepare(spark)
     store = _store(spark, "reload")
+    early_store, late_store = _store(spark, "reload-raw-early"), _store(spark, "reload-raw-late")
     frames = landing.trip_tables(spark, tables_dir)
     files = _files(spark, tables_dir)
-    early_trips = trips.reduce_trips(
-        trips.normalise_trip_rows([f.where(F.col("source_file").endswith(first_files_suffix)) for f in frames])
-    )
+    early_rows = trips.normalise_trip_rows([f.where(F.col("source_file").endswith(first_files_suffix)) for f in frames])
     early_log, _ = all_snapshot_log(files.where(snapshot_of("path") < F.lit(split_snapshot)))
-    all_trips = trips.reduce_trips(trips.normalise_trip_rows(frames))
     late_log, _ = all_snapshot_log(files)
-    warehouse.load_vault(store, warehouse.staging_models(early_trips, early_log), LOAD_DTS)
-    added = warehouse.load_vault(store, warehouse.staging_models(all_trips, late_log), LOAD_DTS)
-    again = warehouse.load_vault(store, warehouse.staging_models(all_trips, late_log), LOAD_DTS)
+    early = warehouse.write_raw_tables(early_store, early_rows, early_log)
+    late = warehouse.write_raw_tables(late_store, trips.normalise_trip_rows(frames), late_log)
+    staged = warehouse.persist_feed_staging(warehouse.staging_models(*early))
+    warehouse.load_vault(store, staged, LOAD_DTS)
+    warehouse.unpersist_staging(staged)
+    staged = warehouse.persist_feed_staging(warehouse.staging_models(*late))
+    added = warehouse.load_vault(store, staged, LOAD_DTS)
+    again = warehouse.load_vault(store, staged, LOAD_DTS)
+    warehouse.unpersist_staging(staged)
     if any(again.values()):
         raise AssertionError(f"reloading the same batch added rows: {again}")
     return spark.createDataFrame(
@@ -515,8 +528,8 @@ def orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link rows whose parent hash key is missing from its hub (first-load vault)."""
     prepare(spark)
     store = _store(spark, "orphan-links")
-    warehouse.build(spark, store, raw_trips(spark, tables_dir), latest_log(spark, tables_dir), LOAD_DTS,
-                    enforce_checks=False)
+    raw, log = _raw_layer(spark, tables_dir, store)
+    warehouse.build(spark, store, raw, log, LOAD_DTS, enforce_checks=False)
     return lineage.orphan_links(store)
 
 

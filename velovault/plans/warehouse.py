@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velovault.operators.quality import failing_counts
+from velovault.plans.concurrency import run_all
 from velovault.plans import marts, staging
 from velovault.plans import vault as vault_models
 from velovault.plans.quality import STAGING_CHECKS
@@ -51,34 +52,75 @@ def staging_models(raw_trips: DataFrame, log: DataFrame, cutoff=staging.DEFAULT_
     }
 
 
+def persist_feed_staging(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Keep the parsed feed staging models for the several models that read them.
+
+    Parsing documents is the costly part of feed staging, and station
+    information feeds four models. The cache is recomputable from lineage if
+    an executor is lost; call ``unpersist_staging`` when the build is done.
+    """
+    out = dict(staged)
+    for name in ("stg_station_information", "stg_station_status", "stg_system_regions"):
+        out[name] = staged[name].persist()
+    return out
+
+
+def unpersist_staging(staged: dict[str, DataFrame]) -> None:
+    for df in staged.values():
+        df.unpersist()
+
+
 def load_vault(
     store: Warehouse, staged: dict[str, DataFrame], load_dts, models=vault_models.VAULT_MODELS
 ) -> dict[str, int]:
-    """Append new rows to each vault table; returns rows added per model."""
-    added = {}
-    for name in models:
+    """Append new rows to each vault table; returns rows added per model.
+
+    Row counts come from the written Parquet footers, not from recomputing.
+    """
+
+    def load(name):
         target = store.read(name)
         rows = vault_models.build_vault_model(name, staged, load_dts=load_dts, target=target)
         if target is None:
-            store.overwrite(name, rows)
-            added[name] = store.read(name).count()
-        else:
-            before = target.count()
-            store.append(name, rows)
-            added[name] = store.read(name).count() - before
-    return added
+            return store.overwrite(name, rows).count()
+        before = target.count()
+        return store.append(name, rows).count() - before
+
+    return run_all({name: (lambda n=name: load(n)) for name in models})
+
+
+def write_raw_tables(store: Warehouse, trip_rows: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the raw layer (keyed trip table and snapshot log); return both read back.
+
+    Staging and every vault model then scan these tables instead of
+    re-deriving them from the landed rows.
+    """
+    from velovault.plans import trips as trip_plans
+
+    out = run_all(
+        {
+            "raw_trips": lambda: trip_plans.merge_into_store(store, trip_rows),
+            "raw_snapshot_log": lambda: store.overwrite("raw_snapshot_log", log),
+        }
+    )
+    return out["raw_trips"], out["raw_snapshot_log"]
 
 
 def publish_marts(store: Warehouse) -> dict[str, DataFrame]:
     """Rebuild both dimensions in full and define the fact view over them."""
-    out = {}
-    out["dim_region"] = store.overwrite("dim_region", marts.dim_region(store.read("hub_region"), store.read("sat_region_information")))
-    out["dim_station"] = store.overwrite(
-        "dim_station",
-        marts.dim_station(
-            store.read("hub_station"), store.read("sat_station_information"),
-            store.read("link_station_region"), store.read("hub_region"),
-        ),
+    out = run_all(
+        {
+            "dim_region": lambda: store.overwrite(
+                "dim_region", marts.dim_region(store.read("hub_region"), store.read("sat_region_information"))
+            ),
+            "dim_station": lambda: store.overwrite(
+                "dim_station",
+                marts.dim_station(
+                    store.read("hub_station"), store.read("sat_station_information"),
+                    store.read("link_station_region"), store.read("hub_region"),
+                ),
+            ),
+        }
     )
     out["fct_trips"] = marts.fct_trips(
         store.read("sat_trip_informations"), store.read("link_trip_start_station"),
@@ -110,37 +152,50 @@ def build(
 ) -> BuildResult:
     """Run the full build in dependency order, checking staging as it goes."""
     result = BuildResult()
-    staged = staging_models(raw_trips, log, cutoff)
+    staged = persist_feed_staging(staging_models(raw_trips, log, cutoff))
     failed_checks = set()
-    check_frames = []
+    check_rows = []
 
     def skipped(model):
         return any(result.status.get(u) == "skipped" or u in failed_checks for u in UPSTREAM[model])
 
-    for name in STAGING_MODELS:
-        if enforce_checks and skipped(name):
-            result.status[name] = "skipped"
-            result.rows[name] = None
-            continue
-        result.models[name] = staged[name]
-        result.status[name] = "built"
-        result.rows[name] = staged[name].count()
+    def stage(name):
         checks = [c for c in STAGING_CHECKS if c.model == name]
-        if checks:
-            counts = failing_counts(staged, checks)
-            check_frames.append(counts)
-            if enforce_checks and counts.where(F.col("failures") > 0).limit(1).count() > 0:
+        counts = failing_counts(staged, checks).collect() if checks else []
+        return staged[name].count(), counts
+
+    # Staging models without staging parents are checked side by side, then
+    # the models that depend on them.
+    for wave in _waves(STAGING_MODELS):
+        ready = []
+        for name in wave:
+            if enforce_checks and skipped(name):
+                result.status[name] = "skipped"
+                result.rows[name] = None
+            else:
+                ready.append(name)
+        done = run_all({name: (lambda n=name: stage(n)) for name in ready})
+        for name in ready:
+            rows, counts = done[name]
+            result.models[name] = staged[name]
+            result.status[name] = "built"
+            result.rows[name] = rows
+            check_rows.extend(counts)
+            if enforce_checks and any(r["failures"] > 0 for r in counts):
                 failed_checks.add(name)
 
+    to_load = []
     for name in vault_models.VAULT_MODELS:
         if enforce_checks and skipped(name):
             result.status[name] = "skipped"
             result.rows[name] = None
-            continue
-        load_vault(store, staged, load_dts, models=(name,))
+        else:
+            to_load.append(name)
+    loaded = load_vault(store, staged, load_dts, models=tuple(to_load))
+    for name in to_load:
         result.models[name] = store.read(name)
         result.status[name] = "built"
-        result.rows[name] = result.models[name].count()
+        result.rows[name] = loaded[name]
 
     for name in MART_MODELS:
         if enforce_checks and skipped(name):
@@ -166,9 +221,21 @@ def build(
         result.status[name] = "built"
         result.rows[name] = df.count()
 
-    if check_frames:
-        out = check_frames[0]
-        for f in check_frames[1:]:
-            out = out.unionByName(f)
-        result.check_failures = out
+    unpersist_staging(staged)
+    if check_rows:
+        result.check_failures = spark.createDataFrame(
+            [tuple(r) for r in check_rows], "model string, column_name string, check string, failures bigint"
+        )
     return result
+
+
+def _waves(models):
+    """Group models into waves; each wave depends only on earlier waves."""
+    placed, waves = set(), []
+    remaining = list(models)
+    while remaining:
+        wave = [m for m in remaining if all(u in placed or u not in models for u in UPSTREAM[m])]
+        waves.append(wave)
+        placed.update(wave)
+        remaining = [m for m in remaining if m not in wave]
+    return waves
