@@ -34,10 +34,10 @@ def read_landed_documents(spark: SparkSession, path: str) -> DataFrame:
     Each file holds one document followed by the line break the text writer
     adds, which is removed.
     """
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     file_path = F.col("_metadata.file_path")
     return raw.select(
         F.regexp_extract(file_path, r"snapshot=([^/]+)/", 1).alias("snapshot"),
         F.regexp_extract(file_path, r"feed=([^/]+)/", 1).alias("feed"),
-        F.regexp_replace(F.col("value"), r"\n$", "").alias("doc"),
+        F.regexp_replace(F.col("value"), r"\n\z", "").alias("doc"),
     )
