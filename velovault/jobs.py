@@ -331,9 +331,14 @@ def station_rental_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- trip reports -------------------------------------------------------------------------------
 
 
+def _current_table(spark, tables_dir, label):
+    """The current station dimension written once, so later joins read a small table."""
+    return _store(spark, label).overwrite("dim_station_current", _current(spark, tables_dir))
+
+
 def daily_trips_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return reports.daily_trips_by_region(raw_trips(spark, tables_dir), _current(spark, tables_dir))
+    return reports.daily_trips_by_region(raw_trips(spark, tables_dir), _current_table(spark, tables_dir, "regions-daily"))
 
 
 def hourly_station_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,7 +439,8 @@ def weather_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_weather_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return weather.nearest_weather_station(_current(spark, tables_dir), landing.weather_stations(spark, tables_dir))
+    current = _current_table(spark, tables_dir, "nearest-weather")
+    return weather.nearest_weather_station(current, landing.weather_stations(spark, tables_dir))
 
 
 def upsert_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

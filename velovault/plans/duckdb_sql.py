@@ -82,7 +82,7 @@ files AS (
 ),
 described AS (
   SELECT *,
-         CASE WHEN parses THEN to_timestamp(floor(try_cast(json_extract_string(doc, '$.last_updated') AS DOUBLE)))::TIMESTAMP END AS lu
+         CASE WHEN parses THEN timezone('UTC', to_timestamp(floor(try_cast(json_extract_string(doc, '$.last_updated') AS DOUBLE)))) END AS lu
   FROM files
 ),
 all_log AS (
@@ -231,7 +231,7 @@ SELECT snapshot, count(*) AS files,
        coalesce((SELECT string_agg(f, ',' ORDER BY f) FROM unnest(['station_information', 'station_status',
                  'system_information', 'system_regions']) t(f) WHERE NOT list_contains(list(feed), f)), '') AS missing,
        count(*) FILTER (WHERE NOT parses) AS unparsable,
-       count(*) FILTER (WHERE landed_at > poll_time + INTERVAL 1 HOUR) AS late_files
+       count(*) FILTER (WHERE timezone('UTC', landed_at) > poll_time + INTERVAL 1 HOUR) AS late_files
 FROM files GROUP BY snapshot"""
 
 STATION_AVAILABILITY_TIMELINE = _with(FEED_CTES) + """
@@ -416,7 +416,7 @@ stg_station_status AS (
            CAST(nullif(json_extract_string(e, '$.num_docks_available'), '') AS INTEGER) AS num_docks_available,
            CAST(nullif(json_extract_string(e, '$.num_docks_disabled'), '') AS INTEGER) AS num_docks_disabled,
            {{bool_installed}} AS is_installed, {{bool_renting}} AS is_renting, {{bool_returning}} AS is_returning,
-           to_timestamp(CAST(nullif(json_extract_string(e, '$.last_reported'), '') AS BIGINT))::TIMESTAMP AS last_reported,
+           timezone('UTC', to_timestamp(CAST(nullif(json_extract_string(e, '$.last_reported'), '') AS BIGINT))) AS last_reported,
            {{bool_keys}} AS eightd_has_available_keys
     FROM l_status_el WHERE json_extract_string(e, '$.station_id') IS NOT NULL
   ) s JOIN stg_station_information i ON s.station_id = i.station_id
@@ -605,3 +605,319 @@ ALL.update({
     "run_quality_checks": RUN_QUALITY_CHECKS,
     "orphan_links": ORPHAN_LINKS,
 })
+
+
+# --- history over every snapshot, current and point-in-time marts ---------------------------------
+
+
+def _lbool(path: str) -> str:
+    v = f"lower(trim(json_extract_string(e, '{path}')))"
+    return f"(CASE WHEN {v} IN ('true', '1') THEN true WHEN {v} IN ('false', '0') THEN false END)"
+
+
+HISTORY_CTES = f"""
+versions_src AS (
+  SELECT snapshot, pos, ts, short_name, {_hash('short_name')} AS h_station_hashkey, station_id, name, lat, lon,
+         station_type, electric_bike_surcharge_waiver, has_kiosk, rental_methods, region_id,
+         md5(coalesce(station_id, '') || coalesce(name, '') || coalesce({_dbl('lat')}, '') || coalesce({_dbl('lon')}, '')
+             || coalesce(station_type, '') || coalesce(CAST(electric_bike_surcharge_waiver AS VARCHAR), '')
+             || coalesce(CAST(has_kiosk AS VARCHAR), '')
+             || coalesce(array_to_string(list_filter(rental_methods, lambda x: x IS NOT NULL), ','), '')) AS hash_diff
+  FROM (
+    SELECT snapshot, pos, ts, nullif(json_extract_string(e, '$.short_name'), '') AS short_name,
+           json_extract_string(e, '$.station_id') AS station_id, json_extract_string(e, '$.name') AS name,
+           try_cast(nullif(json_extract_string(e, '$.lat'), '') AS DOUBLE) AS lat,
+           try_cast(nullif(json_extract_string(e, '$.lon'), '') AS DOUBLE) AS lon,
+           nullif(json_extract_string(e, '$.station_type'), '') AS station_type,
+           {_lbool('$.electric_bike_surcharge_waiver')} AS electric_bike_surcharge_waiver,
+           {_lbool('$.has_kiosk')} AS has_kiosk,
+           coalesce(CAST(json_extract(e, '$.rental_methods') AS VARCHAR[]), CAST([] AS VARCHAR[])) AS rental_methods,
+           nullif(json_extract_string(e, '$.region_id'), '') AS region_id
+    FROM info_el)
+  WHERE short_name IS NOT NULL
+),
+station_history AS (
+  SELECT * FROM (
+    SELECT *, lag(hash_diff) OVER (PARTITION BY h_station_hashkey ORDER BY snapshot, pos) AS prev_hash,
+           row_number() OVER (PARTITION BY h_station_hashkey ORDER BY snapshot, pos) AS k
+    FROM versions_src)
+  WHERE k = 1 OR hash_diff <> prev_hash
+),
+station_intervals AS (
+  SELECT h_station_hashkey, name AS station_name, lat, lon, station_type, has_kiosk,
+         strptime(snapshot, '%Y%m%dT%H%M%SZ') AS valid_from,
+         lead(strptime(snapshot, '%Y%m%dT%H%M%SZ')) OVER (PARTITION BY h_station_hashkey ORDER BY snapshot, pos) AS valid_to,
+         lead(1) OVER (PARTITION BY h_station_hashkey ORDER BY snapshot, pos) IS NULL AS is_current
+  FROM station_history
+),
+known_regions AS (
+  SELECT DISTINCT json_extract_string(e, '$.region_id') AS rid FROM region_el
+  WHERE json_extract_string(e, '$.region_id') IS NOT NULL
+),
+station_current AS (
+  SELECT c.h_station_hashkey, i.station_id, c.name AS station_name, c.lat, c.lon, c.station_type, c.has_kiosk,
+         CASE WHEN c.region_id IN (SELECT rid FROM known_regions) THEN c.region_id END AS region_id
+  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY h_station_hashkey ORDER BY snapshot DESC, pos) AS rn
+                       FROM versions_src) WHERE rn = 1) c
+  JOIN (SELECT h_station_hashkey, min(short_name) AS station_id FROM versions_src GROUP BY 1) i USING (h_station_hashkey)
+),
+staged_trips AS (
+  SELECT trip_id, rideable_type, started_at, ended_at, start_station_id, end_station_id, member_casual
+  FROM raw_trips WHERE CAST(started_at AS DATE) < DATE '2024-01-03'
+),
+trips_current AS (
+  SELECT {_hash('t.trip_id')} AS h_trip_hashkey, t.rideable_type, t.started_at, t.ended_at,
+         epoch(t.ended_at - t.started_at) / 60 AS duration_minutes,
+         {_hash('t.start_station_id')} AS h_start_station_hashkey, s.station_id AS start_station_id,
+         s.station_name AS start_station_name_clean, s.lat AS start_station_lat, s.lon AS start_station_lng,
+         {_hash('t.end_station_id')} AS h_end_station_hashkey, e.station_id AS end_station_id,
+         e.station_name AS end_station_name_clean, e.lat AS end_station_lat, e.lon AS end_station_lng, t.member_casual
+  FROM staged_trips t
+  LEFT JOIN station_current s ON s.h_station_hashkey = {_hash('t.start_station_id')}
+  LEFT JOIN station_current e ON e.h_station_hashkey = {_hash('t.end_station_id')}
+)"""
+
+_HISTORY = _with(TRIP_ROWS_CTES, FEED_CTES, HISTORY_CTES)
+
+SAT_STATION_HISTORY_PER_KEY = _HISTORY + """
+SELECT h_station_hashkey, station_id, name, lat, lon, station_type, electric_bike_surcharge_waiver, has_kiosk,
+       rental_methods, ts AS load_dts, 'stg_station_information' AS record_source, hash_diff
+FROM station_history"""
+
+DIM_STATION_HISTORY = _HISTORY + "\nSELECT * FROM station_intervals"
+
+DIM_STATION_CURRENT = _HISTORY + "\nSELECT * FROM station_current"
+
+FCT_TRIPS_CURRENT = _HISTORY + "\nSELECT * FROM trips_current"
+
+FCT_TRIPS_RIDER_FLAGS = _HISTORY + """
+SELECT h_trip_hashkey, member_casual, member_casual = 'member' AS is_member, member_casual = 'casual' AS is_casual
+FROM trips_current"""
+
+FCT_TRIPS_POINT_IN_TIME = _HISTORY + f"""
+SELECT {_hash('t.trip_id')} AS h_trip_hashkey, t.started_at, t.ended_at,
+       {_hash('t.start_station_id')} AS h_start_station_hashkey, s.station_name AS start_station_name,
+       s.lat AS start_station_lat, s.lon AS start_station_lng,
+       {_hash('t.end_station_id')} AS h_end_station_hashkey, e.station_name AS end_station_name,
+       e.lat AS end_station_lat, e.lon AS end_station_lng
+FROM staged_trips t
+LEFT JOIN station_intervals s ON s.h_station_hashkey = {_hash('t.start_station_id')}
+     AND s.valid_from <= t.started_at AND (s.valid_to IS NULL OR t.started_at < s.valid_to)
+LEFT JOIN station_intervals e ON e.h_station_hashkey = {_hash('t.end_station_id')}
+     AND e.valid_from <= t.ended_at AND (e.valid_to IS NULL OR t.ended_at < e.valid_to)"""
+
+DAILY_TRIPS_BY_REGION = _HISTORY + f"""
+SELECT CAST(t.started_at AS DATE) AS trip_date, c.region_id, count(*) AS trips,
+       count(*) FILTER (WHERE t.member_casual = 'member') AS member_trips,
+       count(*) FILTER (WHERE t.member_casual = 'casual') AS casual_trips,
+       coalesce(sum(epoch(t.ended_at - t.started_at) / 60), 0) AS total_minutes
+FROM raw_trips t LEFT JOIN station_current c ON c.h_station_hashkey = {_hash('t.start_station_id')}
+WHERE t.started_at IS NOT NULL
+GROUP BY 1, 2"""
+
+ORPHAN_TRIP_STATIONS = _HISTORY + """
+SELECT station_id, sum(s) AS start_trips, sum(e) AS end_trips FROM (
+  SELECT upper(trim(start_station_id, ' ')) AS station_id, 1 AS s, 0 AS e FROM raw_trips WHERE start_station_id IS NOT NULL
+  UNION ALL
+  SELECT upper(trim(end_station_id, ' ')), 0, 1 FROM raw_trips WHERE end_station_id IS NOT NULL
+) WHERE md5(station_id) NOT IN (SELECT h_station_hashkey FROM versions_src)
+GROUP BY station_id"""
+
+SAT_STATION_STATUS = _HISTORY + f"""
+, st AS (
+  SELECT snapshot, pos, ts, json_extract_string(e, '$.station_id') AS station_id,
+         try_cast(nullif(json_extract_string(e, '$.num_bikes_available'), '') AS INTEGER) AS num_bikes_available,
+         try_cast(nullif(json_extract_string(e, '$.num_bikes_disabled'), '') AS INTEGER) AS num_bikes_disabled,
+         try_cast(nullif(json_extract_string(e, '$.num_docks_available'), '') AS INTEGER) AS num_docks_available,
+         try_cast(nullif(json_extract_string(e, '$.num_docks_disabled'), '') AS INTEGER) AS num_docks_disabled,
+         {_lbool('$.is_installed')} AS is_installed, {_lbool('$.is_renting')} AS is_renting,
+         {_lbool('$.is_returning')} AS is_returning,
+         timezone('UTC', to_timestamp(try_cast(nullif(json_extract_string(e, '$.last_reported'), '') AS BIGINT))) AS last_reported,
+         {_lbool('$.eightd_has_available_keys')} AS eightd_has_available_keys
+  FROM status_el WHERE json_extract_string(e, '$.station_id') IS NOT NULL
+), paired AS (
+  SELECT st.*, {_hash('i.short')} AS h_station_hashkey
+  FROM st JOIN (SELECT snapshot, json_extract_string(e, '$.station_id') AS sid,
+                       nullif(json_extract_string(e, '$.short_name'), '') AS short FROM info_el) i
+    ON i.snapshot = st.snapshot AND i.sid = st.station_id
+  WHERE i.short IS NOT NULL
+), l AS (
+  SELECT *, row_number() OVER w AS k,
+         lag(num_bikes_available) OVER w AS p1, lag(num_bikes_disabled) OVER w AS p2,
+         lag(num_docks_available) OVER w AS p3, lag(num_docks_disabled) OVER w AS p4, lag(is_installed) OVER w AS p5,
+         lag(is_renting) OVER w AS p6, lag(is_returning) OVER w AS p7, lag(last_reported) OVER w AS p8,
+         lag(eightd_has_available_keys) OVER w AS p9
+  FROM paired WINDOW w AS (PARTITION BY h_station_hashkey ORDER BY snapshot, pos)
+)
+SELECT h_station_hashkey, snapshot, num_bikes_available, num_bikes_disabled, num_docks_available, num_docks_disabled,
+       is_installed, is_renting, is_returning, last_reported, eightd_has_available_keys, ts AS load_dts
+FROM l
+WHERE k = 1 OR num_bikes_available IS DISTINCT FROM p1 OR num_bikes_disabled IS DISTINCT FROM p2
+   OR num_docks_available IS DISTINCT FROM p3 OR num_docks_disabled IS DISTINCT FROM p4
+   OR is_installed IS DISTINCT FROM p5 OR is_renting IS DISTINCT FROM p6 OR is_returning IS DISTINCT FROM p7
+   OR last_reported IS DISTINCT FROM p8 OR eightd_has_available_keys IS DISTINCT FROM p9"""
+
+# --- availability --------------------------------------------------------------------------------------
+
+OBSERVATIONS_CTES = """
+observations AS (
+  SELECT station_id, snapshot, poll_time, bikes, docks, is_renting FROM (
+    SELECT json_extract_string(e, '$.station_id') AS station_id, snapshot, poll_time,
+           try_cast(nullif(json_extract_string(e, '$.num_bikes_available'), '') AS INTEGER) AS bikes,
+           try_cast(nullif(json_extract_string(e, '$.num_docks_available'), '') AS INTEGER) AS docks,
+           CASE lower(trim(json_extract_string(e, '$.is_renting'))) WHEN 'true' THEN true WHEN '1' THEN true
+                WHEN 'false' THEN false WHEN '0' THEN false END AS is_renting,
+           row_number() OVER (PARTITION BY json_extract_string(e, '$.station_id'), snapshot ORDER BY pos) AS rn
+    FROM status_el WHERE json_extract_string(e, '$.station_id') IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+STATION_EMPTY_FULL_TIME = _with(FEED_CTES, OBSERVATIONS_CTES) + """
+, held AS (
+  SELECT *, lead(poll_time) OVER (PARTITION BY station_id ORDER BY poll_time) AS until FROM observations
+), pieces AS (
+  SELECT station_id, bikes, docks, greatest(poll_time, d) AS s, least(until, d + INTERVAL 1 DAY) AS e,
+         CAST(d AS DATE) AS day
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', poll_time), date_trunc('day', until - INTERVAL 1 MICROSECOND),
+                                         INTERVAL 1 DAY)) AS d
+        FROM held WHERE until IS NOT NULL)
+)
+SELECT station_id, day, CAST(sum(epoch(e - s)) AS BIGINT) AS observed_seconds,
+       CAST(sum(CASE WHEN bikes = 0 THEN epoch(e - s) ELSE 0 END) AS BIGINT) AS empty_seconds,
+       CAST(sum(CASE WHEN docks = 0 THEN epoch(e - s) ELSE 0 END) AS BIGINT) AS full_seconds
+FROM pieces GROUP BY station_id, day"""
+
+STATION_OUTAGE_EPISODES = _with(FEED_CTES, OBSERVATIONS_CTES) + """
+, n AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY poll_time) AS rn,
+         count(*) OVER (PARTITION BY station_id) AS total
+  FROM observations
+), down AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY station_id ORDER BY poll_time) AS grp FROM n WHERE is_renting = false
+)
+SELECT station_id, min(poll_time) AS first_poll, max(poll_time) AS last_poll, count(*) AS snapshots,
+       max(rn) = max(total) AS ongoing
+FROM down GROUP BY station_id, grp"""
+
+STATION_CAPACITY_UTILISATION = _with(FEED_CTES, OBSERVATIONS_CTES) + """
+, cap AS (
+  SELECT snapshot, sid, capacity FROM (
+    SELECT snapshot, json_extract_string(e, '$.station_id') AS sid,
+           try_cast(nullif(json_extract_string(e, '$.capacity'), '') AS INTEGER) AS capacity,
+           row_number() OVER (PARTITION BY snapshot, json_extract_string(e, '$.station_id') ORDER BY pos) AS rn
+    FROM info_el WHERE json_extract_string(e, '$.station_id') IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT o.station_id, CAST(o.poll_time AS DATE) AS day, count(*) AS observations, avg(o.bikes) AS avg_bikes,
+       max(c.capacity) AS capacity, avg(o.bikes / c.capacity) AS avg_utilisation
+FROM observations o JOIN cap c ON c.snapshot = o.snapshot AND c.sid = o.station_id
+WHERE o.bikes IS NOT NULL AND c.capacity IS NOT NULL AND c.capacity <> 0
+GROUP BY 1, 2"""
+
+# --- loading, freshness and landing ------------------------------------------------------------------
+
+UPSERT_TRIP_BATCHES = _with(TRIP_ROWS_CTES) + """
+, current_rows AS (
+  SELECT *, source_file LIKE '%reexport%' AS first_batch FROM trip_rows
+  WHERE source_file IN (SELECT DISTINCT source_file FROM trip_csv_rows)
+), reduced AS (
+  SELECT * EXCLUDE (rn, last_file), last_file AS final_file FROM (
+    SELECT *, max(source_file) OVER (PARTITION BY first_batch, trip_id) AS last_file,
+           row_number() OVER (PARTITION BY first_batch, trip_id ORDER BY source_file, started_at NULLS FIRST,
+             ended_at NULLS FIRST, start_station_id NULLS FIRST, start_station_name NULLS FIRST,
+             end_station_id NULLS FIRST, end_station_name NULLS FIRST, start_lat NULLS FIRST, start_lng NULLS FIRST,
+             end_lat NULLS FIRST, end_lng NULLS FIRST, member_casual NULLS FIRST, rideable_type NULLS FIRST,
+             duration_seconds NULLS FIRST) AS rn
+    FROM current_rows) WHERE rn = 1
+), a AS (SELECT * FROM reduced WHERE first_batch), b AS (SELECT * FROM reduced WHERE NOT first_batch)
+SELECT coalesce(a.trip_id, b.trip_id) AS trip_id,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.started_at ELSE b.started_at END AS started_at,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.ended_at ELSE b.ended_at END AS ended_at,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.start_station_id ELSE b.start_station_id END AS start_station_id,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.start_station_name ELSE b.start_station_name END AS start_station_name,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.end_station_id ELSE b.end_station_id END AS end_station_id,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.end_station_name ELSE b.end_station_name END AS end_station_name,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.start_lat ELSE b.start_lat END AS start_lat,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.start_lng ELSE b.start_lng END AS start_lng,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.end_lat ELSE b.end_lat END AS end_lat,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.end_lng ELSE b.end_lng END AS end_lng,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.member_casual ELSE b.member_casual END AS member_casual,
+       CASE WHEN a.trip_id IS NOT NULL THEN a.rideable_type ELSE b.rideable_type END AS rideable_type,
+       CASE WHEN b.trip_id IS NOT NULL THEN b.duration_seconds ELSE a.duration_seconds END AS duration_seconds,
+       CASE WHEN b.trip_id IS NOT NULL THEN b.final_file ELSE a.final_file END AS source_file
+FROM a FULL OUTER JOIN b ON a.trip_id = b.trip_id"""
+
+FEED_FRESHNESS = _with(FEED_CTES) + """
+, now AS (SELECT max(timezone('UTC', landed_at)) AS t FROM feed_files),
+latest AS (SELECT feed, max(ts) AS latest_ts FROM all_log GROUP BY feed),
+feeds AS (SELECT unnest(['station_information', 'station_status', 'system_regions']) AS feed)
+SELECT f.feed, l.latest_ts, CAST(trunc(epoch((SELECT t FROM now) - l.latest_ts)) AS BIGINT) AS age_seconds,
+       CASE WHEN l.latest_ts IS NULL THEN 'error'
+            WHEN trunc(epoch((SELECT t FROM now) - l.latest_ts)) > 86400 THEN 'error'
+            WHEN trunc(epoch((SELECT t FROM now) - l.latest_ts)) > 7200 THEN 'warn' ELSE 'pass' END AS status
+FROM feeds f LEFT JOIN latest l USING (feed)"""
+
+LAND_SNAPSHOT_FILES = _with(FEED_CTES) + "\nSELECT snapshot, feed, CAST(strlen(doc) AS BIGINT) AS bytes FROM files"
+
+BUILD_WAREHOUSE = _WAREHOUSE + """
+, checks AS (""" + RUN_QUALITY_CHECKS.split(VAULT_CTES, 1)[1] + """),
+failed AS (SELECT model FROM checks GROUP BY model HAVING max(failures) > 0),
+bad AS (
+  SELECT 'stg_station_information' IN (SELECT model FROM failed) AS info,
+         'stg_system_regions' IN (SELECT model FROM failed) AS regions,
+         'stg_trips' IN (SELECT model FROM failed) AS trips
+),
+report AS (
+  SELECT 'stg_trips' AS model, false AS skip, (SELECT count(*) FROM stg_trips) AS n
+  UNION ALL SELECT 'stg_station_information', false, (SELECT count(*) FROM stg_station_information)
+  UNION ALL SELECT 'stg_station_status', (SELECT info FROM bad), (SELECT count(*) FROM stg_station_status)
+  UNION ALL SELECT 'stg_system_regions', false, (SELECT count(*) FROM stg_system_regions)
+  UNION ALL SELECT 'hub_station', (SELECT info FROM bad), (SELECT count(*) FROM hub_station)
+  UNION ALL SELECT 'hub_region', (SELECT regions FROM bad), (SELECT count(*) FROM hub_region)
+  UNION ALL SELECT 'hub_trip', (SELECT trips FROM bad), (SELECT count(*) FROM hub_trip)
+  UNION ALL SELECT 'link_station_region', (SELECT info FROM bad), (SELECT count(*) FROM link_station_region)
+  UNION ALL SELECT 'link_trip_start_station', (SELECT trips FROM bad), (SELECT count(*) FROM link_trip_start_station)
+  UNION ALL SELECT 'link_trip_end_station', (SELECT trips FROM bad), (SELECT count(*) FROM link_trip_end_station)
+  UNION ALL SELECT 'sat_region_information', (SELECT regions FROM bad), (SELECT count(*) FROM sat_region_information)
+  UNION ALL SELECT 'sat_station_information', (SELECT info FROM bad), (SELECT count(*) FROM sat_station_information)
+  UNION ALL SELECT 'sat_trip_informations', (SELECT trips FROM bad), (SELECT count(*) FROM sat_trip_informations)
+  UNION ALL SELECT 'dim_region', (SELECT regions FROM bad), (SELECT count(*) FROM dim_region)
+  UNION ALL SELECT 'dim_station', (SELECT info OR regions FROM bad), (SELECT count(*) FROM dim_station)
+  UNION ALL SELECT 'fct_trips', (SELECT info OR regions OR trips FROM bad), (SELECT count(*) FROM fct_trips)
+)
+SELECT model, CASE WHEN skip THEN 'skipped' ELSE 'built' END AS status, CASE WHEN skip THEN NULL ELSE n END AS rows
+FROM report"""
+
+ALL.update({
+    "sat_station_history_per_key": SAT_STATION_HISTORY_PER_KEY,
+    "dim_station_history": DIM_STATION_HISTORY,
+    "dim_station_current": DIM_STATION_CURRENT,
+    "fct_trips_current": FCT_TRIPS_CURRENT,
+    "fct_trips_rider_flags": FCT_TRIPS_RIDER_FLAGS,
+    "fct_trips_point_in_time": FCT_TRIPS_POINT_IN_TIME,
+    "daily_trips_by_region": DAILY_TRIPS_BY_REGION,
+    "orphan_trip_stations": ORPHAN_TRIP_STATIONS,
+    "sat_station_status": SAT_STATION_STATUS,
+    "station_empty_full_time": STATION_EMPTY_FULL_TIME,
+    "station_outage_episodes": STATION_OUTAGE_EPISODES,
+    "station_capacity_utilisation": STATION_CAPACITY_UTILISATION,
+    "upsert_trip_batches": UPSERT_TRIP_BATCHES,
+    "feed_freshness": FEED_FRESHNESS,
+    "land_snapshot_files": LAND_SNAPSHOT_FILES,
+    "build_warehouse": BUILD_WAREHOUSE,
+})
+
+NEAREST_WEATHER_STATION = _HISTORY + """
+SELECT h_station_hashkey, station_id,
+       arg_min(weather_station_id, (d, weather_station_id)) AS weather_station_id, min(d) AS distance_km
+FROM (
+  SELECT c.h_station_hashkey, c.station_id, w.weather_station_id,
+         2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+            pow(sin(radians(w.latitude - c.lat) / 2), 2)
+            + cos(radians(c.lat)) * cos(radians(w.latitude)) * pow(sin(radians(w.longitude - c.lon) / 2), 2))))) AS d
+  FROM station_current c, weather_stations w
+  WHERE c.lat IS NOT NULL AND c.lon IS NOT NULL AND w.latitude IS NOT NULL AND w.longitude IS NOT NULL
+) x
+GROUP BY h_station_hashkey, station_id"""
+
+ALL["nearest_weather_station"] = NEAREST_WEATHER_STATION

@@ -45,21 +45,25 @@ def daily_trips_by_region(raw: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def _trip_ends(raw: DataFrame, start_time: str, end_time: str) -> DataFrame:
+    """One row per trip end (start and end) in a single pass over ``raw``.
+
+    Both ends come from one scan of the trip plan: a union of two branches
+    would prune different columns in each and compute the trip plan twice.
+    """
+    ends = F.array(
+        F.struct(station_key("start_station_id").alias("station_id"), F.col(start_time).alias("t"),
+                 F.lit(1).alias("d"), F.lit(0).alias("a")),
+        F.struct(station_key("end_station_id").alias("station_id"), F.col(end_time).alias("t"),
+                 F.lit(0).alias("d"), F.lit(1).alias("a")),
+    )
+    return raw.select(F.inline(ends))
+
+
 def hourly_station_flows(raw: DataFrame) -> DataFrame:
     """Departures and arrivals per station and UTC hour."""
-    dep = raw.where(F.col("start_station_id").isNotNull() & F.col("started_at").isNotNull()).select(
-        station_key("start_station_id").alias("station_id"),
-        F.date_trunc("hour", "started_at").alias("hour"),
-        F.lit(1).alias("d"),
-        F.lit(0).alias("a"),
-    )
-    arr = raw.where(F.col("end_station_id").isNotNull() & F.col("ended_at").isNotNull()).select(
-        station_key("end_station_id").alias("station_id"),
-        F.date_trunc("hour", "ended_at").alias("hour"),
-        F.lit(0).alias("d"),
-        F.lit(1).alias("a"),
-    )
-    out = dep.unionByName(arr).groupBy("station_id", "hour").agg(
+    ends = _trip_ends(raw, "started_at", "ended_at").where(F.col("station_id").isNotNull() & F.col("t").isNotNull())
+    out = ends.groupBy("station_id", F.date_trunc("hour", "t").alias("hour")).agg(
         F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")
     )
     return out.withColumn("net", F.col("arrivals") - F.col("departures"))
@@ -184,14 +188,9 @@ def trip_distance_stats(raw: DataFrame) -> DataFrame:
 
 def orphan_trip_stations(raw: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Trip station ids whose hash key no station information element published."""
-    starts = raw.where(F.col("start_station_id").isNotNull()).select(
-        station_key("start_station_id").alias("station_id"), F.lit(1).alias("s"), F.lit(0).alias("e")
-    )
-    ends = raw.where(F.col("end_station_id").isNotNull()).select(
-        station_key("end_station_id").alias("station_id"), F.lit(0).alias("s"), F.lit(1).alias("e")
-    )
-    counted = starts.unionByName(ends).groupBy("station_id").agg(
-        F.sum("s").cast("bigint").alias("start_trips"), F.sum("e").cast("bigint").alias("end_trips")
+    ends = _trip_ends(raw, "started_at", "ended_at").where(F.col("station_id").isNotNull())
+    counted = ends.groupBy("station_id").agg(
+        F.sum("d").cast("bigint").alias("start_trips"), F.sum("a").cast("bigint").alias("end_trips")
     )
     keys = known_keys.select(F.col("h_station_hashkey").alias("__h")).distinct()
     return counted.join(keys, F.md5(F.col("station_id")) == F.col("__h"), "left_anti")

@@ -51,12 +51,17 @@ def stg_trips(raw_trips: DataFrame, cutoff: dt.date | None = DEFAULT_TRIP_CUTOFF
     """Stage raw trips: keep starts before ``cutoff`` (UTC date), drop the zone.
 
     The cutoff is written as a comparison on the raw instant so it reaches
-    the Parquet scan as a pushed filter. ``cutoff=None`` keeps every trip.
+    the Parquet scan as a pushed filter, and on the start-date partition
+    column when the input is the stored raw table. ``cutoff=None`` keeps
+    every trip.
     """
     df = raw_trips
     if cutoff is not None:
         bound = dt.datetime(cutoff.year, cutoff.month, cutoff.day)
         df = df.where(F.col("started_at") < F.lit(bound.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp"))
+        if "start_date" in raw_trips.columns:
+            # The stored raw table is partitioned by start date: prune partitions too.
+            df = df.where(F.col("start_date") < F.lit(cutoff))
     return df.select(
         *[
             F.col(c).cast("timestamp_ntz").alias(c) if c in ("started_at", "ended_at") else F.col(c)

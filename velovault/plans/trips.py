@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from velovault.operators.normalize import RAW_TRIP_COLUMNS, normalise_trip_layouts
 from velovault.operators.upsert import load_counts, merge_in_load_order, reduce_by_key
+from velovault.session import new_work_dir
 from velovault.sinks.tables import Warehouse
 
 RAW_TRIPS = "raw_trips"
@@ -28,18 +29,37 @@ def reduce_trips(rows: DataFrame) -> DataFrame:
     return reduce_by_key(rows, key="trip_id", order_col="source_file", last_col="source_file")
 
 
+# Partition column of the stored raw trip table: the UTC day of started_at.
+# started_at is part of the trip id, so a trip never changes partition.
+START_DATE = "start_date"
+
+
 def merge_into_store(store: Warehouse, rows: DataFrame, table: str = RAW_TRIPS) -> DataFrame:
     """Order-independent merge of normalised rows into the stored raw trip table.
 
     Replaying the same rows, or merging files in any order or grouping, gives
-    the same table. Writes a new version and returns the public columns.
+    the same table. Only the start-date partitions the batch touches are
+    read and rewritten, so a merge costs what the batch covers. Returns the
+    public columns of the whole table.
     """
     batch = rows.select(*RAW_TRIP_COLUMNS, F.col("source_file").alias("__order"))
     existing = store.read(table)
     if existing is not None:
-        batch = batch.unionByName(existing.select(*RAW_TRIP_COLUMNS, F.col("first_file").alias("__order")))
+        # The days a batch covers form a short list; filtering on it prunes
+        # the scan to those partitions.
+        days = [r[0] for r in batch.select(F.to_date("started_at")).distinct().collect()]
+        known = [d for d in days if d is not None]
+        keep = F.col(START_DATE).isin(known) if known else F.lit(False)
+        if None in days:
+            keep = keep | F.col(START_DATE).isNull()
+        current = existing.where(keep)
+        batch = batch.unionByName(current.select(*RAW_TRIP_COLUMNS, F.col("first_file").alias("__order")))
     merged = reduce_by_key(batch, order_col="__order", last_col="source_file", keep_first_file="first_file")
-    written = store.overwrite(table, merged)
+    merged = merged.withColumn(START_DATE, F.to_date("started_at"))
+    if existing is None:
+        written = store.overwrite_partitioned(table, merged, START_DATE)
+    else:
+        written = store.replace_partitions(table, merged, START_DATE, new_work_dir(store.spark, "trip-merge"))
     return written.select(*RAW_TRIP_COLUMNS)
 
 

@@ -102,6 +102,39 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def overwrite_partitioned(self, name: str, df: DataFrame, partition_col: str) -> DataFrame:
+        """Write ``df`` as the next version, partitioned by ``partition_col``."""
+        versions = self._versions(name)
+        number = int(versions[-1][1:]) + 1 if versions else 1
+        path = f"{self.table_dir(name)}/v{number:06d}"
+        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return self.spark.read.parquet(path)
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_col: str, staging_dir: str) -> DataFrame:
+        """Replace only the partitions of the current version that ``df`` holds.
+
+        ``df`` usually reads the very partitions it replaces, so it is first
+        written to ``staging_dir`` (a fresh folder) and the replacement is
+        copied from there with a dynamic partition overwrite: partitions not
+        in ``df`` are untouched, and the cost follows the touched partitions,
+        not the table size. Partitions are replaced in place (the usual
+        dynamic-overwrite pattern), with one writer per table assumed.
+        """
+        path = self.current_path(name)
+        if path is None:
+            return self.overwrite_partitioned(name, df, partition_col)
+        df.write.mode("overwrite").partitionBy(partition_col).parquet(staging_dir)
+        staged = self.spark.read.parquet(staging_dir)
+        current = self.spark.read.parquet(path)
+        (
+            staged.select(*current.columns)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+        return self.spark.read.parquet(path)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append ``df`` to the current version (creating it) and return the table."""
         path = self.current_path(name)
