@@ -8,6 +8,7 @@ from feeds import feed_rows, info, regions, station
 from velovault.operators.quality import Check, failing_counts
 from velovault.operators.snapshots import all_snapshot_log
 from velovault.plans import history, marts, staging
+from velovault.operators import vault as OV
 from velovault.plans import vault as V
 from velovault.session import prepare
 
@@ -109,3 +110,65 @@ def test_checks_count_seeded_violations(spark):
     got = {(r["column_name"], r["check"]): r["failures"] for r in failing_counts({"s": s, "c": child}, checks).collect()}
     assert got == {("station_id", "unique"): 1, ("short_name", "not_null"): 1, ("short_name", "unique"): 1,
                    ("lat", "not_null"): 1, ("short_name", "relationships"): 1}
+
+
+def test_per_key_option_across_loads(spark):
+    prepare(spark)
+    target = None
+    for i, name in enumerate(["A", "B", "A"]):
+        s = stg(spark, [station("1", "HB101", name=name)])
+        rows = V.sat_station_information(s, LOAD + dt.timedelta(days=i), target=target)
+        per_key = OV.satellite(s, "short_name", "h_station_hashkey", V.SAT_STATION_ATTRIBUTES, "stg_station_information",
+                              LOAD + dt.timedelta(days=i), target=target if i == 0 else per_key_table, detect="per_key")
+        per_key_table = per_key if i == 0 else per_key_table.unionByName(per_key)
+        target = rows if target is None else target.unionByName(rows)
+    assert target.count() == 2
+    assert [r["name"] for r in per_key_table.orderBy("load_dts").collect()] == ["A", "B", "A"]
+    again = OV.satellite(stg(spark, [station("1", "HB101", name="A")]), "short_name", "h_station_hashkey",
+                        V.SAT_STATION_ATTRIBUTES, "x", LOAD + dt.timedelta(days=5), target=per_key_table, detect="per_key")
+    assert again.count() == 0
+
+
+def test_round_trip_with_current_only_dimension(spark):
+    prepare(spark)
+    first = stg(spark, [station("1", "HB101", region_id="12")])
+    second = stg(spark, [station("1", "HB101", name="Renamed", region_id="15")])
+    hub = V.hub_station(first, LOAD)
+    sat = V.sat_station_information(first, LOAD).unionByName(
+        V.sat_station_information(second, LOAD + dt.timedelta(days=1), target=V.sat_station_information(first, LOAD)))
+    links = V.link_station_region(first, LOAD).unionByName(V.link_station_region(second, LOAD + dt.timedelta(days=1)))
+    hub_r = spark.createDataFrame([("x", "12")], "h_region_hashkey string, bk_region_id string")
+    trips = spark.createDataFrame([("t1", "HB101", "HB101")], "trip_id string, start_station_id string, end_station_id string")
+    trips = trips.selectExpr("*", "'classic' AS rideable_type", "timestamp_ntz'2024-01-01 00:00:00' AS started_at",
+                             "timestamp_ntz'2024-01-01 00:10:00' AS ended_at", "CAST(NULL AS string) AS start_station_name",
+                             "CAST(NULL AS string) AS end_station_name", "0D AS start_lat", "0D AS start_lng",
+                             "0D AS end_lat", "0D AS end_lng", "'member' AS member_casual")
+    sat_t, ls, le = (V.sat_trip_informations(trips, LOAD), V.link_trip_start_station(trips, LOAD),
+                     V.link_trip_end_station(trips, LOAD))
+    assert ls.first()["l_trip_start_station_hashkey"] == le.first()["l_trip_end_station_hashkey"]
+    many = marts.fct_trips(sat_t, ls, le, marts.dim_station(hub, sat, links, hub_r))
+    assert many.count() == 16
+    one = marts.fct_trips(sat_t, ls, le, marts.dim_station(hub, sat, links, hub_r, current_only=True)).collect()
+    assert len(one) == 1 and one[0]["start_station_name_clean"] == "Renamed"
+
+
+def test_link_dedupe_and_snapshot_reload_guard(spark):
+    from velovault.functions.parsing import snapshot_label
+    from velovault.operators.snapshots import latest_snapshot_log, not_yet_loaded
+    from velovault.plans.trips import RAW_TRIPS, ensure_raw_tables
+    from velovault.session import new_work_dir
+    from velovault.sinks.tables import Warehouse
+
+    prepare(spark)
+    s = stg(spark, [station("1", "A", region_id="7"), station("2", "A", region_id="7")])
+    assert V.link_station_region(s, LOAD).count() == 2
+    assert OV.link(s, "short_name", "region_id", "a", "b", "l", "x", LOAD, dedupe=True).count() == 1
+    files = feed_rows(spark, [("20240101T000000Z", "station_information", info([station("1", "A")]), None)])
+    log, _ = latest_snapshot_log(files, LOAD)
+    assert not_yet_loaded(log, None).count() == 1 and not_yet_loaded(log, log).count() == 0
+    store = Warehouse(spark, new_work_dir(spark, "raw-tables"))
+    ensure_raw_tables(store)
+    ensure_raw_tables(store)
+    assert store.read(RAW_TRIPS).count() == 0 and "duration_seconds" in store.read(RAW_TRIPS).columns
+    label = spark.createDataFrame([(dt.datetime(2024, 1, 4, 21, 0, 0),)], "t timestamp").select(snapshot_label("t")).first()[0]
+    assert label == "20240104T210000Z"

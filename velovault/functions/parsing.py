@@ -134,3 +134,8 @@ def lenient_boolean(c) -> Column:
     """``true``, ``false``, ``1`` or ``0`` (any case) to boolean, else NULL."""
     low = F.lower(F.trim(_col(c)))
     return F.when(low.isin(*BOOLEAN_TEXT), low.isin("true", "1"))
+
+
+def snapshot_label(c) -> Column:
+    """A UTC instant as a sortable poll directory name, ``yyyyMMddTHHmmssZ``."""
+    return F.date_format(_col(c), SNAPSHOT_NAME_FORMAT)

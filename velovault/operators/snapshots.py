@@ -102,3 +102,16 @@ def latest_snapshot_log(files: DataFrame, now) -> tuple[DataFrame, DataFrame]:
     )
     rejected = typed.where(~F.col("__parses")).select("path", "landed_at", "feed", "snapshot")
     return log, rejected
+
+
+def not_yet_loaded(docs: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Documents whose (feed, snapshot time, content hash) is not in ``log`` yet.
+
+    Makes appending the newest directory again a no-op, where a plain append
+    would add the same documents a second time.
+    """
+    if log is None:
+        return docs
+    key = [F.col("feed"), F.col("ts"), F.md5(F.col("doc")).alias("__h")]
+    loaded = log.select(*key).distinct()
+    return docs.select("*", F.md5(F.col("doc")).alias("__h")).join(loaded, ["feed", "ts", "__h"], "left_anti").drop("__h")

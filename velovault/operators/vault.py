@@ -72,8 +72,12 @@ def link(
     record_source: str,
     load_dts,
     target: DataFrame | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
-    """One row per source row with both keys; hubs are not consulted."""
+    """One row per source row with both keys; hubs are not consulted.
+
+    With ``dedupe`` a link key appears once per batch.
+    """
     rows = src.where(F.col(key_a).isNotNull() & F.col(key_b).isNotNull()).select(
         hash_key(key_a).alias(hash_a),
         hash_key(key_b).alias(hash_b),
@@ -81,6 +85,8 @@ def link(
         _lit_ts(load_dts).alias("load_dts"),
         F.lit(record_source).alias("record_source"),
     )
+    if dedupe:
+        rows = rows.dropDuplicates([link_name])
     return new_keys(rows, target, link_name)
 
 
@@ -94,21 +100,53 @@ def satellite(
     target: DataFrame | None = None,
     hashed: list[str] | None = None,
     sep: str | None = None,
+    dedupe: bool = False,
+    drop_null_keys: bool = False,
+    detect: str = "global",
+    order: list | None = None,
 ) -> DataFrame:
-    """Attribute versions whose ``hash_diff`` appears nowhere in ``target``.
-
-    ``hashed`` lists the columns fed to the change hash, in order (default:
-    ``attributes``). Repeats within a batch are kept, as is a NULL key.
+    """Attribute versions to append to a satellite.
+
+    ``detect="global"`` keeps rows whose ``hash_diff`` appears nowhere in
+    ``target`` (under any key). ``detect="per_key"`` keeps a row when its
+    hash differs from the same key's previous version: the newest stored
+    version (by ``load_dts``) and then the batch in ``order``. ``hashed``
+    lists the hashed columns in order (default: ``attributes``); ``sep``
+    separates them. Repeats within a batch and NULL keys are kept unless
+    ``dedupe`` or ``drop_null_keys`` is set.
     """
     hashed = hashed or attributes
+    if drop_null_keys:
+        src = src.where(F.col(business_key).isNotNull())
+    extra = [c for c in (order or []) if isinstance(c, str) and c not in attributes]
     rows = src.select(
         hash_key(business_key).alias(hash_name),
         *[F.col(a) for a in attributes],
         _lit_ts(load_dts).alias("load_dts"),
         F.lit(record_source).alias("record_source"),
         hash_diff(src.schema, hashed, sep=sep).alias("hash_diff"),
+        *[F.col(c) for c in extra],
     )
-    return new_keys(rows, target, "hash_diff")
+    if dedupe:
+        rows = rows.dropDuplicates([hash_name, "hash_diff"])
+    if detect == "global":
+        return new_keys(rows, target, "hash_diff").drop(*extra)
+    if detect != "per_key":
+        raise ValueError(f"unknown change detection {detect!r}")
+    order = order or ["load_dts"]
+    batch = rows.withColumn("__seed", F.lit(False))
+    if target is not None:
+        newest = target.groupBy(hash_name).agg(F.max(F.struct("load_dts", "hash_diff")).alias("__n"))
+        seeds = newest.select(
+            hash_name, F.col("__n.hash_diff").alias("hash_diff"), F.lit(True).alias("__seed"),
+        )
+        for c in batch.columns:
+            if c not in seeds.columns:
+                seeds = seeds.withColumn(c, F.lit(None).cast(dict(batch.dtypes)[c]))
+        batch = seeds.select(*batch.columns).unionByName(batch)
+    ordered = [F.col("__seed").desc()] + [F.col(c) if isinstance(c, str) else c for c in order]
+    kept = changed_rows(batch, hash_name, ordered, ["hash_diff"])
+    return kept.where(~F.col("__seed")).drop("__seed", *extra)
 
 
 def immutable_satellite(

@@ -14,7 +14,7 @@ broadcast, which also avoids the skew of a very busy station.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velovault.functions.parsing import minutes_between
@@ -38,9 +38,27 @@ def dim_region(hub_region: DataFrame, sat_region_information: DataFrame) -> Data
     )
 
 
+def newest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The row with the greatest ``order`` values per key (one row each)."""
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
 def dim_station(
-    hub_station: DataFrame, sat_station_information: DataFrame, link_station_region: DataFrame, hub_region: DataFrame
+    hub_station: DataFrame,
+    sat_station_information: DataFrame,
+    link_station_region: DataFrame,
+    hub_region: DataFrame,
+    current_only: bool = False,
 ) -> DataFrame:
+    """Station dimension; every satellite version and link row multiplies rows.
+
+    With ``current_only`` only the newest satellite row and link row per
+    station are used (by ``load_dts``, then hash), so each station has one row.
+    """
+    if current_only:
+        sat_station_information = newest_per_key(sat_station_information, "h_station_hashkey", ["load_dts", "hash_diff"])
+        link_station_region = newest_per_key(link_station_region, "h_station_hashkey", ["load_dts", "l_station_region_hashkey"])
     sat = sat_station_information.select(
         "h_station_hashkey", F.col("name").alias("station_name"), "lat", "lon", "station_type", "has_kiosk"
     )

@@ -131,3 +131,24 @@ def validate_trip_rows(rows_with_raw: DataFrame) -> DataFrame:
     )
     flagged = rows_with_raw.select("source_file", "trip_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
     return flagged
+
+
+def empty_raw_tables(spark) -> dict[str, DataFrame]:
+    """Typed, empty raw tables: the keyed trip table and the four document logs."""
+    from velovault.operators.normalize import RAW_TRIP_SCHEMA
+
+    log_schema = "ts timestamp, doc string"
+    return {
+        RAW_TRIPS: spark.createDataFrame([], RAW_TRIP_SCHEMA),
+        "gbfs_station_information": spark.createDataFrame([], log_schema),
+        "gbfs_station_status": spark.createDataFrame([], log_schema),
+        "gbfs_system_regions": spark.createDataFrame([], log_schema),
+        "weather_raw": spark.createDataFrame([], log_schema),
+    }
+
+
+def ensure_raw_tables(store: Warehouse) -> None:
+    """Create any raw table that does not exist yet, empty and typed."""
+    for name, df in empty_raw_tables(store.spark).items():
+        if not store.exists(name):
+            store.overwrite(name, df)
