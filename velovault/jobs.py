@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from velovault.operators.snapshots import all_snapshot_log, describe_files, feed_of, latest_snapshot_log, snapshot_of
 from velovault.plans import availability, feeds, history, lineage, marts, reports, staging, trips, warehouse, weather
 from velovault.plans import vault as vault_models
+from velovault.plans import snapshot_loads
+from velovault.plans.quality import record_failures, write_run_status
 from velovault.plans.quality import run_quality_checks as quality_checks
 from velovault.session import new_work_dir, prepare
 from velovault.sinks import files as sinks_csv
@@ -47,10 +49,12 @@ def normalise_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalise both layouts and upsert into a fresh raw trip table."""
+    """Normalise both layouts, upsert into a fresh raw trip table, record rows read per file."""
     prepare(spark)
     store = _store(spark, "raw-trips")
-    return trips.merge_into_store(store, trip_rows(spark, tables_dir))
+    rows = trip_rows(spark, tables_dir)
+    store.overwrite("trip_load_counts", trips.trip_load_counts(rows))
+    return trips.merge_into_store(store, rows)
 
 
 def trip_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,14 +84,20 @@ def full_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log
 
 
-def load_latest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_latest_snapshots(spark: SparkSession, tables_dir: str, now=LOAD_DTS) -> DataFrame:
+    """Append the newest directory's documents to one raw log per feed; report unparsable ones."""
     prepare(spark)
-    return latest_log(spark, tables_dir).select("feed", "ts", "doc")
+    store = _store(spark, "latest-snapshots")
+    log, rejected = latest_snapshot_log(_files(spark, tables_dir), now)
+    return snapshot_loads.append_latest(store, log, rejected)
 
 
 def load_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every parsed document once into the raw snapshot log; quarantine the rest."""
     prepare(spark)
-    return full_log(spark, tables_dir).select("feed", "snapshot", "ts", "doc")
+    store = _store(spark, "all-snapshots")
+    log, quarantine = all_snapshot_log(_files(spark, tables_dir))
+    return snapshot_loads.append_all(store, log, quarantine)
 
 
 def snapshot_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +130,14 @@ def stg_system_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure count of each staging check; failing rows and the run status are written."""
     prepare(spark)
-    return quality_checks(_staged(spark, tables_dir))
+    store = _store(spark, "quality")
+    staged = warehouse.persist_feed_staging(warehouse.staging_models(*_raw_layer(spark, tables_dir, store)))
+    counts = store.overwrite("check_results", quality_checks(staged))
+    record_failures(store, staged, counts)
+    warehouse.unpersist_staging(staged)
+    return counts
 
 
 # --- vault first loads -------------------------------------------------------------
@@ -418,7 +434,11 @@ def feed_freshness(spark: SparkSession, tables_dir: str, now=None,
     files = _files(spark, tables_dir)
     if now is None:
         now = files.agg(F.max("landed_at")).first()[0]
-    return feeds.feed_freshness(full_log(spark, tables_dir), now, warn_after, error_after)
+    store = _store(spark, "freshness")
+    result = store.overwrite("feed_freshness", feeds.feed_freshness(full_log(spark, tables_dir), now, warn_after, error_after))
+    failed = result.where(F.col("status") == "error").limit(1).count() > 0
+    write_run_status(store, "feed_freshness", "failed" if failed else "passed")
+    return result
 
 
 # --- weather -------------------------------------------------------------------------------------

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velovault.operators.drift import append_with_schema_sync, ignore_new_columns
 from velovault.operators.quality import failing_counts
 from velovault.plans.concurrency import run_all
 from velovault.plans import marts, staging
@@ -24,6 +25,10 @@ from velovault.plans import vault as vault_models
 from velovault.plans.quality import STAGING_CHECKS
 from velovault.sinks.tables import Warehouse
 
+# Vault tables that follow added, removed or retyped batch columns; the others
+# keep their columns and ignore new ones.
+SYNC_ALL_COLUMNS = ("sat_station_information",)
+
 STAGING_MODELS = ("stg_trips", "stg_station_information", "stg_station_status", "stg_system_regions")
 MART_MODELS = ("dim_region", "dim_station", "fct_trips")
 MODEL_ORDER = STAGING_MODELS + vault_models.VAULT_MODELS + MART_MODELS
@@ -84,7 +89,9 @@ def load_vault(
         if target is None:
             return store.overwrite(name, rows).count()
         before = target.count()
-        return store.append(name, rows).count() - before
+        if name in SYNC_ALL_COLUMNS:
+            return append_with_schema_sync(store, name, rows).count() - before
+        return store.append(name, ignore_new_columns(rows, target)).count() - before
 
     return run_all({name: (lambda n=name: load(n)) for name in models})
 
@@ -177,6 +184,7 @@ def build(
         done = run_all({name: (lambda n=name: stage(n)) for name in ready})
         for name in ready:
             rows, counts = done[name]
+            staged[name].createOrReplaceTempView(name)
             result.models[name] = staged[name]
             result.status[name] = "built"
             result.rows[name] = rows
@@ -217,6 +225,8 @@ def build(
                 store.read("sat_trip_informations"), store.read("link_trip_start_station"),
                 store.read("link_trip_end_station"), store.read("dim_station"),
             )
+        if name == "fct_trips":
+            df.createOrReplaceTempView(name)
         result.models[name] = df
         result.status[name] = "built"
         result.rows[name] = df.count()
