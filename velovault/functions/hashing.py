@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, FloatType, TimestampType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, FloatType
 
 
 def _col(c) -> Column:
@@ -96,6 +96,3 @@ def trip_id(started_at, ended_at, start_station_id, end_station_id, member_casua
     ]
     return F.md5(F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts]))
 
-
-def is_timestamp(data_type: DataType) -> bool:
-    return isinstance(data_type, TimestampType)

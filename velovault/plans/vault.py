@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from velovault.operators import vault as V
 
@@ -108,6 +107,3 @@ def build_vault_model(name: str, staging: dict, load_dts=DEFAULT_LOAD_DTS, targe
     fn = globals()[name]
     return fn(staging[VAULT_SOURCES[name]], load_dts=load_dts, target=target)
 
-
-def with_load_dts(df: DataFrame, load_dts) -> DataFrame:
-    return df.withColumn("load_dts", F.lit(load_dts).cast("timestamp"))

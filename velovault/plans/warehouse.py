@@ -15,7 +15,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velovault.operators.drift import append_with_schema_sync, ignore_new_columns
 from velovault.operators.quality import failing_counts

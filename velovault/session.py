@@ -12,7 +12,6 @@ session (tests, a laptop) do we create a folder of our own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,6 +69,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path and os.path.isabs(path)

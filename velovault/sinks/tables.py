@@ -48,17 +48,6 @@ class _Files:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
-    def write_text(self, path: str, text: str) -> None:
-        if self._jvm is None:
-            os.makedirs(os.path.dirname(_strip(path)), exist_ok=True)
-            with open(_strip(path), "w", encoding="utf-8") as fh:
-                fh.write(text)
-            return
-        fs, p = self._fs(path)
-        out = fs.create(p, True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-
 
 def _strip(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
