@@ -15,9 +15,14 @@ assumed. Spark writes ``_SUCCESS`` last, which marks a version as complete.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Schema of a partitioned table version, kept beside its data.
+SCHEMA_FILE = "_schema.json"
 
 
 class _Files:
@@ -48,6 +53,35 @@ class _Files:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def write_text(self, path: str, text: str) -> None:
+        if self._jvm is None:
+            with open(_strip(path), "w", encoding="utf-8") as fh:
+                fh.write(text)
+            return
+        fs, p = self._fs(path)
+        out = fs.create(p, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def read_text(self, path: str) -> str | None:
+        if not self.exists(path):
+            return None
+        if self._jvm is None:
+            with open(_strip(path), encoding="utf-8") as fh:
+                return fh.read()
+        fs, p = self._fs(path)
+        jvm = self._jvm
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            reader.close()
+
 
 def _strip(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
@@ -81,7 +115,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame | None:
         """The current version of a table, or None when it was never written."""
         path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        if path is None:
+            return None
+        schema = self._files.read_text(f"{path}/{SCHEMA_FILE}")
+        if schema is not None:
+            return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
+        return self.spark.read.parquet(path)
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return the table read back."""
@@ -97,7 +136,10 @@ class Warehouse:
         number = int(versions[-1][1:]) + 1 if versions else 1
         path = f"{self.table_dir(name)}/v{number:06d}"
         df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return self.spark.read.parquet(path)
+        # A partitioned write of no rows leaves no data file to infer the
+        # schema from, so the schema is kept beside the data.
+        self._files.write_text(f"{path}/{SCHEMA_FILE}", df.schema.json())
+        return self.read(name)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_col: str, staging_dir: str) -> DataFrame:
         """Replace only the partitions of the current version that ``df`` holds.
@@ -113,8 +155,8 @@ class Warehouse:
         if path is None:
             return self.overwrite_partitioned(name, df, partition_col)
         df.write.mode("overwrite").partitionBy(partition_col).parquet(staging_dir)
-        staged = self.spark.read.parquet(staging_dir)
-        current = self.spark.read.parquet(path)
+        current = self.read(name)
+        staged = self.spark.read.schema(current.schema).parquet(staging_dir)
         (
             staged.select(*current.columns)
             .write.mode("overwrite")
@@ -122,13 +164,13 @@ class Warehouse:
             .partitionBy(partition_col)
             .parquet(path)
         )
-        return self.spark.read.parquet(path)
+        return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append ``df`` to the current version (creating it) and return the table."""
         path = self.current_path(name)
         if path is None:
             return self.overwrite(name, df)
-        current = self.spark.read.parquet(path)
+        current = self.read(name)
         df.select(*current.columns).write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.read(name)
