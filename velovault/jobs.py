@@ -200,29 +200,49 @@ def _raw_layer(spark, tables_dir, store):
     return warehouse.write_raw_tables(store, trip_rows(spark, tables_dir), latest_log(spark, tables_dir))
 
 
-def _first_load(spark, tables_dir, label):
-    """Write the raw layer and every vault table as a first load (checks not enforced)."""
+# Vault models each mart reads.
+REGION_MODELS = ("hub_region", "sat_region_information")
+STATION_MODELS = ("hub_station", "sat_station_information", "link_station_region", "hub_region")
+
+
+def _first_load(spark, tables_dir, label, models=vault_models.VAULT_MODELS):
+    """Write the raw layer and the given vault tables as a first load (checks not enforced).
+
+    The raw trip table is written only when a trip model is requested.
+    """
     store = _store(spark, label)
-    raw, log = _raw_layer(spark, tables_dir, store)
+    needs_trips = any(vault_models.VAULT_SOURCES[m] == "stg_trips" for m in models)
+    if needs_trips:
+        raw, log = _raw_layer(spark, tables_dir, store)
+    else:
+        raw, log = raw_trips(spark, tables_dir), store.overwrite("raw_snapshot_log", latest_log(spark, tables_dir))
     staged = warehouse.persist_feed_staging(warehouse.staging_models(raw, log))
-    warehouse.load_vault(store, staged, LOAD_DTS)
+    warehouse.load_vault(store, staged, LOAD_DTS, models=tuple(models))
     warehouse.unpersist_staging(staged)
     return store
 
 
 def dim_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return warehouse.publish_marts(_first_load(spark, tables_dir, "dim-region"))["dim_region"]
+    store = _first_load(spark, tables_dir, "dim-region", REGION_MODELS)
+    return store.overwrite("dim_region", marts.dim_region(store.read("hub_region"), store.read("sat_region_information")))
 
 
 def dim_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return warehouse.publish_marts(_first_load(spark, tables_dir, "dim-station"))["dim_station"]
+    store = _first_load(spark, tables_dir, "dim-station", STATION_MODELS)
+    return store.overwrite("dim_station", marts.dim_station(*[store.read(m) for m in STATION_MODELS]))
 
 
 def fct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip fact (a view) over a first-load vault and a freshly built station dimension."""
     prepare(spark)
-    return warehouse.publish_marts(_first_load(spark, tables_dir, "fct-trips"))["fct_trips"]
+    store = _first_load(spark, tables_dir, "fct-trips")
+    dim = store.overwrite("dim_station", marts.dim_station(*[store.read(m) for m in STATION_MODELS]))
+    return marts.fct_trips(
+        store.read("sat_trip_informations"), store.read("link_trip_start_station"),
+        store.read("link_trip_end_station"), dim,
+    )
 
 
 def trips_by_station_rider(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -553,10 +573,7 @@ def reload_warehouse_incremental(spark: SparkSession, tables_dir: str, split_sna
 def orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link rows whose parent hash key is missing from its hub (first-load vault)."""
     prepare(spark)
-    store = _store(spark, "orphan-links")
-    raw, log = _raw_layer(spark, tables_dir, store)
-    warehouse.build(spark, store, raw, log, LOAD_DTS, enforce_checks=False)
-    return lineage.orphan_links(store)
+    return lineage.orphan_links(_first_load(spark, tables_dir, "orphan-links"))
 
 
 def land_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
