@@ -921,3 +921,126 @@ FROM (
 GROUP BY h_station_hashkey, station_id"""
 
 ALL["nearest_weather_station"] = NEAREST_WEATHER_STATION
+
+
+# --- feed file validation ----------------------------------------------------------------------------
+
+
+def _bad(leaf: str, kind: str) -> str:
+    v = f"json_extract_string(e, '$.{leaf}')"
+    present = f"({v} IS NOT NULL AND {v} <> '')"
+    if kind == "bool":
+        return f"({present} AND lower(trim({v})) NOT IN ('true', 'false', '1', '0'))"
+    return f"({present} AND try_cast({v} AS {kind}) IS NULL)"
+
+
+_INFO_BAD = " OR ".join(
+    [_bad("lat", "DOUBLE"), _bad("lon", "DOUBLE"), _bad("capacity", "INTEGER"), _bad("has_kiosk", "bool"),
+     _bad("eightd_has_key_dispenser", "bool"), _bad("electric_bike_surcharge_waiver", "bool")]
+)
+_STATUS_BAD = " OR ".join(
+    [_bad(c, "INTEGER") for c in ("num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled")]
+    + [_bad(c, "bool") for c in ("is_installed", "is_renting", "is_returning", "eightd_has_available_keys")]
+    + [_bad("last_reported", "BIGINT")]
+)
+
+VALIDATE_SNAPSHOT_FILES = _with(FEED_CTES) + f"""
+, typed AS (
+  SELECT path, feed, parses,
+         CASE WHEN NOT parses THEN NULL
+              WHEN feed IN ('station_information', 'station_status') THEN json_type(doc, '$.data.stations')
+              WHEN feed = 'system_regions' THEN json_type(doc, '$.data.regions') END AS array_type,
+         CASE WHEN parses AND feed IN ('station_information', 'station_status')
+                   AND json_type(doc, '$.data.stations') = 'ARRAY'
+              THEN CAST(json_extract(doc, '$.data.stations') AS JSON[]) END AS els
+  FROM files
+), flagged AS (
+  SELECT path, feed,
+         CASE WHEN NOT parses THEN 'not_json'
+              WHEN feed IN ('station_information', 'station_status', 'system_regions')
+                   AND array_type IS DISTINCT FROM 'ARRAY' THEN 'no_array'
+              WHEN feed = 'station_information' AND list_bool_or(list_transform(els, lambda e: {_INFO_BAD})) THEN 'bad_value'
+              WHEN feed = 'station_status' AND list_bool_or(list_transform(els, lambda e: {_STATUS_BAD})) THEN 'bad_value'
+         END AS reason
+  FROM typed
+)
+SELECT path, feed, reason FROM flagged WHERE reason IS NOT NULL"""
+
+ALL["validate_snapshot_files"] = VALIDATE_SNAPSHOT_FILES
+
+
+# --- incremental reload: batch A, then batch B --------------------------------------------------------
+
+
+def _batch_ctes(p: str, trips_filter: str, log_filter: str) -> str:
+    """Staging over one batch: raw trips of the selected files and every selected snapshot."""
+    return f"""
+{p}_raw AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY source_file, started_at NULLS FIRST,
+             ended_at NULLS FIRST, start_station_id NULLS FIRST, start_station_name NULLS FIRST,
+             end_station_id NULLS FIRST, end_station_name NULLS FIRST, start_lat NULLS FIRST,
+             start_lng NULLS FIRST, end_lat NULLS FIRST, end_lng NULLS FIRST, member_casual NULLS FIRST,
+             rideable_type NULLS FIRST, duration_seconds NULLS FIRST) AS rn
+    FROM trip_rows WHERE {trips_filter}) WHERE rn = 1
+),
+{p}_trips AS (
+  SELECT trip_id, start_station_id, end_station_id FROM {p}_raw
+  WHERE CAST(started_at AS DATE) < DATE '2024-01-03' AND trip_id IS NOT NULL
+),
+{p}_info_el AS (SELECT * FROM info_el WHERE {log_filter}),
+{p}_info_keyed AS (
+  SELECT snapshot, pos, e, json_extract_string(e, '$.short_name') AS raw_short
+  FROM {p}_info_el WHERE json_extract_string(e, '$.short_name') IS NOT NULL
+),
+{p}_methods AS (
+  SELECT raw_short, list(m ORDER BY snapshot, pos, mpos) AS rental_methods FROM (
+    SELECT raw_short, snapshot, pos, unnest(generate_series(1, len(ms))) AS mpos, unnest(ms) AS m
+    FROM (SELECT raw_short, snapshot, pos, CAST(json_extract(e, '$.rental_methods') AS VARCHAR[]) AS ms
+          FROM {p}_info_keyed))
+  GROUP BY raw_short
+),
+{p}_info AS (
+  SELECT nullif(raw_short, '') AS short_name, nullif(json_extract_string(e, '$.region_id'), '') AS region_id,
+         md5(coalesce(json_extract_string(e, '$.station_id'), '') || coalesce(json_extract_string(e, '$.name'), '')
+             || coalesce({_dbl("CAST(json_extract_string(e, '$.lat') AS DOUBLE)")}, '')
+             || coalesce({_dbl("CAST(json_extract_string(e, '$.lon') AS DOUBLE)")}, '')
+             || coalesce(nullif(json_extract_string(e, '$.station_type'), ''), '')
+             || coalesce(CAST({_bool('$.electric_bike_surcharge_waiver')} AS VARCHAR), '')
+             || coalesce(CAST({_bool('$.has_kiosk')} AS VARCHAR), '')
+             || coalesce(array_to_string(list_filter(coalesce(m.rental_methods, CAST([] AS VARCHAR[])),
+                                                     lambda x: x IS NOT NULL), ','), '')) AS hash_diff
+  FROM {p}_info_keyed i LEFT JOIN {p}_methods m USING (raw_short)
+),
+{p}_regions AS (
+  SELECT json_extract_string(e, '$.region_id') AS region_id, md5(coalesce(json_extract_string(e, '$.name'), '')) AS hash_diff
+  FROM region_el WHERE {log_filter}
+)"""
+
+
+RELOAD_WAREHOUSE_INCREMENTAL = _with(
+    TRIP_ROWS_CTES, FEED_CTES,
+    _batch_ctes("a", "source_file LIKE '%-1.csv'", "snapshot < '20240116'"),
+    _batch_ctes("b", "true", "true"),
+) + f"""
+SELECT 'hub_station' AS model, count(DISTINCT short_name) AS rows_added FROM b_info
+ WHERE short_name IS NOT NULL AND {_hash('short_name')} NOT IN (SELECT {_hash('short_name')} FROM a_info WHERE short_name IS NOT NULL)
+UNION ALL SELECT 'hub_region', count(DISTINCT region_id) FROM b_regions
+ WHERE region_id IS NOT NULL AND {_hash('region_id')} NOT IN (SELECT {_hash('region_id')} FROM a_regions WHERE region_id IS NOT NULL)
+UNION ALL SELECT 'hub_trip', count(DISTINCT trip_id) FROM b_trips WHERE trip_id NOT IN (SELECT trip_id FROM a_trips)
+UNION ALL SELECT 'link_station_region', count(*) FROM b_info
+ WHERE short_name IS NOT NULL AND region_id IS NOT NULL
+   AND {_hash(_hash('short_name') + " || '-' || " + _hash('region_id'))} NOT IN (
+     SELECT {_hash(_hash('short_name') + " || '-' || " + _hash('region_id'))} FROM a_info
+     WHERE short_name IS NOT NULL AND region_id IS NOT NULL)
+UNION ALL SELECT 'link_trip_start_station', count(*) FROM b_trips
+ WHERE start_station_id IS NOT NULL AND {_hash(_hash('trip_id') + " || '-' || " + _hash('start_station_id'))} NOT IN (
+   SELECT {_hash(_hash('trip_id') + " || '-' || " + _hash('start_station_id'))} FROM a_trips WHERE start_station_id IS NOT NULL)
+UNION ALL SELECT 'link_trip_end_station', count(*) FROM b_trips
+ WHERE end_station_id IS NOT NULL AND {_hash(_hash('trip_id') + " || '-' || " + _hash('end_station_id'))} NOT IN (
+   SELECT {_hash(_hash('trip_id') + " || '-' || " + _hash('end_station_id'))} FROM a_trips WHERE end_station_id IS NOT NULL)
+UNION ALL SELECT 'sat_region_information', count(*) FROM b_regions WHERE hash_diff NOT IN (SELECT hash_diff FROM a_regions)
+UNION ALL SELECT 'sat_station_information', count(*) FROM b_info WHERE hash_diff NOT IN (SELECT hash_diff FROM a_info)
+UNION ALL SELECT 'sat_trip_informations', count(*) FROM b_trips WHERE trip_id NOT IN (SELECT trip_id FROM a_trips)"""
+
+ALL["reload_warehouse_incremental"] = RELOAD_WAREHOUSE_INCREMENTAL
