@@ -183,3 +183,12 @@ def test_archive_scan(spark):
     assert (r["ride_id"], r["rideable_type"], r["started_at"], r["end_lat"], r["source_file"]) == (
         "r1", None, "2024-01-01 08:00:00", None, "202401-a.csv")
     assert scan_trip_archives(spark, f"{root}/*.zip", "202402").count() == 0
+
+
+def test_compaction_keeps_rows(spark):
+    store = Warehouse(spark, new_work_dir(spark, "compact-test"))
+    for i in range(3):
+        store.append("t", spark.createDataFrame([(i, f"r{i}")], "k int, v string"))
+    before = sorted(store.read("t").collect())
+    after = store.compact("t", target_files=1)
+    assert sorted(after.collect()) == before and len(after.inputFiles()) == 1

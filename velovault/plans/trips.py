@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velovault.operators.normalize import RAW_TRIP_COLUMNS, normalise_trip_layouts
+from velovault.operators.normalize import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, normalise_trip_layouts
 from velovault.operators.upsert import load_counts, merge_in_load_order, reduce_by_key
-from velovault.session import new_work_dir
 from velovault.sinks.tables import Warehouse
 
 RAW_TRIPS = "raw_trips"
@@ -29,38 +28,39 @@ def reduce_trips(rows: DataFrame) -> DataFrame:
     return reduce_by_key(rows, key="trip_id", order_col="source_file", last_col="source_file")
 
 
-# Partition column of the stored raw trip table: the UTC day of started_at.
-# started_at is part of the trip id, so a trip never changes partition.
+# Partition column of the stored trip log: the UTC day of started_at.
+# started_at is part of the trip id, so all rows of a trip share a partition
+# and a filter on started_at prunes both the log and the reduction.
 START_DATE = "start_date"
+TRIP_LOG = "raw_trips_log"
 
 
 def merge_into_store(store: Warehouse, rows: DataFrame, table: str = RAW_TRIPS) -> DataFrame:
-    """Order-independent merge of normalised rows into the stored raw trip table.
-
-    Replaying the same rows, or merging files in any order or grouping, gives
-    the same table. Only the start-date partitions the batch touches are
-    read and rewritten, so a merge costs what the batch covers. Returns the
-    public columns of the whole table.
+    """Merge normalised rows into the stored raw trip table (merge on read).
+
+    The rows are appended to a trip log; the raw table is the log reduced per
+    trip_id (columns from the smallest file, source_file the greatest). The
+    rule is order-independent and idempotent, so replaying rows or merging
+    files in any order or grouping gives the same table, and a merge only
+    writes the new rows. ``raw_trip_view`` reads the result; a build
+    materialises it once as ``table``.
     """
-    batch = rows.select(*RAW_TRIP_COLUMNS, F.col("source_file").alias("__order"))
-    existing = store.read(table)
-    if existing is not None:
-        # The days a batch covers form a short list; filtering on it prunes
-        # the scan to those partitions.
-        days = [r[0] for r in batch.select(F.to_date("started_at")).distinct().collect()]
-        known = [d for d in days if d is not None]
-        keep = F.col(START_DATE).isin(known) if known else F.lit(False)
-        if None in days:
-            keep = keep | F.col(START_DATE).isNull()
-        current = existing.where(keep)
-        batch = batch.unionByName(current.select(*RAW_TRIP_COLUMNS, F.col("first_file").alias("__order")))
-    merged = reduce_by_key(batch, order_col="__order", last_col="source_file", keep_first_file="first_file")
-    merged = merged.withColumn(START_DATE, F.to_date("started_at"))
-    if existing is None:
-        written = store.overwrite_partitioned(table, merged, START_DATE)
-    else:
-        written = store.replace_partitions(table, merged, START_DATE, new_work_dir(store.spark, "trip-merge"))
-    return written.select(*RAW_TRIP_COLUMNS)
+    log = rows.select(*RAW_TRIP_COLUMNS, F.col("source_file").alias("first_file"),
+                      F.to_date("started_at").alias(START_DATE))
+    store.append_partitioned(TRIP_LOG, log, START_DATE)
+    return raw_trip_view(store)
+
+
+def raw_trip_view(store: Warehouse) -> DataFrame:
+    """The raw trip table: the trip log reduced to one row per trip_id."""
+    log = store.read(TRIP_LOG)
+    return reduce_by_key(log, order_col="first_file", last_col="source_file").select(*RAW_TRIP_COLUMNS)
+
+
+def compact_raw_trips(store: Warehouse, table: str = RAW_TRIPS) -> DataFrame:
+    """Write the reduced raw trip table as a new version (partitioned by start day)."""
+    reduced = raw_trip_view(store).withColumn(START_DATE, F.to_date("started_at"))
+    return store.overwrite_partitioned(table, reduced, START_DATE).select(*RAW_TRIP_COLUMNS, START_DATE)
 
 
 def upsert_in_load_order(store: Warehouse, batches: list[DataFrame], table: str = RAW_TRIPS) -> DataFrame:
@@ -135,8 +135,6 @@ def validate_trip_rows(rows_with_raw: DataFrame) -> DataFrame:
 
 def empty_raw_tables(spark) -> dict[str, DataFrame]:
     """Typed, empty raw tables: the keyed trip table and the four document logs."""
-    from velovault.operators.normalize import RAW_TRIP_SCHEMA
-
     log_schema = "ts timestamp, doc string"
     return {
         RAW_TRIPS: spark.createDataFrame([], RAW_TRIP_SCHEMA),

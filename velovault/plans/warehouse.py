@@ -20,6 +20,7 @@ from velovault.operators.drift import append_with_schema_sync, ignore_new_column
 from velovault.operators.quality import failing_counts
 from velovault.plans.concurrency import run_all
 from velovault.plans import marts, staging
+from velovault.plans import trips as trip_plans
 from velovault.plans import vault as vault_models
 from velovault.plans.quality import STAGING_CHECKS
 from velovault.sinks.tables import Warehouse
@@ -101,17 +102,20 @@ def write_raw_tables(store: Warehouse, trip_rows: DataFrame, log: DataFrame) ->
     Staging and every vault model then scan these tables instead of
     re-deriving them from the landed rows.
     """
-    from velovault.plans import trips as trip_plans
-
     out = run_all(
         {
-            "raw_trips": lambda: trip_plans.merge_into_store(store, trip_rows),
+            "raw_trips": lambda: _load_and_compact_trips(store, trip_rows),
             "raw_snapshot_log": lambda: store.overwrite("raw_snapshot_log", log),
         }
     )
     return out["raw_trips"], out["raw_snapshot_log"]
 
 
+def _load_and_compact_trips(store: Warehouse, trip_rows: DataFrame) -> DataFrame:
+    trip_plans.merge_into_store(store, trip_rows)
+    return trip_plans.compact_raw_trips(store)
+
+
 def publish_marts(store: Warehouse) -> dict[str, DataFrame]:
     """Rebuild both dimensions in full and define the fact view over them."""
     out = run_all(

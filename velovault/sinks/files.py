@@ -3,29 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV folder with a header; NULL values become empty cells."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    """Write a new CSV folder with a header; NULL values become empty cells.
+
+    The folder must not exist yet: nothing already at ``path`` is replaced.
+    """
+    df.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
 
 
 def land_documents(docs: DataFrame, path: str) -> None:
     """Write each document unchanged under ``snapshot=<name>/feed=<name>/``.
 
-    ``docs`` has ``snapshot``, ``feed`` and ``doc``. Only the partitions being
-    written are replaced, so landing a new poll keeps the older ones, and
-    landing the same documents twice leaves the same content.
+    ``docs`` has ``snapshot``, ``feed`` and ``doc``. A landed document never
+    changes, so only (snapshot, feed) pairs not yet in the folder are
+    written; landing the same documents twice leaves the same content and
+    nothing already landed is replaced.
     """
-    (
-        docs.select("doc", "snapshot", "feed")
-        .repartition("snapshot", "feed")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot", "feed")
-        .text(path)
-    )
+    spark = docs.sparkSession
+    new = docs.select("doc", "snapshot", "feed")
+    try:
+        landed = read_landed_documents(spark, path).select("snapshot", "feed").distinct()
+        new = new.join(landed, ["snapshot", "feed"], "left_anti")
+    except AnalysisException:
+        pass
+    new.write.mode("append").partitionBy("snapshot", "feed").text(path)
 
 
 def read_landed_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ since the reader's file listing was taken when its plan was built).
 ``overwrite`` writes the next version and only then becomes current, so a
 failed write leaves the previous version in place; one writer per table is
 assumed. Spark writes ``_SUCCESS`` last, which marks a version as complete.
+No write removes files: old versions stay until an operator prunes them.
 """
 
 from __future__ import annotations
@@ -105,6 +106,12 @@ class Warehouse:
             if v.startswith("v") and self._files.exists(f"{base}/{v}/_SUCCESS")
         ]
 
+    def _next_version_path(self, name: str) -> str:
+        """A version folder that does not exist yet (an unfinished one is never reused)."""
+        used = [v for v in self._files.list_dirs(self.table_dir(name)) if v.startswith("v") and v[1:].isdigit()]
+        number = max((int(v[1:]) for v in used), default=0) + 1
+        return f"{self.table_dir(name)}/v{number:06d}"
+
     def current_path(self, name: str) -> str | None:
         versions = self._versions(name)
         return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
@@ -123,47 +130,30 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return the table read back."""
-        versions = self._versions(name)
-        number = int(versions[-1][1:]) + 1 if versions else 1
-        path = f"{self.table_dir(name)}/v{number:06d}"
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as the next version and return the table read back.
+
+        Earlier versions stay on disk; nothing is deleted.
+        """
+        path = self._next_version_path(name)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def overwrite_partitioned(self, name: str, df: DataFrame, partition_col: str) -> DataFrame:
         """Write ``df`` as the next version, partitioned by ``partition_col``."""
-        versions = self._versions(name)
-        number = int(versions[-1][1:]) + 1 if versions else 1
-        path = f"{self.table_dir(name)}/v{number:06d}"
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        path = self._next_version_path(name)
+        df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
         # A partitioned write of no rows leaves no data file to infer the
         # schema from, so the schema is kept beside the data.
         self._files.write_text(f"{path}/{SCHEMA_FILE}", df.schema.json())
         return self.read(name)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_col: str, staging_dir: str) -> DataFrame:
-        """Replace only the partitions of the current version that ``df`` holds.
-
-        ``df`` usually reads the very partitions it replaces, so it is first
-        written to ``staging_dir`` (a fresh folder) and the replacement is
-        copied from there with a dynamic partition overwrite: partitions not
-        in ``df`` are untouched, and the cost follows the touched partitions,
-        not the table size. Partitions are replaced in place (the usual
-        dynamic-overwrite pattern), with one writer per table assumed.
-        """
+    def append_partitioned(self, name: str, df: DataFrame, partition_col: str) -> DataFrame:
+        """Append ``df`` to the current partitioned version (creating it); only new files are added."""
         path = self.current_path(name)
         if path is None:
             return self.overwrite_partitioned(name, df, partition_col)
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(staging_dir)
         current = self.read(name)
-        staged = self.spark.read.schema(current.schema).parquet(staging_dir)
-        (
-            staged.select(*current.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
+        df.select(*current.columns).write.mode("append").partitionBy(partition_col).parquet(path)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -174,3 +164,17 @@ class Warehouse:
         current = self.read(name)
         df.select(*current.columns).write.mode("append").parquet(path)
         return self.read(name)
+
+    def compact(self, name: str, target_files: int | None = None) -> DataFrame:
+        """Rewrite the current version into a new one with fewer, larger files.
+
+        Incremental loads add a few small files per run; compacting now and
+        then keeps scans of long-lived vault tables efficient. Without
+        ``target_files`` the file count is left to Spark's adaptive
+        coalescing of the rewrite.
+        """
+        current = self.read(name)
+        if current is None:
+            raise ValueError(f"no table {name!r}")
+        rows = current.coalesce(target_files) if target_files else current
+        return self.overwrite(name, rows)

@@ -52,4 +52,4 @@ def start_trip_file_stream(
 
 def raw_trip_table(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The raw trip table the stream has built."""
-    return Warehouse(spark, warehouse_dir).read(trips.RAW_TRIPS).select(*trips.RAW_TRIP_COLUMNS)
+    return trips.raw_trip_view(Warehouse(spark, warehouse_dir))
