@@ -29,7 +29,7 @@ def test_heavy_hitters_bound_with_a_hot_key(spark):
     assert est["HOT"] >= 3000 - n / 100
 
 
-def test_busiest_stations_contract(spark):
+def test_busiest_stations_error_bounds(spark):
     import datetime as dt
 
     rnd = random.Random(5)

@@ -33,7 +33,7 @@ from velovault.functions.hashing import trip_id
 from velovault.functions.parsing import parse_decimal, parse_trip_time
 
 # Legacy header -> current header, applied in this order. Spaced names are
-# the original legacy export headers; underscored names are the same headers
+# the legacy export headers as written; underscored names are the same headers
 # after spaces were replaced.
 TRIP_HEADER_ALIASES = (
     ("starttime", "started_at"),
