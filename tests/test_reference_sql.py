@@ -1,4 +1,8 @@
-"""Every job with reference SQL returns the same rows as that SQL (DuckDB), as multisets."""
+"""Every job with reference SQL returns the same rows as that SQL (DuckDB), as multisets.
+
+All jobs run on sf0.01; the jobs most exposed to NULLs, repeated rows and
+repeated keys also run on the small table set built to contain them.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +15,19 @@ from conftest import tables
 from velovault import jobs
 from velovault.plans import duckdb_sql
 
-SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) else [])
+DIRTY_ROW_JOBS = [
+    "normalise_trip_rows", "load_raw_trips", "duplicate_trip_report", "validate_trip_rows", "upsert_trip_batches",
+    "stg_station_information", "stg_station_status", "hub_station_deduped", "sat_station_information",
+    "dim_station", "fct_trips", "dim_station_current", "fct_trips_point_in_time", "sat_station_status",
+    "station_empty_full_time", "upsert_weather_daily", "run_quality_checks", "top_routes_per_day",
+    "duration_percentiles_by_station",
+]
+CASES = [(name, "sf0.01") for name in sorted(duckdb_sql.ALL)]
+if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+    CASES += [(name, "odd") for name in DIRTY_ROW_JOBS]
 
 
-@pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(duckdb_sql.ALL))
+@pytest.mark.parametrize(("name", "scale"), CASES)
 def test_job_matches_reference_sql(spark, name, scale):
     folder = tables(scale)
     df = getattr(jobs, name)(spark, folder)

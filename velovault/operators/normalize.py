@@ -78,7 +78,6 @@ RAW_TRIP_SCHEMA = StructType(
 )
 RAW_TRIP_COLUMNS = [f.name for f in RAW_TRIP_SCHEMA.fields]
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
-TEXT_COLUMNS = ("start_station_id", "start_station_name", "end_station_id", "end_station_name", "member_casual", "rideable_type")
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
