@@ -17,6 +17,7 @@ from velovault.functions.parsing import seconds_between
 from velovault.operators.joins import broadcast_if_bounded
 from velovault.operators.ranking import exact_rank_values, top_k_per_group
 from velovault.operators.sketches import approx_quantiles, distinct_estimate, heavy_hitters
+from velovault.session import checkpoint_root
 
 
 def station_key(c) -> F.Column:
@@ -113,7 +114,10 @@ def duration_percentiles_by_station(raw: DataFrame) -> DataFrame:
 
     Ranks are computed in integers: ceil(n/2) and ceil(9n/10).
     """
-    values = _station_minutes(raw)
+    # The (station, minutes) pairs feed several passes; written once to the
+    # checkpoint folder so the trip plan is not recomputed for each.
+    checkpoint_root(raw.sparkSession)
+    values = _station_minutes(raw).checkpoint(eager=True)
     counts = values.groupBy("station_id").agg(F.count(F.lit(1)).alias("trips"))
     targets = counts.select(
         "station_id", F.lit("p50").alias("label"), ((F.col("trips") + 1) / 2).cast("long").alias("k")

@@ -28,39 +28,75 @@ def reduce_trips(rows: DataFrame) -> DataFrame:
     return reduce_by_key(rows, key="trip_id", order_col="source_file", last_col="source_file")
 
 
-# Partition column of the stored trip log: the UTC day of started_at.
+# Partition column of the stored trip tables: the UTC day of started_at.
 # started_at is part of the trip id, so all rows of a trip share a partition
-# and a filter on started_at prunes both the log and the reduction.
+# and a filter on started_at prunes the tables before the reduction.
 START_DATE = "start_date"
 TRIP_LOG = "raw_trips_log"
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Normalised rows in the stored layout: first_file (the row's own file) and start_date."""
+    return rows.select(*RAW_TRIP_COLUMNS, F.col("source_file").alias("first_file"),
+                       F.to_date("started_at").alias(START_DATE))
+
+
+def _reduce_stored(rows: DataFrame) -> DataFrame:
+    """One stored row per trip_id from stored rows (base and log)."""
+    reduced = reduce_by_key(rows, order_col="first_file", last_col="source_file", keep_first_file="first_file")
+    return reduced.withColumn(START_DATE, F.to_date("started_at"))
+
+
+def _base_and_log(store: Warehouse, table: str) -> DataFrame | None:
+    parts = [df for df in (store.read(table), store.read(TRIP_LOG)) if df is not None]
+    if not parts:
+        return None
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    return rows
+
+
+def initial_load(store: Warehouse, rows: DataFrame, table: str = RAW_TRIPS) -> DataFrame:
+    """Write the reduced raw trip table in one pass as the store's base version."""
+    store.overwrite_partitioned(table, _reduce_stored(_stored(rows)), START_DATE)
+    return raw_trip_view(store, table)
+
+
 def merge_into_store(store: Warehouse, rows: DataFrame, table: str = RAW_TRIPS) -> DataFrame:
     """Merge normalised rows into the stored raw trip table (merge on read).
 
-    The rows are appended to a trip log; the raw table is the log reduced per
+    The first load writes the reduced base version. Later merges append
+    their rows to a trip log; the raw table is base plus log reduced per
     trip_id (columns from the smallest file, source_file the greatest). The
     rule is order-independent and idempotent, so replaying rows or merging
     files in any order or grouping gives the same table, and a merge only
-    writes the new rows. ``raw_trip_view`` reads the result; a build
-    materialises it once as ``table``.
+    writes the new rows. ``compact_raw_trips`` folds the log into a new base.
     """
-    log = rows.select(*RAW_TRIP_COLUMNS, F.col("source_file").alias("first_file"),
-                      F.to_date("started_at").alias(START_DATE))
-    store.append_partitioned(TRIP_LOG, log, START_DATE)
-    return raw_trip_view(store)
+    if store.read(table) is None:
+        return initial_load(store, rows, table)
+    store.append_partitioned(TRIP_LOG, _stored(rows), START_DATE)
+    return raw_trip_view(store, table)
 
 
-def raw_trip_view(store: Warehouse) -> DataFrame:
-    """The raw trip table: the trip log reduced to one row per trip_id."""
-    log = store.read(TRIP_LOG)
-    return reduce_by_key(log, order_col="first_file", last_col="source_file").select(*RAW_TRIP_COLUMNS)
+def raw_trip_view(store: Warehouse, table: str = RAW_TRIPS) -> DataFrame:
+    """The raw trip table: base version and trip log reduced to one row per trip_id."""
+    if store.read(TRIP_LOG) is None:
+        return store.read(table).select(*RAW_TRIP_COLUMNS)
+    return _reduce_stored(_base_and_log(store, table)).select(*RAW_TRIP_COLUMNS)
 
 
 def compact_raw_trips(store: Warehouse, table: str = RAW_TRIPS) -> DataFrame:
-    """Write the reduced raw trip table as a new version (partitioned by start day)."""
-    reduced = raw_trip_view(store).withColumn(START_DATE, F.to_date("started_at"))
-    return store.overwrite_partitioned(table, reduced, START_DATE).select(*RAW_TRIP_COLUMNS, START_DATE)
+    """Fold the trip log into a new base version and start an empty log version.
+
+    Nothing is deleted: the previous base and log versions stay on disk.
+    """
+    log = store.read(TRIP_LOG)
+    if log is None:
+        return store.read(table).select(*RAW_TRIP_COLUMNS)
+    written = store.overwrite_partitioned(table, _reduce_stored(_base_and_log(store, table)), START_DATE)
+    store.overwrite_partitioned(TRIP_LOG, log.limit(0), START_DATE)
+    return written.select(*RAW_TRIP_COLUMNS)
 
 
 def upsert_in_load_order(store: Warehouse, batches: list[DataFrame], table: str = RAW_TRIPS) -> DataFrame:

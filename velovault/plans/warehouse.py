@@ -112,8 +112,10 @@ def write_raw_tables(store: Warehouse, trip_rows: DataFrame, log: DataFrame) ->
 
 
 def _load_and_compact_trips(store: Warehouse, trip_rows: DataFrame) -> DataFrame:
+    """Merge the rows and return the stored raw trip table (one base version, empty log)."""
     trip_plans.merge_into_store(store, trip_rows)
-    return trip_plans.compact_raw_trips(store)
+    trip_plans.compact_raw_trips(store)
+    return store.read(trip_plans.RAW_TRIPS).drop("first_file")
 
 
 def publish_marts(store: Warehouse) -> dict[str, DataFrame]:
