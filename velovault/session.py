@@ -41,10 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder of its own. A cluster session without one is an error, since a
     machine-local folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        sc = None
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
+    if sc is None:
+        raise RuntimeError("spark.checkpoint.dir is not set on this session")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -30,8 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than the default parallelism, rows are redistributed round
     robin; a scan over many files is left as it is, with no extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
