@@ -224,7 +224,7 @@ FROM described"""
 LOAD_ALL_SNAPSHOTS = _with(FEED_CTES) + "\nSELECT feed, snapshot, ts, doc FROM all_log"
 
 LATEST_SNAPSHOT_DIR = _with(FEED_CTES) + """
-SELECT snapshot, feed, landed_at FROM files WHERE snapshot = (SELECT max(snapshot) FROM files)"""
+SELECT snapshot, feed, timezone('UTC', landed_at) AS landed_at FROM files WHERE snapshot = (SELECT max(snapshot) FROM files)"""
 
 SNAPSHOT_COMPLETENESS = _with(FEED_CTES) + """
 SELECT snapshot, count(*) AS files,
@@ -290,7 +290,8 @@ FROM l WHERE k = 1 OR hash_diff <> prev"""
 # --- weather --------------------------------------------------------------------------------------------
 
 UPSERT_WEATHER_DAILY = """
-SELECT weather_station_id, time, tavg, tmin, tmax, prcp, snow, wdir, wspd, wpgt, pres, tsun, fetched_at FROM (
+SELECT weather_station_id, time, tavg, tmin, tmax, prcp, snow, wdir, wspd, wpgt, pres, tsun,
+       timezone('UTC', fetched_at) AS fetched_at FROM (
   SELECT *, row_number() OVER (PARTITION BY weather_station_id, time ORDER BY fetched_at DESC) AS rn
   FROM weather_daily)
 WHERE rn = 1"""
