@@ -158,6 +158,8 @@ def test_snapshot_and_availability_streams_equal_batch(spark):
     hourly = sorted(tuple(r) for r in availability.hourly_table(spark, wh).collect())
     batch = sorted(tuple(r) for r in availability.hourly_availability(availability.status_events(files)).collect())
     assert hourly == batch and len(hourly) == 4
+    # Events reach 03:00 and lateness is 4 hours, so no window has closed yet.
+    assert availability.closed_windows(spark, wh).count() == 0
     # A replay of everything adds nothing.
     snapshots.process_files(Warehouse(spark, wh), files)
     assert Warehouse(spark, wh).read(snapshots.RAW_LOG).count() == log.count()
@@ -192,3 +194,20 @@ def test_compaction_keeps_rows(spark):
     before = sorted(store.read("t").collect())
     after = store.compact("t", target_files=1)
     assert sorted(after.collect()) == before and len(after.inputFiles()) == 1
+
+
+def test_hourly_windows_close_once(spark):
+    prepare(spark)
+    root = tempfile.mkdtemp(prefix="hourly-close-")
+    landing = os.path.join(root, "landing")
+    day = dt.datetime(2024, 1, 1)
+    for i in range(6):
+        snap = (day + dt.timedelta(hours=i)).strftime("%Y%m%dT%H%M%SZ")
+        _land_feed(landing, snap, "station_status",
+                   status([{"station_id": "1", "num_bikes_available": i}]), day + dt.timedelta(hours=i, minutes=1))
+    wh, ck = os.path.join(root, "wh"), os.path.join(root, "ck")
+    availability.start_hourly_availability_stream(spark, landing, wh, ck, allowed_lateness="2 hours",
+                                                   files_per_batch=1).awaitTermination()
+    closed = sorted(r["window_start"].hour for r in availability.closed_windows(spark, wh).collect())
+    assert closed == [0, 1, 2]
+    assert availability.hourly_table(spark, wh).count() == 6
