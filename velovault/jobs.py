@@ -35,6 +35,7 @@ def _store(spark: SparkSession, label: str) -> Warehouse:
 
 
 def trip_rows(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> DataFrame:
+    """Normalised rows of both trip layouts (one per input row)."""
     return trips.normalise_trip_rows(landing.trip_tables(spark, tables_dir), keep_raw=keep_raw)
 
 
@@ -44,6 +45,7 @@ def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalise_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both CSV layouts as typed trip rows with their content-derived trip_id, repeats kept."""
     prepare(spark)
     return trip_rows(spark, tables_dir).select(*trips.RAW_TRIP_COLUMNS)
 
@@ -58,11 +60,13 @@ def load_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read from each source file, counting repeated rows each time."""
     prepare(spark)
     return trips.trip_load_counts(trip_rows(spark, tables_dir))
 
 
 def stg_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips staged: zone dropped, starts before the cutoff date, load-only columns dropped."""
     prepare(spark)
     return staging.stg_trips(raw_trips(spark, tables_dir))
 
@@ -75,11 +79,13 @@ def _files(spark, tables_dir):
 
 
 def latest_log(spark: SparkSession, tables_dir: str, now=LOAD_DTS) -> DataFrame:
+    """The newest poll directory's logged documents with their snapshot time."""
     log, _ = latest_snapshot_log(_files(spark, tables_dir), now)
     return log
 
 
 def full_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed logged document with its snapshot time."""
     log, _ = all_snapshot_log(_files(spark, tables_dir))
     return log
 
@@ -101,6 +107,7 @@ def load_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot time of every landed document and where it came from."""
     prepare(spark)
     return describe_files(_files(spark, tables_dir)).select(
         "path", "snapshot", "feed", "poll_time", "ts", "ts_source", "parses"
@@ -115,16 +122,19 @@ def _staged(spark, tables_dir):
 
 
 def stg_station_information(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station information of the newest directory, one typed row per listed station."""
     prepare(spark)
     return staging.stg_station_information(staging.feed_docs(latest_log(spark, tables_dir), "station_information"))
 
 
 def stg_station_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status rows of stations known to station information, with their short name."""
     prepare(spark)
     return _staged(spark, tables_dir)["stg_station_status"]
 
 
 def stg_system_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions of the newest directory, one row per listed region."""
     prepare(spark)
     return staging.stg_system_regions(staging.feed_docs(latest_log(spark, tables_dir), "system_regions"))
 
@@ -153,42 +163,52 @@ def _vault_job(spark, tables_dir, name, **kwargs):
 
 
 def hub_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the station hub: each raw short name with its hash key."""
     return _vault_job(spark, tables_dir, "hub_station")
 
 
 def hub_station_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station hub with one row per hash key (smallest raw short name)."""
     return _vault_job(spark, tables_dir, "hub_station", dedupe=True)
 
 
 def hub_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the region hub."""
     return _vault_job(spark, tables_dir, "hub_region")
 
 
 def hub_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the trip hub from staged trip ids."""
     return _vault_job(spark, tables_dir, "hub_trip")
 
 
 def link_station_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the station-to-region link, one row per staged station row."""
     return _vault_job(spark, tables_dir, "link_station_region")
 
 
 def link_trip_start_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the trip-to-start-station link."""
     return _vault_job(spark, tables_dir, "link_trip_start_station")
 
 
 def link_trip_end_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the trip-to-end-station link."""
     return _vault_job(spark, tables_dir, "link_trip_end_station")
 
 
 def sat_region_information(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the region name satellite."""
     return _vault_job(spark, tables_dir, "sat_region_information")
 
 
 def sat_station_information(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the station attribute satellite with its change hash."""
     return _vault_job(spark, tables_dir, "sat_station_information")
 
 
 def sat_trip_informations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the trip attribute satellite (first version per trip)."""
     return _vault_job(spark, tables_dir, "sat_trip_informations")
 
 
@@ -223,12 +243,14 @@ def _first_load(spark, tables_dir, label, models=vault_models.VAULT_MODELS):
 
 
 def dim_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region dimension: each hub region with every name version."""
     prepare(spark)
     store = _first_load(spark, tables_dir, "dim-region", REGION_MODELS)
     return store.overwrite("dim_region", marts.dim_region(store.read("hub_region"), store.read("sat_region_information")))
 
 
 def dim_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station dimension from the hub, its satellite, its region link and the region hub."""
     prepare(spark)
     store = _first_load(spark, tables_dir, "dim-station", STATION_MODELS)
     return store.overwrite("dim_station", marts.dim_station(*[store.read(m) for m in STATION_MODELS]))
@@ -270,11 +292,13 @@ def _log_feed(spark, tables_dir, feed):
 
 
 def sat_station_history_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station versions over every snapshot, recorded whenever a key's attributes change."""
     prepare(spark)
     return history.sat_station_history_per_key(_log_feed(spark, tables_dir, "station_information"))
 
 
 def sat_region_history_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region name versions over every snapshot, per-key change detection."""
     prepare(spark)
     return history.sat_region_history_per_key(_log_feed(spark, tables_dir, "system_regions"))
 
@@ -286,12 +310,14 @@ def _current(spark, tables_dir):
 
 
 def dim_station_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per station from the newest snapshot listing it."""
     prepare(spark)
     store = _store(spark, "dim-station-current")
     return store.overwrite("dim_station_current", _current(spark, tables_dir))
 
 
 def dim_station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station versions with validity intervals."""
     prepare(spark)
     store = _store(spark, "dim-station-history")
     versions = history.sat_station_history_per_key(_log_feed(spark, tables_dir, "station_information"), keep_order=True)
@@ -299,6 +325,7 @@ def dim_station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fct_trips_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fact row per staged trip with stations from the current dimension."""
     prepare(spark)
     store = _store(spark, "fct-trips-current")
     current = store.overwrite("dim_station_current", _current(spark, tables_dir))
@@ -306,10 +333,12 @@ def fct_trips_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fct_trips_rider_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member and casual flags for each trip of the current fact."""
     return history.fct_trips_rider_flags(fct_trips_current(spark, tables_dir))
 
 
 def fct_trips_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged trip with the station versions in force at its start and end."""
     prepare(spark)
     store = _store(spark, "fct-trips-pit")
     versions = history.sat_station_history_per_key(_log_feed(spark, tables_dir, "station_information"), keep_order=True)
@@ -318,6 +347,7 @@ def fct_trips_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sat_station_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Availability versions per station key over every status snapshot."""
     prepare(spark)
     log = full_log(spark, tables_dir)
     return history.sat_station_status(staging.feed_docs(log, "station_status"), staging.feed_docs(log, "station_information"))
@@ -331,6 +361,7 @@ def _timeline(spark, tables_dir):
 
 
 def station_availability_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes, docks and fill ratio per station and status snapshot."""
     prepare(spark)
     return _timeline(spark, tables_dir).select(
         "snapshot", "poll_time", "station_id", "bikes", "ebikes", "docks", "is_renting", "fill_ratio"
@@ -338,16 +369,19 @@ def station_availability_timeline(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def station_empty_full_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds each station spent empty or full per UTC day."""
     prepare(spark)
     return availability.station_empty_full_time(_timeline(spark, tables_dir))
 
 
 def station_outage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive polls in which a station was not renting."""
     prepare(spark)
     return availability.station_outage_episodes(_timeline(spark, tables_dir))
 
 
 def station_capacity_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean bikes against published capacity per station and day."""
     prepare(spark)
     return availability.station_capacity_utilisation(
         _timeline(spark, tables_dir), _log_feed(spark, tables_dir, "station_information")
@@ -355,11 +389,13 @@ def station_capacity_utilisation(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def station_region_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each time a station moved to another region."""
     prepare(spark)
     return availability.station_region_changes(_log_feed(spark, tables_dir, "station_information"))
 
 
 def station_rental_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rental methods of each station per snapshot, one row per method."""
     prepare(spark)
     return availability.station_rental_methods(_log_feed(spark, tables_dir, "station_information"))
 
@@ -373,56 +409,67 @@ def _current_table(spark, tables_dir, label):
 
 
 def daily_trips_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per day and start region, split by rider type."""
     prepare(spark)
     return reports.daily_trips_by_region(raw_trips(spark, tables_dir), _current_table(spark, tables_dir, "regions-daily"))
 
 
 def hourly_station_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures and arrivals per station and hour."""
     prepare(spark)
     return reports.hourly_station_flows(raw_trips(spark, tables_dir))
 
 
 def origin_destination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-to-station trip counts and mean duration."""
     prepare(spark)
     return reports.origin_destination_counts(raw_trips(spark, tables_dir))
 
 
 def top_routes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest routes of each day."""
     prepare(spark)
     return reports.top_routes_per_day(raw_trips(spark, tables_dir))
 
 
 def duration_percentiles_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile trip minutes per start station."""
     prepare(spark)
     return reports.duration_percentiles_by_station(raw_trips(spark, tables_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile per start station, within 1% of ranks."""
     prepare(spark)
     return reports.approx_duration_quantiles(raw_trips(spark, tables_dir))
 
 
 def approx_distinct_routes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct routes per day from a sketch, with exact trip counts."""
     prepare(spark)
     return reports.approx_distinct_routes_per_day(raw_trips(spark, tables_dir))
 
 
 def approx_busiest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated twenty busiest start stations in one cheap pass."""
     prepare(spark)
     return reports.approx_busiest_stations(raw_trips(spark, tables_dir))
 
 
 def rider_mix_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of member and casual riders for each hour of the day."""
     prepare(spark)
     return reports.rider_mix_by_hour(raw_trips(spark, tables_dir))
 
 
 def trip_distance_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Straight-line distance and speed per bike type."""
     prepare(spark)
     return reports.trip_distance_stats(raw_trips(spark, tables_dir))
 
 
 def orphan_trip_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip station ids that no station information document published."""
     prepare(spark)
     known = history.station_versions_source(_log_feed(spark, tables_dir, "station_information"))
     return reports.orphan_trip_stations(raw_trips(spark, tables_dir), known)
@@ -432,16 +479,19 @@ def orphan_trip_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_snapshot_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest poll directory and the feeds it holds."""
     prepare(spark)
     return feeds.latest_snapshot_dir(_files(spark, tables_dir))
 
 
 def snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll directory: files, missing feeds, unparsable and late files."""
     prepare(spark)
     return feeds.snapshot_completeness(_files(spark, tables_dir))
 
 
 def validate_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed files that cannot be staged, with the reason; written to a quarantine table."""
     prepare(spark)
     store = _store(spark, "snapshot-quarantine")
     return store.overwrite("snapshot_quarantine", feeds.validate_snapshot_files(_files(spark, tables_dir)))
@@ -478,12 +528,14 @@ def weather_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_weather_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bike station's nearest weather station and the distance to it."""
     prepare(spark)
     current = _current_table(spark, tables_dir, "nearest-weather")
     return weather.nearest_weather_station(current, landing.weather_stations(spark, tables_dir))
 
 
 def upsert_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed weather table holding the latest fetch of each station and day."""
     prepare(spark)
     store = _store(spark, "weather-daily")
     merged = weather.merge_latest(store.read("weather_daily"), landing.weather_daily(spark, tables_dir))
@@ -491,6 +543,7 @@ def upsert_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_weather_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw weather log: one JSON document per distinct observation, appended once."""
     prepare(spark)
     store = _store(spark, "weather-raw")
     docs = weather.weather_log_documents(landing.weather_daily(spark, tables_dir))
@@ -502,11 +555,13 @@ def load_weather_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trip counts next to the city's daily weather."""
     prepare(spark)
     return weather.trips_with_weather(raw_trips(spark, tables_dir), _city_weather(spark, tables_dir))
 
 
 def daily_demand_weather_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares model of daily trips on temperature, precipitation and wind."""
     prepare(spark)
     return weather.demand_weather_model(spark, trips_with_weather(spark, tables_dir))
 
@@ -515,11 +570,13 @@ def daily_demand_weather_model(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips delivered more than once and whether the copies disagree."""
     prepare(spark)
     return trips.duplicate_trip_report(trip_rows(spark, tables_dir))
 
 
 def validate_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows whose values could not be read or contradict each other; written to quarantine."""
     prepare(spark)
     store = _store(spark, "trip-quarantine")
     return store.overwrite("trip_quarantine", trips.validate_trip_rows(trip_rows(spark, tables_dir, keep_raw=True)))
