@@ -618,7 +618,7 @@ def reload_warehouse_incremental(spark: SparkSession, tables_dir: str, split_sna
     warehouse.unpersist_staging(staged)
     staged = warehouse.persist_feed_staging(warehouse.staging_models(*late))
     added = warehouse.load_vault(store, staged, LOAD_DTS)
-    again = warehouse.load_vault(store, staged, LOAD_DTS)
+    again = warehouse.pending_rows(store, staged, LOAD_DTS)
     warehouse.unpersist_staging(staged)
     if any(again.values()):
         raise AssertionError(f"reloading the same batch added rows: {again}")

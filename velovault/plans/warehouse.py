@@ -96,6 +96,16 @@ def load_vault(
     return run_all({name: (lambda n=name: load(n)) for name in models})
 
 
+def pending_rows(store: Warehouse, staged: dict[str, DataFrame], load_dts, models=vault_models.VAULT_MODELS) -> dict[str, int]:
+    """Rows each vault model would gain from ``staged``, computed without writing."""
+
+    def count(name):
+        target = store.read(name)
+        return vault_models.build_vault_model(name, staged, load_dts=load_dts, target=target).count()
+
+    return run_all({name: (lambda n=name: count(n)) for name in models})
+
+
 def write_raw_tables(store: Warehouse, trip_rows: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write the raw layer (keyed trip table and snapshot log); return both read back.
 
