@@ -172,3 +172,27 @@ def test_link_dedupe_and_snapshot_reload_guard(spark):
     assert store.read(RAW_TRIPS).count() == 0 and "duration_seconds" in store.read(RAW_TRIPS).columns
     label = spark.createDataFrame([(dt.datetime(2024, 1, 4, 21, 0, 0),)], "t timestamp").select(snapshot_label("t")).first()[0]
     assert label == "20240104T210000Z"
+
+
+def test_reloading_a_batch_adds_nothing(spark):
+    from velovault.plans import warehouse
+    from velovault.session import new_work_dir
+    from velovault.sinks.tables import Warehouse
+
+    prepare(spark)
+    files = feed_rows(spark, [
+        ("20240101T000000Z", "station_information", info([station("1", "HB1"), station("2", "HB2", region_id="9")]), None),
+        ("20240101T000000Z", "system_regions", regions([("12", "North")]), None),
+        ("20240101T000000Z", "station_status", {"data": {"stations": [{"station_id": "1"}]}}, None),
+    ])
+    log, _ = all_snapshot_log(files)
+    trips = spark.createDataFrame([], "trip_id string, rideable_type string, started_at timestamp, ended_at timestamp, "
+                                      "start_station_name string, start_station_id string, end_station_name string, "
+                                      "end_station_id string, start_lat double, start_lng double, end_lat double, "
+                                      "end_lng double, member_casual string")
+    staged = warehouse.staging_models(trips, log)
+    store = Warehouse(spark, new_work_dir(spark, "reload-test"))
+    first = warehouse.load_vault(store, staged, LOAD)
+    assert first["hub_station"] == 2 and first["link_station_region"] == 2 and first["hub_region"] == 1
+    assert all(v == 0 for v in warehouse.pending_rows(store, staged, LOAD).values())
+    assert all(v == 0 for v in warehouse.load_vault(store, staged, LOAD).values())
