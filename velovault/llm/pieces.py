@@ -23,7 +23,11 @@ _MARK = "▁"  # how models write a space
 #: Slots of the table that tells most substrings that are no pieces.
 _SLOTS = 1 << 20
 #: Segmented words that a worker remembers; beyond, it starts anew.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 1_000_000
+#: Words of one length that advance together.
+_TOGETHER = 8_000
+#: Pieces decoded at once; a longer single text is decoded alone.
+_DECODED = 300_000
 
 
 class Pieces:
@@ -65,7 +69,7 @@ class Pieces:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.begin, self.many = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.words, self.begin, self.many = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32)
         self.memory = np.empty(0, np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -113,17 +117,17 @@ class Pieces:
         bounds = np.flatnonzero(np.concatenate([[True], np.diff(size[order]) > 0, [True]]))
         ids, many = [self.memory], []
         for i, j in zip(bounds[:-1], bounds[1:]):
-            for k in range(i, j, 50_000):
-                found, counts = self.segment(data, sums, start[order[k : min(j, k + 50_000)]], int(size[order[i]]))
+            for k in range(i, j, _TOGETHER):
+                found, counts = self.segment(data, sums, start[order[k : min(j, k + _TOGETHER)]], int(size[order[i]]))
                 ids.append(found)
                 many.append(counts)
         many = np.concatenate(many)
         begin = len(self.memory) + np.cumsum(many) - many
         self.memory = np.concatenate(ids)
-        every = np.concatenate([self.words, words[order]])
-        sort = np.argsort(every, kind="stable")
-        self.words, self.begin = every[sort], np.concatenate([self.begin, begin])[sort]
-        self.many = np.concatenate([self.many, many])[sort]
+        sort = np.argsort(words[order])
+        at = np.searchsorted(self.words, words[order][sort])
+        self.words = np.insert(self.words, at, words[order][sort])
+        self.begin, self.many = np.insert(self.begin, at, begin[sort]), np.insert(self.many, at, many[sort])
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and how many each has; every text gets a space in front."""
@@ -138,7 +142,8 @@ class Pieces:
         words, first, place = np.unique(sums.of(start, start + size), return_index=True, return_inverse=True)
         if len(self.words) > _REMEMBERED:
             self._forget()
-        new = first[~np.isin(words, self.words, assume_unique=True)]
+        at_word = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
+        new = first[self.words[at_word] != words] if len(self.words) else first
         if len(new):
             self.learn(data, sums, sums.of(start[new], start[new] + size[new]), start[new], size[new])
         known = np.searchsorted(self.words, words)[place]
@@ -195,12 +200,16 @@ def decode_texts(encoded: DataFrame, model_file: str | None = None) -> DataFrame
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            data, at = pieces.value.decode(lists.flatten().to_numpy(), counts)
-            missing = np.packbits(~lists.is_null().to_numpy(zero_copy_only=False), bitorder="little")
-            buffers = [pa.py_buffer(missing), pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)]
-            texts = pa.Array.from_buffers(pa.string(), len(lists), buffers)
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["id", "pieces", "text"])
+            counts = np.nan_to_num(batch.column(1).value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+            part = np.cumsum(counts) // _DECODED
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                own = batch.slice(first, last - first)
+                lists = own.column(1)
+                data, at = pieces.value.decode(lists.flatten().to_numpy(), counts[first:last])
+                present = np.packbits(lists.is_valid().to_numpy(zero_copy_only=False), bitorder="little")
+                buffers = [pa.py_buffer(present), pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)]
+                texts = pa.Array.from_buffers(pa.string(), len(own), buffers)
+                yield pa.RecordBatch.from_arrays([*own.columns, texts], ["id", "pieces", "text"])
 
     return encoded.select("id", "pieces").mapInArrow(of_batches, "id long, pieces array<int>, text string")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from velovault.llm import box_trees, chat, importance, license_rules, mixing, pieces, projection_forest, simhash, token_lengths
 from velovault.llm.repeated_text import without_repeats
+from velovault.llm.shared import stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -115,6 +116,6 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``pieces``, ``n_pieces`` and ``text``, decoded from the pieces."""
-    back = pieces.decode_texts(pieces.encode_texts(docs))
+    """``doc_id``, ``pieces``, ``n_pieces`` and ``text``, decoded from the pieces as stored."""
+    back = pieces.decode_texts(stored(pieces.encode_texts(docs), "pieces"))
     return back.select(F.col("id").alias("doc_id"), "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "text")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from velovault.session import new_work_dir
 
 #: Bytes of text handled at once inside a task; a longer single text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
