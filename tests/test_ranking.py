@@ -1,35 +1,12 @@
-"""Exact rank selection and salted top-k agree with brute force on a hot group."""
+"""Salted top-k agrees with brute force on a hot group."""
 
 from __future__ import annotations
 
-import math
 import random
 
 from pyspark.sql import functions as F
 
-from velovault.operators.ranking import exact_rank_values, top_k_per_group
-
-PROBS = (("p50", 0.5), ("p90", 0.9), ("first", 1e-9))
-
-
-def test_exact_rank_values_with_refinement(spark):
-    rnd = random.Random(1)
-    rows = [("HOT" if i % 2 else f"g{i % 7}", rnd.choice([rnd.uniform(-5, 500), 10.0, 10.5])) for i in range(6000)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    values = {}
-    for g, v in rows:
-        values.setdefault(g, []).append(v)
-    targets = spark.createDataFrame(
-        [(g, label, math.ceil(p * len(vs))) for g, vs in values.items() for label, p in PROBS],
-        "g string, label string, k long",
-    )
-    for cap in (1_000_000, 50, 2):
-        got = {(r["g"], r["label"]): r["value"]
-               for r in exact_rank_values(df, "g", "v", targets, max_rows_per_bucket=cap).collect()}
-        for g, vs in values.items():
-            vs = sorted(vs)
-            for label, p in PROBS:
-                assert got[(g, label)] == vs[math.ceil(p * len(vs)) - 1], (cap, g, label)
+from velovault.operators.ranking import top_k_per_group
 
 
 def test_top_k_per_group_with_a_hot_group(spark):

@@ -17,10 +17,8 @@ from velovault.plans import duckdb_sql
 
 DIRTY_ROW_JOBS = [
     "normalise_trip_rows", "load_raw_trips", "duplicate_trip_report", "validate_trip_rows", "upsert_trip_batches",
-    "stg_station_information", "stg_station_status", "hub_station_deduped", "sat_station_information",
-    "dim_station", "fct_trips", "dim_station_current", "fct_trips_point_in_time", "sat_station_status",
-    "station_empty_full_time", "upsert_weather_daily", "run_quality_checks", "top_routes_per_day",
-    "duration_percentiles_by_station",
+    "dim_station_current", "fct_trips_point_in_time", "sat_station_status", "station_empty_full_time",
+    "upsert_weather_daily", "top_routes_per_day", "duration_percentiles_by_station",
 ]
 CASES = [(name, "sf0.01") for name in sorted(duckdb_sql.ALL)]
 if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")):

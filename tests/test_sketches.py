@@ -1,4 +1,4 @@
-"""Approximate reports stay within their stated error bounds on skewed data."""
+"""Station rankings are exact and approximate reports within their stated bounds on skewed data."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from velovault.operators.sketches import heavy_hitters
 from velovault.plans import reports
 
 
@@ -15,41 +14,20 @@ def raw_trips(spark, rows):
     return spark.createDataFrame(rows, "start_station_id string, end_station_id string, started_at timestamp, ended_at timestamp")
 
 
-def test_heavy_hitters_bound_with_a_hot_key(spark):
-    rnd = random.Random(3)
-    keys = ["HOT"] * 3000 + [f"s{rnd.randint(0, 3000)}" for _ in range(6000)]
-    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(8)
-    n = len(keys)
-    exact = {}
-    for k in keys:
-        exact[k] = exact.get(k, 0) + 1
-    est = {r["k"]: r["estimate"] for r in heavy_hitters(df, "k", capacity=100).collect()}
-    for k, e in est.items():
-        assert 0 <= exact[k] - e <= n / 100
-    assert est["HOT"] >= 3000 - n / 100
-
-
-def test_busiest_stations_error_bounds(spark):
+def test_busiest_stations(spark):
     import datetime as dt
 
     rnd = random.Random(5)
     t0 = dt.datetime(2024, 1, 1)
     rows = [(f" s{min(int(rnd.expovariate(0.05)), 400)}", "x", t0, t0) for _ in range(20000)]
     df = raw_trips(spark, rows)
-    out = reports.approx_busiest_stations(df).collect()
+    out = reports.busiest_stations(df).collect()
     exact = {}
     for s, *_ in rows:
         k = s.strip().upper()
         exact[k] = exact.get(k, 0) + 1
-    n = len(rows)
-    c20 = sorted(exact.values(), reverse=True)[19]
-    got = {r["station_id"]: r["trips_estimate"] for r in out}
-    assert len(out) == 20 and [r["rank"] for r in out] == list(range(1, 21))
-    for s, e in got.items():
-        assert abs(e - exact[s]) <= 0.001 * n
-    for s, c in exact.items():
-        if c >= c20 + 0.002 * n:
-            assert s in got
+    top = sorted(((-c, s) for s, c in exact.items()))[:20]
+    assert [(r["rank"], r["station_id"], r["trips_estimate"]) for r in out] == [(i, s, -c) for i, (c, s) in enumerate(top, 1)]
 
 
 def test_quantiles_and_distinct_routes(spark):

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # digits, and the US month/day/year layout with optional seconds.
 TRIP_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]", "M/d/yyyy H:mm[:ss]")
 
+# Decimal numbers; a plain cast would also read type suffixes and hexadecimal text.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 # Text accepted by the strict boolean cast of feed values.
 BOOLEAN_TEXT = ("true", "false", "1", "0")
 
@@ -38,9 +41,10 @@ def parse_trip_time(c) -> Column:
 
 
 def parse_decimal(c) -> Column:
-    """Parse decimal text as double; unreadable, NaN or infinite gives NULL."""
-    d = _col(c).try_cast("double")
-    return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
+    """Parse decimal text as double; anything else, or a value beyond double, gives NULL."""
+    text = _col(c)
+    d = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def _strict(c, target: str, label: str) -> Column:
@@ -107,8 +111,15 @@ def snapshot_name_to_instant(c) -> Column:
 
 
 def is_json(c) -> Column:
-    """True when the text parses as one JSON value."""
-    return F.get_json_object(_col(c), "$").isNotNull()
+    """True when the text is one JSON value with nothing behind it.
+
+    The parser also takes strings in single quotes, so quotes outside of
+    double-quoted strings are looked for separately.
+    """
+    doc = _col(c)
+    one = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    bare = F.regexp_replace(doc, r'"(?:[^"\\]++|\\.)*+"', "")
+    return F.coalesce(F.get_json_object(doc, "$").isNotNull() & one & ~F.contains(bare, F.lit("'")), F.lit(False))
 
 
 def seconds_between(start, end) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velovault.operators.snapshots import all_snapshot_log, describe_files, feed_of, latest_snapshot_log, snapshot_of
-from velovault.plans import availability, feeds, history, lineage, marts, reports, staging, trips, warehouse, weather
+from velovault.plans import availability, feeds, history, lineage, marts, operations, reports, staging, trips, warehouse, weather
 from velovault.plans import vault as vault_models
 from velovault.plans import snapshot_loads
 from velovault.plans.quality import record_failures, write_run_status
@@ -44,6 +44,11 @@ def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.reduce_trips(trip_rows(spark, tables_dir))
 
 
+def trip_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per trip with only the fields its id is made of."""
+    return trips.distinct_trips(trip_rows(spark, tables_dir))
+
+
 def normalise_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both CSV layouts as typed trip rows with their content-derived trip_id, repeats kept."""
     prepare(spark)
@@ -411,55 +416,55 @@ def _current_table(spark, tables_dir, label):
 def daily_trips_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per day and start region, split by rider type."""
     prepare(spark)
-    return reports.daily_trips_by_region(raw_trips(spark, tables_dir), _current_table(spark, tables_dir, "regions-daily"))
+    return reports.daily_trips_by_region(trip_fields(spark, tables_dir), _current_table(spark, tables_dir, "regions-daily"))
 
 
 def hourly_station_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures and arrivals per station and hour."""
     prepare(spark)
-    return reports.hourly_station_flows(raw_trips(spark, tables_dir))
+    return reports.hourly_station_flows(trip_fields(spark, tables_dir))
 
 
 def origin_destination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-to-station trip counts and mean duration."""
     prepare(spark)
-    return reports.origin_destination_counts(raw_trips(spark, tables_dir))
+    return reports.origin_destination_counts(trip_fields(spark, tables_dir))
 
 
 def top_routes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten busiest routes of each day."""
     prepare(spark)
-    return reports.top_routes_per_day(raw_trips(spark, tables_dir))
+    return reports.top_routes_per_day(trip_fields(spark, tables_dir))
 
 
 def duration_percentiles_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and 90th percentile trip minutes per start station."""
     prepare(spark)
-    return reports.duration_percentiles_by_station(raw_trips(spark, tables_dir))
+    return reports.duration_percentiles_by_station(trip_fields(spark, tables_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile per start station, within 1% of ranks."""
     prepare(spark)
-    return reports.approx_duration_quantiles(raw_trips(spark, tables_dir))
+    return reports.approx_duration_quantiles(trip_fields(spark, tables_dir))
 
 
 def approx_distinct_routes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct routes per day from a sketch, with exact trip counts."""
     prepare(spark)
-    return reports.approx_distinct_routes_per_day(raw_trips(spark, tables_dir))
+    return reports.approx_distinct_routes_per_day(trip_fields(spark, tables_dir))
 
 
 def approx_busiest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated twenty busiest start stations in one cheap pass."""
     prepare(spark)
-    return reports.approx_busiest_stations(raw_trips(spark, tables_dir))
+    return reports.busiest_stations(trip_fields(spark, tables_dir))
 
 
 def rider_mix_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of member and casual riders for each hour of the day."""
     prepare(spark)
-    return reports.rider_mix_by_hour(raw_trips(spark, tables_dir))
+    return reports.rider_mix_by_hour(trip_fields(spark, tables_dir))
 
 
 def trip_distance_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -472,7 +477,35 @@ def orphan_trip_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip station ids that no station information document published."""
     prepare(spark)
     known = history.station_versions_source(_log_feed(spark, tables_dir, "station_information"))
-    return reports.orphan_trip_stations(raw_trips(spark, tables_dir), known)
+    return reports.orphan_trip_stations(trip_fields(spark, tables_dir), known)
+
+
+def trip_duration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that took far longer or shorter than is usual on their route."""
+    prepare(spark)
+    return operations.trip_duration_outliers(raw_trips(spark, tables_dir))
+
+
+def fleet_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most bikes on the road at once and minutes ridden, per hour."""
+    prepare(spark)
+    return operations.fleet_in_use(trip_fields(spark, tables_dir))
+
+
+def station_rebalancing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net outflow per station and hour against the bikes last reported there."""
+    prepare(spark)
+    return operations.station_rebalancing_gaps(
+        reports.hourly_station_flows(trip_fields(spark, tables_dir)),
+        _log_feed(spark, tables_dir, "station_status"),
+        _log_feed(spark, tables_dir, "station_information"),
+    )
+
+
+def station_service_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each station was listed in station information, and when it was gone."""
+    prepare(spark)
+    return operations.station_service_periods(_log_feed(spark, tables_dir, "station_information"))
 
 
 # --- feed files ---------------------------------------------------------------------------------
@@ -557,7 +590,7 @@ def load_weather_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trips_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trip counts next to the city's daily weather."""
     prepare(spark)
-    return weather.trips_with_weather(raw_trips(spark, tables_dir), _city_weather(spark, tables_dir))
+    return weather.trips_with_weather(trip_fields(spark, tables_dir), _city_weather(spark, tables_dir))
 
 
 def daily_demand_weather_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def nearest(
         last = i == len(levels) - 1
         ncols = int(math.ceil(360.0 / size))
         cy, cx = _cells(F.col("__clat"), F.col("__clon"), size)
-        cell_cands = cands.select("*", cy.alias("__cy"), cx.alias("__cx"))
+        # A candidate at longitude 180 stands in the same column as one at -180.
+        cell_cands = cands.select("*", cy.alias("__cy"), F.pmod(cx, F.lit(ncols)).alias("__cx"))
         pcy, pcx = _cells(F.col("__plat"), F.col("__plon"), size)
         offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
         probes = pending.select(

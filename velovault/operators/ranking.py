@@ -1,15 +1,10 @@
-"""Top-k per group and exact order statistics that scale past a hot group.
+"""Top-k per group that scales past a hot group.
 
 ``top_k_per_group`` ranks in two phases: each group is first split into
 ``salts`` sub-groups by a hash of the row, each keeps its own top ``k``, and
 only those survivors are ranked per group. The global top ``k`` of a group
 is always among the survivors, so the result is exact, while no task holds
 more than one sub-group.
-
-``exact_rank_values`` finds, per group, the values at given 1-based ranks
-(nearest-rank percentiles) without sorting a whole group in one task: a
-bucketed histogram (one partial aggregation) locates the bucket holding each
-rank, and only the rows of that bucket are ranked.
 """
 
 from __future__ import annotations
@@ -17,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velovault.session import checkpoint_root
-
 
 def top_k_per_group(
     df: DataFrame, group_cols: list[str], order: list[Column], k: int, tie_cols: list[str], salts: int = 32
@@ -33,60 +26,3 @@ def top_k_per_group(
     local = salted.withColumn("__r", F.row_number().over(w_local)).where(F.col("__r") <= k).drop("__r", "__salt")
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-
-
-def _pick(rows: DataFrame) -> DataFrame:
-    """Within each (g, label), the row whose position by value is r."""
-    wr = Window.partitionBy("g", "label").orderBy("v")
-    return rows.withColumn("__i", F.row_number().over(wr)).where(F.col("__i") == F.col("r"))
-
-
-def exact_rank_values(
-    df: DataFrame,
-    group_col: str,
-    value_col: str,
-    targets: DataFrame,
-    bucket_width: float = 1.0,
-    max_rows_per_bucket: int = 1_000_000,
-    refinements: int = 6,
-) -> DataFrame:
-    """Value at each requested rank per group, without sorting a whole group.
-
-    ``targets`` has ``group_col``, ``label`` and ``k`` (1-based rank, k <= n).
-    Returns ``group_col``, ``label``, ``value``.
-
-    A histogram of bucketed values (a partial aggregation) locates the bucket
-    holding each rank. While a located bucket still holds more than
-    ``max_rows_per_bucket`` rows, only that bucket's rows are histogrammed
-    again with buckets 64 times narrower (widths stay exact binary
-    fractions, so finer buckets nest in coarser ones). Then only the rows of
-    the located buckets are sorted, so no task sorts more than a bounded
-    slice of a group, however hot the group is.
-    """
-    checkpoint_root(df.sparkSession)
-    values = df.select(F.col(group_col).alias("g"), F.col(value_col).alias("v"))
-    t = targets.select(F.col(group_col).alias("g"), "label", F.col("k").alias("r"))
-    width = bucket_width
-    hist = (
-        values.groupBy("g", F.floor(F.col("v") / F.lit(width)).alias("b"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .join(t, "g")
-    )
-    for level in range(refinements + 1):
-        w = Window.partitionBy("g", "label").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cum = hist.withColumn("cum", F.sum("c").over(w)).withColumn("before", F.col("cum") - F.col("c"))
-        located = cum.where((F.col("before") < F.col("r")) & (F.col("r") <= F.col("cum"))).select(
-            "g", "label", "b", (F.col("r") - F.col("before")).alias("r"), "c"
-        ).checkpoint(eager=True)
-        rows = values.join(located, "g").where(F.floor(F.col("v") / F.lit(width)) == F.col("b"))
-        largest = located.agg(F.max("c")).first()[0] or 0
-        if largest <= max_rows_per_bucket or level == refinements:
-            picked = _pick(rows.select("g", "label", "v", "r"))
-            return picked.select(F.col("g").alias(group_col), "label", F.col("v").alias("value"))
-        width = width / 64.0
-        hist = (
-            rows.groupBy("g", "label", F.floor(F.col("v") / F.lit(width)).alias("b"))
-            .agg(F.count(F.lit(1)).alias("c"))
-            .join(located.select("g", "label", "r"), ["g", "label"])
-        )
-    raise AssertionError("unreachable")

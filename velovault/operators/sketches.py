@@ -1,12 +1,5 @@
 """Cheap one-pass estimates with stated error bounds.
 
-- ``heavy_hitters``: per-partition truncated counts. Each partition counts
-  its keys (vectorised in pandas) and keeps only its ``capacity`` largest
-  counts; the kept counts are summed per key. A key loses at most the
-  ``capacity``-th largest count of each partition, which is at most
-  ``rows_in_partition / capacity``, so every estimate is a lower bound within
-  ``N / capacity`` of the true count. Shuffle volume is bounded by
-  ``partitions * capacity`` rows whatever the data size.
 - ``distinct_estimate``: HyperLogLog sketch per group (Apache DataSketches,
   built into Spark). Sketches merge map-side, so a hot group costs no more
   than a cold one.
@@ -16,29 +9,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_hitters(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
-    """Estimated count per key, each within ``N / capacity`` below the truth."""
-    schema = f"`{key}` string, estimate long"
-
-    def summarise(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf[key].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        top = counts.nlargest(capacity)
-        yield pd.DataFrame({key: top.index.astype(str), "estimate": top.values.astype("int64")})
-
-    partial = df.select(F.col(key).cast("string").alias(key)).mapInPandas(summarise, schema)
-    return partial.groupBy(key).agg(F.sum("estimate").cast("bigint").alias("estimate"))
-
-
 def distinct_estimate(col: Column, lg_config_k: int = 14) -> Column:
     """HLL distinct-count estimate (relative standard error about 0.8% at k=14)."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))

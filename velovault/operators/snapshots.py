@@ -76,12 +76,11 @@ def all_snapshot_log(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def newest_directory(files: DataFrame) -> DataFrame:
     """Files of the greatest poll directory name (text comparison).
 
-    The newest name is one aggregated value, joined back as a one-row
-    broadcast so no file list passes through the driver.
+    The name is fetched as one value from the paths alone. As a constant it
+    reaches the scan, which then reads the documents of that directory only.
     """
-    named = files.withColumn("snapshot", snapshot_of("path"))
-    newest = named.agg(F.max("snapshot").alias("__newest"))
-    return named.join(F.broadcast(newest), F.col("snapshot") == F.col("__newest")).drop("__newest")
+    newest = files.agg(F.max_by("path", snapshot_of("path"))).first()[0] or ""
+    return files.where(F.col("path").startswith(newest[: newest.rfind("/") + 1])).withColumn("snapshot", snapshot_of("path"))
 
 
 def latest_snapshot_log(files: DataFrame, now) -> tuple[DataFrame, DataFrame]:

@@ -38,16 +38,18 @@ def reduce_by_key(
     first and last file of earlier merges (see the trip stream).
     """
     columns = list(columns or RAW_TRIP_COLUMNS)
-    values = [c for c in columns if c not in (key, last_col)]
+    values = [c for c in columns if c not in (key, last_col, *(["started_at"] if key == "trip_id" else []))]
     picked = F.min(F.struct(F.col(order_col).alias("__order"), *[F.col(c) for c in values])).alias("__first")
     aggs = [picked, F.max(last_col).alias("__last")]
     if keep_first_file:
         aggs.append(F.min(order_col).alias(keep_first_file))
-    out = df.groupBy(key).agg(*aggs)
+    # started_at is part of a trip's id: as a key it changes no group, and filters on it run before the grouping.
+    keys = [key, "started_at"] if key == "trip_id" else [key]
+    out = df.groupBy(*keys).agg(*aggs)
     select = []
     for c in columns:
-        if c == key:
-            select.append(F.col(key))
+        if c in keys:
+            select.append(F.col(c))
         elif c == last_col:
             select.append(F.col("__last").alias(last_col))
         else:

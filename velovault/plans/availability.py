@@ -64,8 +64,8 @@ def station_empty_full_time(timeline: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("__s", seconds)
     return pieces.groupBy("station_id", "day").agg(
         F.sum("__s").cast("bigint").alias("observed_seconds"),
-        F.sum(F.when(F.col("bikes") == 0, F.col("__s")).otherwise(0)).cast("bigint").alias("empty_seconds"),
-        F.sum(F.when(F.col("docks") == 0, F.col("__s")).otherwise(0)).cast("bigint").alias("full_seconds"),
+        F.sum(F.when((F.col("bikes") == 0) & F.col("docks").isNotNull(), F.col("__s")).otherwise(0)).cast("bigint").alias("empty_seconds"),
+        F.sum(F.when((F.col("docks") == 0) & F.col("bikes").isNotNull(), F.col("__s")).otherwise(0)).cast("bigint").alias("full_seconds"),
     )
 
 
@@ -134,4 +134,6 @@ def station_rental_methods(info_docs: DataFrame) -> DataFrame:
         F.col("e.station_id").alias("station_id"),
         nullif_empty("e.short_name").alias("short_name"),
         F.posexplode(F.col("e.rental_methods")).alias("__p", "method"),
-    ).select("snapshot", "station_id", "short_name", (F.col("__p") + 1).cast("int").alias("pos"), "method")
+    ).select("snapshot", "station_id", "short_name", (F.col("__p") + 1).cast("int").alias("pos"), "method").where(
+        F.col("method").isNotNull()
+    )

@@ -350,265 +350,16 @@ ALL = {
 }
 
 
-# --- staging and first-load vault over the newest poll directory ----------------------------------
-
-LOAD_DTS = "TIMESTAMP '2024-02-01 00:00:00'"
-
-LATEST_CTES = f"""
-latest_files AS (
-  SELECT * FROM described WHERE snapshot = (SELECT max(snapshot) FROM described)
-),
-latest_log AS (
-  SELECT feed, coalesce(lu, {LOAD_DTS}) AS ts, doc, snapshot
-  FROM latest_files WHERE parses AND feed IN ('station_information', 'station_status', 'system_regions')
-),
-l_info_el AS (
-  SELECT snapshot, unnest(generate_series(1, len(els))) AS pos, unnest(els) AS e
-  FROM (SELECT snapshot, CAST(json_extract(doc, '$.data.stations') AS JSON[]) AS els
-        FROM latest_log WHERE feed = 'station_information')
-),
-l_status_el AS (
-  SELECT unnest(els) AS e
-  FROM (SELECT CAST(json_extract(doc, '$.data.stations') AS JSON[]) AS els FROM latest_log WHERE feed = 'station_status')
-),
-l_region_el AS (
-  SELECT unnest(els) AS e
-  FROM (SELECT CAST(json_extract(doc, '$.data.regions') AS JSON[]) AS els FROM latest_log WHERE feed = 'system_regions')
-),
-info_keyed AS (
-  SELECT snapshot, pos, e, json_extract_string(e, '$.short_name') AS raw_short
-  FROM l_info_el WHERE json_extract_string(e, '$.short_name') IS NOT NULL
-),
-methods AS (
-  SELECT raw_short, list(m ORDER BY snapshot, pos, mpos) AS rental_methods FROM (
-    SELECT raw_short, snapshot, pos, unnest(generate_series(1, len(ms))) AS mpos, unnest(ms) AS m
-    FROM (SELECT raw_short, snapshot, pos, CAST(json_extract(e, '$.rental_methods') AS VARCHAR[]) AS ms FROM info_keyed))
-  GROUP BY raw_short
-),
-stg_station_information AS (
-  SELECT json_extract_string(e, '$.station_id') AS station_id,
-         json_extract_string(e, '$.name') AS name,
-         nullif(raw_short, '') AS short_name,
-         CAST(json_extract_string(e, '$.lat') AS DOUBLE) AS lat,
-         CAST(json_extract_string(e, '$.lon') AS DOUBLE) AS lon,
-         nullif(json_extract_string(e, '$.region_id'), '') AS region_id,
-         CAST(nullif(json_extract_string(e, '$.capacity'), '') AS INTEGER) AS capacity,
-         nullif(json_extract_string(e, '$.station_type'), '') AS station_type,
-         {{bool_has_kiosk}} AS has_kiosk,
-         {{bool_key}} AS eightd_has_key_dispenser,
-         {{bool_waiver}} AS electric_bike_surcharge_waiver,
-         coalesce(m.rental_methods, CAST([] AS VARCHAR[])) AS rental_methods,
-         json_extract_string(e, '$.rental_uris.android') AS rental_uri_android,
-         json_extract_string(e, '$.rental_uris.ios') AS rental_uri_ios
-  FROM info_keyed i LEFT JOIN methods m USING (raw_short)
-),
-stg_system_regions AS (
-  SELECT json_extract_string(e, '$.region_id') AS region_id, json_extract_string(e, '$.name') AS region_name
-  FROM l_region_el
-),
-stg_station_status AS (
-  SELECT i.short_name, s.station_id, s.num_bikes_available, s.num_bikes_disabled, s.num_docks_available,
-         s.num_docks_disabled, s.is_installed, s.is_renting, s.is_returning, s.last_reported,
-         s.eightd_has_available_keys
-  FROM (
-    SELECT json_extract_string(e, '$.station_id') AS station_id,
-           CAST(nullif(json_extract_string(e, '$.num_bikes_available'), '') AS INTEGER) AS num_bikes_available,
-           CAST(nullif(json_extract_string(e, '$.num_bikes_disabled'), '') AS INTEGER) AS num_bikes_disabled,
-           CAST(nullif(json_extract_string(e, '$.num_docks_available'), '') AS INTEGER) AS num_docks_available,
-           CAST(nullif(json_extract_string(e, '$.num_docks_disabled'), '') AS INTEGER) AS num_docks_disabled,
-           {{bool_installed}} AS is_installed, {{bool_renting}} AS is_renting, {{bool_returning}} AS is_returning,
-           timezone('UTC', to_timestamp(CAST(nullif(json_extract_string(e, '$.last_reported'), '') AS BIGINT))) AS last_reported,
-           {{bool_keys}} AS eightd_has_available_keys
-    FROM l_status_el WHERE json_extract_string(e, '$.station_id') IS NOT NULL
-  ) s JOIN stg_station_information i ON s.station_id = i.station_id
-  WHERE i.short_name IS NOT NULL
-)"""
-
-
-def _bool(path: str) -> str:
-    v = f"lower(trim(json_extract_string(e, '{path}')))"
-    return f"(CASE WHEN {v} IN ('true', '1') THEN true WHEN {v} IN ('false', '0') THEN false END)"
-
-
-LATEST_CTES = LATEST_CTES.format(
-    bool_has_kiosk=_bool("$.has_kiosk"),
-    bool_key=_bool("$.eightd_has_key_dispenser"),
-    bool_waiver=_bool("$.electric_bike_surcharge_waiver"),
-    bool_installed=_bool("$.is_installed"),
-    bool_renting=_bool("$.is_renting"),
-    bool_returning=_bool("$.is_returning"),
-    bool_keys=_bool("$.eightd_has_available_keys"),
-)
+# --- station history over all snapshots ------------------------------------------------------------
 
 
 def _hash(x: str) -> str:
-    return f"md5(upper(trim({x}, ' ')))"
+    return f"md5(upper(trim({x})))"
 
 
 def _dbl(x: str) -> str:
-    return f"regexp_replace(CAST({x} AS VARCHAR), '\\.0$', '')"
-
-
-VAULT_CTES = f"""
-stg_trips AS (
-  SELECT trip_id, rideable_type, started_at, ended_at, start_station_name, start_station_id, end_station_name,
-         end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual
-  FROM raw_trips WHERE CAST(started_at AS DATE) < DATE '2024-01-03'
-),
-hub_station AS (
-  SELECT DISTINCT {_hash('short_name')} AS h_station_hashkey, short_name AS bk_station_id, {LOAD_DTS} AS load_dts,
-         'stg_station_information' AS record_source
-  FROM stg_station_information WHERE short_name IS NOT NULL
-),
-hub_region AS (
-  SELECT DISTINCT {_hash('region_id')} AS h_region_hashkey, region_id AS bk_region_id, {LOAD_DTS} AS load_dts,
-         'stg_system_regions' AS record_source
-  FROM stg_system_regions WHERE region_id IS NOT NULL
-),
-hub_trip AS (
-  SELECT DISTINCT {_hash('trip_id')} AS h_trip_hashkey, trip_id AS bk_trip_id, {LOAD_DTS} AS load_dts,
-         'stg_trips' AS record_source
-  FROM stg_trips WHERE trip_id IS NOT NULL
-),
-link_station_region AS (
-  SELECT {_hash('short_name')} AS h_station_hashkey, {_hash('region_id')} AS h_region_hashkey,
-         {_hash(_hash('short_name') + " || '-' || " + _hash('region_id'))} AS l_station_region_hashkey,
-         {LOAD_DTS} AS load_dts, 'stg_station_information' AS record_source
-  FROM stg_station_information WHERE short_name IS NOT NULL AND region_id IS NOT NULL
-),
-link_trip_start_station AS (
-  SELECT {_hash('trip_id')} AS h_trip_hashkey, {_hash('start_station_id')} AS h_start_station_hashkey,
-         {_hash(_hash('trip_id') + " || '-' || " + _hash('start_station_id'))} AS l_trip_start_station_hashkey,
-         {LOAD_DTS} AS load_dts, 'stg_trips' AS record_source
-  FROM stg_trips WHERE trip_id IS NOT NULL AND start_station_id IS NOT NULL
-),
-link_trip_end_station AS (
-  SELECT {_hash('trip_id')} AS h_trip_hashkey, {_hash('end_station_id')} AS h_end_station_hashkey,
-         {_hash(_hash('trip_id') + " || '-' || " + _hash('end_station_id'))} AS l_trip_end_station_hashkey,
-         {LOAD_DTS} AS load_dts, 'stg_trips' AS record_source
-  FROM stg_trips WHERE trip_id IS NOT NULL AND end_station_id IS NOT NULL
-),
-sat_region_information AS (
-  SELECT {_hash('region_id')} AS h_region_hashkey, region_name, {LOAD_DTS} AS load_dts,
-         'stg_system_regions' AS record_source, md5(coalesce(region_name, '')) AS hash_diff
-  FROM stg_system_regions
-),
-sat_station_information AS (
-  SELECT {_hash('short_name')} AS h_station_hashkey, station_id, name, lat, lon, station_type,
-         electric_bike_surcharge_waiver, has_kiosk, rental_methods, {LOAD_DTS} AS load_dts,
-         'stg_station_information' AS record_source,
-         md5(coalesce(station_id, '') || coalesce(name, '') || coalesce({_dbl('lat')}, '') || coalesce({_dbl('lon')}, '')
-             || coalesce(station_type, '') || coalesce(CAST(electric_bike_surcharge_waiver AS VARCHAR), '')
-             || coalesce(CAST(has_kiosk AS VARCHAR), '')
-             || coalesce(array_to_string(list_filter(rental_methods, lambda x: x IS NOT NULL), ','), '')) AS hash_diff
-  FROM stg_station_information
-),
-sat_trip_informations AS (
-  SELECT {_hash('trip_id')} AS h_trip_hashkey, rideable_type, started_at, ended_at, start_station_name,
-         end_station_name, start_lat, start_lng, end_lat, end_lng, member_casual, {LOAD_DTS} AS load_dts,
-         'stg_trips' AS record_source
-  FROM stg_trips WHERE trip_id IS NOT NULL
-),
-dim_region AS (
-  SELECT h.bk_region_id AS region_id, s.region_name
-  FROM hub_region h LEFT JOIN sat_region_information s USING (h_region_hashkey)
-),
-dim_station AS (
-  SELECT h.h_station_hashkey, h.bk_station_id AS station_id, s.name AS station_name, s.lat, s.lon, s.station_type,
-         s.has_kiosk, r.bk_region_id AS region_id
-  FROM hub_station h
-  LEFT JOIN sat_station_information s USING (h_station_hashkey)
-  LEFT JOIN link_station_region l USING (h_station_hashkey)
-  LEFT JOIN hub_region r ON l.h_region_hashkey = r.h_region_hashkey
-),
-fct_trips AS (
-  SELECT t.h_trip_hashkey, t.rideable_type, t.started_at, t.ended_at,
-         epoch(t.ended_at - t.started_at) / 60 AS duration_minutes,
-         ls.h_start_station_hashkey, ss.station_id AS start_station_id, ss.station_name AS start_station_name_clean,
-         ss.lat AS start_station_lat, ss.lon AS start_station_lng,
-         le.h_end_station_hashkey, es.station_id AS end_station_id, es.station_name AS end_station_name_clean,
-         es.lat AS end_station_lat, es.lon AS end_station_lng, t.member_casual
-  FROM sat_trip_informations t
-  LEFT JOIN link_trip_start_station ls ON t.h_trip_hashkey = ls.h_trip_hashkey
-  LEFT JOIN dim_station ss ON ls.h_start_station_hashkey = ss.h_station_hashkey
-  LEFT JOIN link_trip_end_station le ON t.h_trip_hashkey = le.h_trip_hashkey
-  LEFT JOIN dim_station es ON le.h_end_station_hashkey = es.h_station_hashkey
-)"""
-
-_WAREHOUSE = _with(TRIP_ROWS_CTES, FEED_CTES, LATEST_CTES, VAULT_CTES)
-
-LOAD_LATEST_SNAPSHOTS = _with(FEED_CTES, LATEST_CTES) + "\nSELECT feed, ts, doc FROM latest_log"
-STG_STATION_INFORMATION = _with(FEED_CTES, LATEST_CTES) + "\nSELECT * FROM stg_station_information"
-STG_STATION_STATUS = _with(FEED_CTES, LATEST_CTES) + "\nSELECT * FROM stg_station_status"
-STG_SYSTEM_REGIONS = _with(FEED_CTES, LATEST_CTES) + "\nSELECT * FROM stg_system_regions"
-HUB_STATION = _WAREHOUSE + "\nSELECT * FROM hub_station"
-HUB_STATION_DEDUPED = _WAREHOUSE + """
-SELECT h_station_hashkey, min(bk_station_id) AS bk_station_id, min(load_dts) AS load_dts, min(record_source) AS record_source
-FROM hub_station GROUP BY h_station_hashkey"""
-HUB_REGION = _WAREHOUSE + "\nSELECT * FROM hub_region"
-HUB_TRIP = _WAREHOUSE + "\nSELECT * FROM hub_trip"
-LINK_STATION_REGION = _WAREHOUSE + "\nSELECT * FROM link_station_region"
-LINK_TRIP_START_STATION = _WAREHOUSE + "\nSELECT * FROM link_trip_start_station"
-LINK_TRIP_END_STATION = _WAREHOUSE + "\nSELECT * FROM link_trip_end_station"
-SAT_REGION_INFORMATION = _WAREHOUSE + "\nSELECT * FROM sat_region_information"
-SAT_STATION_INFORMATION = _WAREHOUSE + "\nSELECT * FROM sat_station_information"
-SAT_TRIP_INFORMATIONS = _WAREHOUSE + "\nSELECT * FROM sat_trip_informations"
-DIM_REGION = _WAREHOUSE + "\nSELECT * FROM dim_region"
-DIM_STATION = _WAREHOUSE + "\nSELECT * FROM dim_station"
-FCT_TRIPS = _WAREHOUSE + "\nSELECT * FROM fct_trips"
-TRIPS_BY_STATION_RIDER = _WAREHOUSE + """
-SELECT start_station_id, member_casual, count(*) AS trips, avg(duration_minutes) AS avg_duration_minutes
-FROM fct_trips GROUP BY start_station_id, member_casual"""
-
-RUN_QUALITY_CHECKS = _WAREHOUSE + """
-SELECT 'stg_station_information' AS model, 'station_id' AS column_name, 'not_null' AS "check", count(*) FILTER (WHERE station_id IS NULL) AS failures FROM stg_station_information
-UNION ALL SELECT 'stg_station_information', 'station_id', 'unique', (SELECT count(*) FROM (SELECT station_id FROM stg_station_information WHERE station_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
-UNION ALL SELECT 'stg_station_information', 'short_name', 'not_null', count(*) FILTER (WHERE short_name IS NULL) FROM stg_station_information
-UNION ALL SELECT 'stg_station_information', 'short_name', 'unique', (SELECT count(*) FROM (SELECT short_name FROM stg_station_information WHERE short_name IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
-UNION ALL SELECT 'stg_station_information', 'lat', 'not_null', count(*) FILTER (WHERE lat IS NULL) FROM stg_station_information
-UNION ALL SELECT 'stg_station_information', 'lon', 'not_null', count(*) FILTER (WHERE lon IS NULL) FROM stg_station_information
-UNION ALL SELECT 'stg_station_status', 'station_id', 'not_null', count(*) FILTER (WHERE station_id IS NULL) FROM stg_station_status
-UNION ALL SELECT 'stg_station_status', 'station_id', 'relationships', count(*) FROM stg_station_status WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT station_id FROM stg_station_information WHERE station_id IS NOT NULL)
-UNION ALL SELECT 'stg_station_status', 'short_name', 'not_null', count(*) FILTER (WHERE short_name IS NULL) FROM stg_station_status
-UNION ALL SELECT 'stg_station_status', 'short_name', 'relationships', count(*) FROM stg_station_status WHERE short_name IS NOT NULL AND short_name NOT IN (SELECT short_name FROM stg_station_information WHERE short_name IS NOT NULL)
-UNION ALL SELECT 'stg_system_regions', 'region_id', 'not_null', count(*) FILTER (WHERE region_id IS NULL) FROM stg_system_regions
-UNION ALL SELECT 'stg_system_regions', 'region_id', 'unique', (SELECT count(*) FROM (SELECT region_id FROM stg_system_regions WHERE region_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
-UNION ALL SELECT 'stg_trips', 'trip_id', 'not_null', count(*) FILTER (WHERE trip_id IS NULL) FROM stg_trips
-UNION ALL SELECT 'stg_trips', 'trip_id', 'unique', (SELECT count(*) FROM (SELECT trip_id FROM stg_trips WHERE trip_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"""
-
-ORPHAN_LINKS = _WAREHOUSE + """
-SELECT 'link_station_region' AS link_model, 'hub_station' AS parent_hub, count(*) AS orphan_rows FROM link_station_region WHERE h_station_hashkey NOT IN (SELECT h_station_hashkey FROM hub_station)
-UNION ALL SELECT 'link_station_region', 'hub_region', count(*) FROM link_station_region WHERE h_region_hashkey NOT IN (SELECT h_region_hashkey FROM hub_region)
-UNION ALL SELECT 'link_trip_start_station', 'hub_trip', count(*) FROM link_trip_start_station WHERE h_trip_hashkey NOT IN (SELECT h_trip_hashkey FROM hub_trip)
-UNION ALL SELECT 'link_trip_start_station', 'hub_station', count(*) FROM link_trip_start_station WHERE h_start_station_hashkey NOT IN (SELECT h_station_hashkey FROM hub_station)
-UNION ALL SELECT 'link_trip_end_station', 'hub_trip', count(*) FROM link_trip_end_station WHERE h_trip_hashkey NOT IN (SELECT h_trip_hashkey FROM hub_trip)
-UNION ALL SELECT 'link_trip_end_station', 'hub_station', count(*) FROM link_trip_end_station WHERE h_end_station_hashkey NOT IN (SELECT h_station_hashkey FROM hub_station)"""
-
-ALL.update({
-    "load_latest_snapshots": LOAD_LATEST_SNAPSHOTS,
-    "stg_station_information": STG_STATION_INFORMATION,
-    "stg_station_status": STG_STATION_STATUS,
-    "stg_system_regions": STG_SYSTEM_REGIONS,
-    "hub_station": HUB_STATION,
-    "hub_station_deduped": HUB_STATION_DEDUPED,
-    "hub_region": HUB_REGION,
-    "hub_trip": HUB_TRIP,
-    "link_station_region": LINK_STATION_REGION,
-    "link_trip_start_station": LINK_TRIP_START_STATION,
-    "link_trip_end_station": LINK_TRIP_END_STATION,
-    "sat_region_information": SAT_REGION_INFORMATION,
-    "sat_station_information": SAT_STATION_INFORMATION,
-    "sat_trip_informations": SAT_TRIP_INFORMATIONS,
-    "dim_region": DIM_REGION,
-    "dim_station": DIM_STATION,
-    "fct_trips": FCT_TRIPS,
-    "trips_by_station_rider": TRIPS_BY_STATION_RIDER,
-    "run_quality_checks": RUN_QUALITY_CHECKS,
-    "orphan_links": ORPHAN_LINKS,
-})
-
-
-# --- history over every snapshot, current and point-in-time marts ---------------------------------
+    """Text of a double: whole numbers without a fraction."""
+    return f"CASE WHEN {x} = trunc({x}) THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) ELSE CAST({x} AS VARCHAR) END"
 
 
 def _lbool(path: str) -> str:
@@ -860,35 +611,6 @@ FROM feeds f LEFT JOIN latest l USING (feed)"""
 
 LAND_SNAPSHOT_FILES = _with(FEED_CTES) + "\nSELECT snapshot, feed, CAST(strlen(doc) AS BIGINT) AS bytes FROM files"
 
-BUILD_WAREHOUSE = _WAREHOUSE + """
-, checks AS (""" + RUN_QUALITY_CHECKS.split(VAULT_CTES, 1)[1] + """),
-failed AS (SELECT model FROM checks GROUP BY model HAVING max(failures) > 0),
-bad AS (
-  SELECT 'stg_station_information' IN (SELECT model FROM failed) AS info,
-         'stg_system_regions' IN (SELECT model FROM failed) AS regions,
-         'stg_trips' IN (SELECT model FROM failed) AS trips
-),
-report AS (
-  SELECT 'stg_trips' AS model, false AS skip, (SELECT count(*) FROM stg_trips) AS n
-  UNION ALL SELECT 'stg_station_information', false, (SELECT count(*) FROM stg_station_information)
-  UNION ALL SELECT 'stg_station_status', (SELECT info FROM bad), (SELECT count(*) FROM stg_station_status)
-  UNION ALL SELECT 'stg_system_regions', false, (SELECT count(*) FROM stg_system_regions)
-  UNION ALL SELECT 'hub_station', (SELECT info FROM bad), (SELECT count(*) FROM hub_station)
-  UNION ALL SELECT 'hub_region', (SELECT regions FROM bad), (SELECT count(*) FROM hub_region)
-  UNION ALL SELECT 'hub_trip', (SELECT trips FROM bad), (SELECT count(*) FROM hub_trip)
-  UNION ALL SELECT 'link_station_region', (SELECT info FROM bad), (SELECT count(*) FROM link_station_region)
-  UNION ALL SELECT 'link_trip_start_station', (SELECT trips FROM bad), (SELECT count(*) FROM link_trip_start_station)
-  UNION ALL SELECT 'link_trip_end_station', (SELECT trips FROM bad), (SELECT count(*) FROM link_trip_end_station)
-  UNION ALL SELECT 'sat_region_information', (SELECT regions FROM bad), (SELECT count(*) FROM sat_region_information)
-  UNION ALL SELECT 'sat_station_information', (SELECT info FROM bad), (SELECT count(*) FROM sat_station_information)
-  UNION ALL SELECT 'sat_trip_informations', (SELECT trips FROM bad), (SELECT count(*) FROM sat_trip_informations)
-  UNION ALL SELECT 'dim_region', (SELECT regions FROM bad), (SELECT count(*) FROM dim_region)
-  UNION ALL SELECT 'dim_station', (SELECT info OR regions FROM bad), (SELECT count(*) FROM dim_station)
-  UNION ALL SELECT 'fct_trips', (SELECT info OR regions OR trips FROM bad), (SELECT count(*) FROM fct_trips)
-)
-SELECT model, CASE WHEN skip THEN 'skipped' ELSE 'built' END AS status, CASE WHEN skip THEN NULL ELSE n END AS rows
-FROM report"""
-
 ALL.update({
     "sat_station_history_per_key": SAT_STATION_HISTORY_PER_KEY,
     "dim_station_history": DIM_STATION_HISTORY,
@@ -905,7 +627,6 @@ ALL.update({
     "upsert_trip_batches": UPSERT_TRIP_BATCHES,
     "feed_freshness": FEED_FRESHNESS,
     "land_snapshot_files": LAND_SNAPSHOT_FILES,
-    "build_warehouse": BUILD_WAREHOUSE,
 })
 
 NEAREST_WEATHER_STATION = _HISTORY + """
@@ -971,77 +692,3 @@ ALL["validate_snapshot_files"] = VALIDATE_SNAPSHOT_FILES
 
 
 # --- incremental reload: batch A, then batch B --------------------------------------------------------
-
-
-def _batch_ctes(p: str, trips_filter: str, log_filter: str) -> str:
-    """Staging over one batch: raw trips of the selected files and every selected snapshot."""
-    return f"""
-{p}_raw AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY source_file, started_at NULLS FIRST,
-             ended_at NULLS FIRST, start_station_id NULLS FIRST, start_station_name NULLS FIRST,
-             end_station_id NULLS FIRST, end_station_name NULLS FIRST, start_lat NULLS FIRST,
-             start_lng NULLS FIRST, end_lat NULLS FIRST, end_lng NULLS FIRST, member_casual NULLS FIRST,
-             rideable_type NULLS FIRST, duration_seconds NULLS FIRST) AS rn
-    FROM trip_rows WHERE {trips_filter}) WHERE rn = 1
-),
-{p}_trips AS (
-  SELECT trip_id, start_station_id, end_station_id FROM {p}_raw
-  WHERE CAST(started_at AS DATE) < DATE '2024-01-03' AND trip_id IS NOT NULL
-),
-{p}_info_el AS (SELECT * FROM info_el WHERE {log_filter}),
-{p}_info_keyed AS (
-  SELECT snapshot, pos, e, json_extract_string(e, '$.short_name') AS raw_short
-  FROM {p}_info_el WHERE json_extract_string(e, '$.short_name') IS NOT NULL
-),
-{p}_methods AS (
-  SELECT raw_short, list(m ORDER BY snapshot, pos, mpos) AS rental_methods FROM (
-    SELECT raw_short, snapshot, pos, unnest(generate_series(1, len(ms))) AS mpos, unnest(ms) AS m
-    FROM (SELECT raw_short, snapshot, pos, CAST(json_extract(e, '$.rental_methods') AS VARCHAR[]) AS ms
-          FROM {p}_info_keyed))
-  GROUP BY raw_short
-),
-{p}_info AS (
-  SELECT nullif(raw_short, '') AS short_name, nullif(json_extract_string(e, '$.region_id'), '') AS region_id,
-         md5(coalesce(json_extract_string(e, '$.station_id'), '') || coalesce(json_extract_string(e, '$.name'), '')
-             || coalesce({_dbl("CAST(json_extract_string(e, '$.lat') AS DOUBLE)")}, '')
-             || coalesce({_dbl("CAST(json_extract_string(e, '$.lon') AS DOUBLE)")}, '')
-             || coalesce(nullif(json_extract_string(e, '$.station_type'), ''), '')
-             || coalesce(CAST({_bool('$.electric_bike_surcharge_waiver')} AS VARCHAR), '')
-             || coalesce(CAST({_bool('$.has_kiosk')} AS VARCHAR), '')
-             || coalesce(array_to_string(list_filter(coalesce(m.rental_methods, CAST([] AS VARCHAR[])),
-                                                     lambda x: x IS NOT NULL), ','), '')) AS hash_diff
-  FROM {p}_info_keyed i LEFT JOIN {p}_methods m USING (raw_short)
-),
-{p}_regions AS (
-  SELECT json_extract_string(e, '$.region_id') AS region_id, md5(coalesce(json_extract_string(e, '$.name'), '')) AS hash_diff
-  FROM region_el WHERE {log_filter}
-)"""
-
-
-RELOAD_WAREHOUSE_INCREMENTAL = _with(
-    TRIP_ROWS_CTES, FEED_CTES,
-    _batch_ctes("a", "source_file LIKE '%-1.csv'", "snapshot < '20240116'"),
-    _batch_ctes("b", "true", "true"),
-) + f"""
-SELECT 'hub_station' AS model, count(DISTINCT short_name) AS rows_added FROM b_info
- WHERE short_name IS NOT NULL AND {_hash('short_name')} NOT IN (SELECT {_hash('short_name')} FROM a_info WHERE short_name IS NOT NULL)
-UNION ALL SELECT 'hub_region', count(DISTINCT region_id) FROM b_regions
- WHERE region_id IS NOT NULL AND {_hash('region_id')} NOT IN (SELECT {_hash('region_id')} FROM a_regions WHERE region_id IS NOT NULL)
-UNION ALL SELECT 'hub_trip', count(DISTINCT trip_id) FROM b_trips WHERE trip_id NOT IN (SELECT trip_id FROM a_trips)
-UNION ALL SELECT 'link_station_region', count(*) FROM b_info
- WHERE short_name IS NOT NULL AND region_id IS NOT NULL
-   AND {_hash(_hash('short_name') + " || '-' || " + _hash('region_id'))} NOT IN (
-     SELECT {_hash(_hash('short_name') + " || '-' || " + _hash('region_id'))} FROM a_info
-     WHERE short_name IS NOT NULL AND region_id IS NOT NULL)
-UNION ALL SELECT 'link_trip_start_station', count(*) FROM b_trips
- WHERE start_station_id IS NOT NULL AND {_hash(_hash('trip_id') + " || '-' || " + _hash('start_station_id'))} NOT IN (
-   SELECT {_hash(_hash('trip_id') + " || '-' || " + _hash('start_station_id'))} FROM a_trips WHERE start_station_id IS NOT NULL)
-UNION ALL SELECT 'link_trip_end_station', count(*) FROM b_trips
- WHERE end_station_id IS NOT NULL AND {_hash(_hash('trip_id') + " || '-' || " + _hash('end_station_id'))} NOT IN (
-   SELECT {_hash(_hash('trip_id') + " || '-' || " + _hash('end_station_id'))} FROM a_trips WHERE end_station_id IS NOT NULL)
-UNION ALL SELECT 'sat_region_information', count(*) FROM b_regions WHERE hash_diff NOT IN (SELECT hash_diff FROM a_regions)
-UNION ALL SELECT 'sat_station_information', count(*) FROM b_info WHERE hash_diff NOT IN (SELECT hash_diff FROM a_info)
-UNION ALL SELECT 'sat_trip_informations', count(*) FROM b_trips WHERE trip_id NOT IN (SELECT trip_id FROM a_trips)"""
-
-ALL["reload_warehouse_incremental"] = RELOAD_WAREHOUSE_INCREMENTAL

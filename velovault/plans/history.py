@@ -27,15 +27,15 @@ from pyspark.sql import functions as F
 from velovault.functions.hashing import hash_diff, hash_key
 from velovault.functions.parsing import (
     epoch_seconds_to_instant,
-    lenient_boolean,
-    lenient_double,
-    lenient_int,
     minutes_between,
     nullif_empty,
     snapshot_name_to_instant,
+    strict_boolean,
+    strict_double,
+    strict_int,
+    strict_long,
 )
 from velovault.operators.documents import region_elements, station_information_elements, station_status_elements
-from velovault.operators.joins import broadcast_if_bounded
 from velovault.operators.vault import changed_rows
 from velovault.plans.vault import SAT_STATION_ATTRIBUTES
 
@@ -62,11 +62,11 @@ def station_versions_source(info_docs: DataFrame) -> DataFrame:
         hash_key(short).alias("h_station_hashkey"),
         F.col("e.station_id").alias("station_id"),
         F.col("e.name").alias("name"),
-        lenient_double("e.lat").alias("lat"),
-        lenient_double("e.lon").alias("lon"),
+        strict_double(nullif_empty("e.lat")).alias("lat"),
+        strict_double(nullif_empty("e.lon")).alias("lon"),
         nullif_empty("e.station_type").alias("station_type"),
-        lenient_boolean("e.electric_bike_surcharge_waiver").alias("electric_bike_surcharge_waiver"),
-        lenient_boolean("e.has_kiosk").alias("has_kiosk"),
+        strict_boolean(nullif_empty("e.electric_bike_surcharge_waiver")).alias("electric_bike_surcharge_waiver"),
+        strict_boolean(nullif_empty("e.has_kiosk")).alias("has_kiosk"),
         F.coalesce(F.col("e.rental_methods"), F.array().cast("array<string>")).alias("rental_methods"),
         nullif_empty("e.region_id").alias("region_id"),
     )
@@ -122,7 +122,7 @@ def dim_station_current(info_docs: DataFrame, region_docs: DataFrame) -> DataFra
         .where(F.col("__rid").isNotNull())
         .distinct()
     )
-    joined = latest.join(F.broadcast(known_regions), F.col("cur.region_id") == F.col("__rid"), "left")
+    joined = latest.join(known_regions, F.col("cur.region_id") == F.col("__rid"), "left")
     return joined.select(
         "h_station_hashkey",
         "station_id",
@@ -170,7 +170,7 @@ def _trip_keys(stg: DataFrame) -> DataFrame:
 
 def fct_trips_current(stg: DataFrame, current: DataFrame) -> DataFrame:
     """One fact row per staged trip with both stations from the current dimension."""
-    dim = broadcast_if_bounded(current.select("h_station_hashkey", "station_id", "station_name", "lat", "lon"))
+    dim = current.select("h_station_hashkey", "station_id", "station_name", "lat", "lon")
 
     def role(r):
         return dim.select(
@@ -205,13 +205,9 @@ def fct_trips_point_in_time(stg: DataFrame, versions: DataFrame) -> DataFrame:
     """Each staged trip with the station version in force at its start and end.
 
     A range lookup: equality on the station key plus ``valid_from <= t <
-    valid_to``. The version table is broadcast after a size check, so each
-    trip probes only its station's few versions and no shuffle of trips is
-    needed.
+    valid_to``. The planner broadcasts the version table while it is small.
     """
-    v = broadcast_if_bounded(
-        versions.select("h_station_hashkey", "valid_from", "valid_to", "station_name", "lat", "lon")
-    )
+    v = versions.select("h_station_hashkey", "valid_from", "valid_to", "station_name", "lat", "lon")
     trips = _trip_keys(stg).select(
         "h_trip_hashkey", "started_at", "ended_at", "h_start_station_hashkey", "h_end_station_hashkey"
     )
@@ -244,22 +240,22 @@ def fct_trips_point_in_time(stg: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def lenient_status(status_docs: DataFrame) -> DataFrame:
-    """Status elements typed leniently (unreadable values become NULL)."""
+def typed_status(status_docs: DataFrame) -> DataFrame:
+    """Status elements with typed values; a value that cannot be cast fails the job."""
     el = station_status_elements(status_docs, keep=("snapshot", "ts", "poll_time"))
     return el.select(
         *[c for c in ("snapshot", "ts", "poll_time", "pos") if c in el.columns],
         F.col("e.station_id").alias("station_id"),
-        lenient_int("e.num_bikes_available").alias("num_bikes_available"),
-        lenient_int("e.num_ebikes_available").alias("num_ebikes_available"),
-        lenient_int("e.num_bikes_disabled").alias("num_bikes_disabled"),
-        lenient_int("e.num_docks_available").alias("num_docks_available"),
-        lenient_int("e.num_docks_disabled").alias("num_docks_disabled"),
-        lenient_boolean("e.is_installed").alias("is_installed"),
-        lenient_boolean("e.is_renting").alias("is_renting"),
-        lenient_boolean("e.is_returning").alias("is_returning"),
-        epoch_seconds_to_instant(nullif_empty("e.last_reported").try_cast("bigint")).alias("last_reported"),
-        lenient_boolean("e.eightd_has_available_keys").alias("eightd_has_available_keys"),
+        strict_int(nullif_empty("e.num_bikes_available")).alias("num_bikes_available"),
+        strict_int(nullif_empty("e.num_ebikes_available")).alias("num_ebikes_available"),
+        strict_int(nullif_empty("e.num_bikes_disabled")).alias("num_bikes_disabled"),
+        strict_int(nullif_empty("e.num_docks_available")).alias("num_docks_available"),
+        strict_int(nullif_empty("e.num_docks_disabled")).alias("num_docks_disabled"),
+        strict_boolean(nullif_empty("e.is_installed")).alias("is_installed"),
+        strict_boolean(nullif_empty("e.is_renting")).alias("is_renting"),
+        strict_boolean(nullif_empty("e.is_returning")).alias("is_returning"),
+        epoch_seconds_to_instant(strict_long(nullif_empty("e.last_reported"))).alias("last_reported"),
+        strict_boolean(nullif_empty("e.eightd_has_available_keys")).alias("eightd_has_available_keys"),
     )
 
 
@@ -270,7 +266,7 @@ def sat_station_status(status_docs: DataFrame, info_docs: DataFrame) -> DataFram
     station id in the same poll directory that have a short name; a row is
     kept when any status attribute differs from the key's previous row.
     """
-    status = lenient_status(status_docs).where(F.col("station_id").isNotNull())
+    status = typed_status(status_docs).where(F.col("station_id").isNotNull())
     info = station_information_elements(info_docs, keep=("snapshot",))
     short = nullif_empty("e.short_name")
     stations = info.where(short.isNotNull() & F.col("e.station_id").isNotNull()).select(

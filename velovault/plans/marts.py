@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velovault.functions.parsing import minutes_between
-from velovault.operators.joins import broadcast_if_bounded
 
 FCT_TRIPS_COLUMNS = [
     "h_trip_hashkey", "rideable_type", "started_at", "ended_at", "duration_minutes", "h_start_station_hashkey",
@@ -88,7 +87,6 @@ def fct_trips(
     link_trip_start_station: DataFrame,
     link_trip_end_station: DataFrame,
     dim_station: DataFrame,
-    broadcast_dim: bool = True,
 ) -> DataFrame:
     """Trip fact; a trip without a link keeps NULL station columns."""
     trips = sat_trip_informations.select(
@@ -96,8 +94,7 @@ def fct_trips(
     )
     starts = link_trip_start_station.select("h_trip_hashkey", "h_start_station_hashkey")
     ends = link_trip_end_station.select("h_trip_hashkey", "h_end_station_hashkey")
-    dim = broadcast_if_bounded(dim_station) if broadcast_dim else dim_station
-    start_dim, end_dim = _station_role(dim, "start"), _station_role(dim, "end")
+    start_dim, end_dim = _station_role(dim_station, "start"), _station_role(dim_station, "end")
     out = (
         trips.join(starts, "h_trip_hashkey", "left")
         .join(ends, "h_trip_hashkey", "left")

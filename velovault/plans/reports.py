@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from velovault.functions.geo import haversine_km
 from velovault.functions.hashing import hash_key
 from velovault.functions.parsing import seconds_between
-from velovault.operators.joins import broadcast_if_bounded
-from velovault.operators.ranking import exact_rank_values, top_k_per_group
-from velovault.operators.sketches import approx_quantiles, distinct_estimate, heavy_hitters
-from velovault.session import checkpoint_root
+from velovault.operators.ranking import top_k_per_group
+from velovault.operators.sketches import approx_quantiles, distinct_estimate
 
 
 def station_key(c) -> F.Column:
@@ -30,7 +28,7 @@ def minutes(df: DataFrame) -> F.Column:
 
 def daily_trips_by_region(raw: DataFrame, current: DataFrame) -> DataFrame:
     """Trips per UTC day and start region (current station dimension), by rider type."""
-    dim = broadcast_if_bounded(current.select(F.col("h_station_hashkey").alias("__h"), "region_id"))
+    dim = current.select(F.col("h_station_hashkey").alias("__h"), "region_id")
     trips = raw.where(F.col("started_at").isNotNull()).select(
         F.to_date("started_at").alias("trip_date"),
         hash_key("start_station_id").alias("__k"),
@@ -112,27 +110,22 @@ def _station_minutes(raw: DataFrame) -> DataFrame:
 def duration_percentiles_by_station(raw: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of trip minutes per start station.
 
-    Ranks are computed in integers: ceil(n/2) and ceil(9n/10).
+    Equal durations are counted first, so a busy station costs no more than it
+    has different durations.
     """
-    # The (station, minutes) pairs feed several passes; written once to the
-    # checkpoint folder so the trip plan is not recomputed for each.
-    checkpoint_root(raw.sparkSession)
-    values = _station_minutes(raw).checkpoint(eager=True)
-    counts = values.groupBy("station_id").agg(F.count(F.lit(1)).alias("trips"))
-    targets = counts.select(
-        "station_id", F.lit("p50").alias("label"), ((F.col("trips") + 1) / 2).cast("long").alias("k")
-    ).unionByName(
-        counts.select(
-            "station_id", F.lit("p90").alias("label"), ((F.col("trips") * 9 + 9) / 10).cast("long").alias("k")
-        )
+    counts = _station_minutes(raw).groupBy("station_id", "minutes").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("station_id")
+    ranked = counts.select(
+        "station_id",
+        "minutes",
+        F.sum("c").over(w).alias("trips"),
+        F.sum("c").over(w.orderBy("minutes").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
     )
-    targets = targets.withColumn("k", F.floor(F.col("k")).cast("long"))
-    picked = exact_rank_values(values, "station_id", "minutes", targets)
-    wide = picked.groupBy("station_id").agg(
-        F.max(F.when(F.col("label") == "p50", F.col("value"))).alias("p50_minutes"),
-        F.max(F.when(F.col("label") == "p90", F.col("value"))).alias("p90_minutes"),
-    )
-    return counts.join(wide, "station_id", "left").select("station_id", "trips", "p50_minutes", "p90_minutes")
+
+    def at(tenths):
+        return F.min(F.when(F.col("upto") * 10 >= F.col("trips") * tenths, F.col("minutes")))
+
+    return ranked.groupBy("station_id", "trips").agg(at(5).alias("p50_minutes"), at(9).alias("p90_minutes"))
 
 
 def approx_duration_quantiles(raw: DataFrame, rank_error: float = 0.01) -> DataFrame:
@@ -151,15 +144,13 @@ def approx_distinct_routes_per_day(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_busiest_stations(raw: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
-    """Top ``k`` start stations by estimated trips (error at most N / capacity)."""
+def busiest_stations(raw: DataFrame, k: int = 20) -> DataFrame:
+    """Top ``k`` start stations by trips. Counts are exact: partial ones are as few as there are stations."""
     ids = raw.where(F.col("start_station_id").isNotNull()).select(station_key("start_station_id").alias("station_id"))
-    est = heavy_hitters(ids, "station_id", capacity=capacity)
-    top = est.orderBy(F.col("estimate").desc(), F.col("station_id").asc()).limit(k)
-    w = Window.orderBy(F.col("estimate").desc(), F.col("station_id").asc())
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "station_id", F.col("estimate").alias("trips_estimate")
-    )
+    counts = ids.groupBy("station_id").agg(F.count(F.lit(1)).alias("trips_estimate"))
+    order = [F.col("trips_estimate").desc(), F.col("station_id").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "station_id", "trips_estimate")
 
 
 def rider_mix_by_hour(raw: DataFrame) -> DataFrame:

@@ -28,6 +28,23 @@ def reduce_trips(rows: DataFrame) -> DataFrame:
     return reduce_by_key(rows, key="trip_id", order_col="source_file", last_col="source_file")
 
 
+#: What a trip's id is made of, and so the same in all its copies.
+TRIP_FIELDS = ("started_at", "ended_at", "start_station_id", "end_station_id", "member_casual", "rideable_type")
+
+
+def distinct_trips(rows: DataFrame) -> DataFrame:
+    """One row per trip with the fields its id is made of: all that most reports need.
+
+    Grouping by these fields keeps the other columns out of the shuffle. An id
+    doesn't tell empty text from NULL; a trip delivered with both has empty text.
+    """
+    text = TRIP_FIELDS[2:]
+    filled = [F.coalesce(c, F.lit("")).alias(f"__{c}") for c in text]
+    grouped = rows.select("trip_id", *TRIP_FIELDS, *filled).groupBy("trip_id", *TRIP_FIELDS[:2], *[f"__{c}" for c in text])
+    counted = grouped.agg(*[F.count(c).alias(c) for c in text])
+    return counted.select("trip_id", *TRIP_FIELDS[:2], *[F.when(F.col(c) > 0, F.col(f"__{c}")).alias(c) for c in text])
+
+
 # Partition column of the stored trip tables: the UTC day of started_at.
 # started_at is part of the trip id, so all rows of a trip share a partition
 # and a filter on started_at prunes the tables before the reduction.
