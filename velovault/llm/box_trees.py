@@ -126,8 +126,8 @@ def highest_products(
     near = stored(search(rows, first, within, "long", shards, blocks), "first-shard")
     if shards == 1:
         return nearest(near, k)
-    reached = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
-    rest = queries.join(reached, queries.id == reached.query_id, "left").select(
+    reached = near.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+    rest = queries.join(reached, "id", "left").select(
         "id", "vector", "least", F.array_remove(F.expr(f"sequence(0, {shards - 1})"), home).alias("shards")
     )
     return nearest(near.unionAll(search(rows, rest, within, "long", shards, blocks)), k)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velovault.llm.shared import stored
+from velovault.llm.shared import ranges, stored
 from velovault.llm.vector_shards import dealt, matrix, nearest, search, whole_vectors
 
 ROWS_A_SHARD = 20_000
@@ -110,19 +110,26 @@ def approximate_neighbours(
     def within(queries: pa.Table, own: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []
         if len(queries) and len(own):
-            vectors, ids = matrix(own["vector"]), own["id"].to_numpy()
+            vectors, copy_of = np.unique(matrix(own["vector"]), axis=0, return_inverse=True)
+            ids = own["id"].to_numpy()
+            # Copies tie, so that only the k + 1 smallest ids of each vector can be among the k nearest.
+            order = np.lexsort((ids, copy_of))
+            start = np.searchsorted(copy_of[order], np.arange(len(vectors)))
+            many = np.minimum(np.diff(np.append(start, len(ids))), k + 1)
+            ids = ids[order]
             asked, names = matrix(queries["vector"]), queries["id"].to_numpy()
             forest = Forest(vectors, trees, leaf)
-            least = max(leaf * trees, 4 * k, int(search_share * len(ids)))
+            least = max(leaf * trees, 4 * k, int(search_share * len(vectors)))
             for first in range(0, len(names), 256):
                 part = asked[first : first + 256]
                 margins = part / np.linalg.norm(part, axis=1, keepdims=True) @ forest.planes.T - np.array(forest.cuts)
                 for name, query, margin in zip(names[first:], part, margins.tolist()):
                     near = forest.candidates(margin, least)
-                    near = near[ids[near] != name]
-                    scores = vectors[near] @ query
-                    top = best(scores, ids[near], k)
-                    out.append((np.full(len(top), name), ids[near][top], scores[top]))
+                    scores = np.repeat(vectors[near] @ query, many[near])
+                    found = ids[ranges(start[near], many[near])]
+                    scores, found = scores[found != name], found[found != name]
+                    top = best(scores, found, k)
+                    out.append((np.full(len(top), name), found[top], scores[top]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, t) for t in ("i8", "i8", "f8")]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 

@@ -29,6 +29,8 @@ from velovault.llm.shared import PrefixHash, byte_slices, mixed, ranges, stored
 GRAM = 24
 #: Phrases around one trigger that a task compares at once; for more common triggers every string is a phrase of its own.
 GROUP = 20_000
+#: Dictionary entries whose suffixes are sorted together.
+PART = 4_000
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -166,9 +168,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     next one: few, or a single string for a common trigger.
     """
     kept: pa.Table | None = None
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in (batch.slice(i, PART) for batch in batches for i in range(0, len(batch), PART)):
         entries = pa.Table.from_batches([batch])
         before = 0
         if kept is not None and kept["trigger"][0] == entries["trigger"][0]:

@@ -60,6 +60,8 @@ def search(
     """
     length = F.size("vector").alias("length")
     rows = rows.select("id", "vector", "shard", length, F.explode(F.expr(f"sequence(0, {blocks - 1})")).alias("block"))
+    # Both sides come from one table; new names for its columns tell them apart.
+    queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
     queries = queries.withColumn("shard", F.explode("shards")).drop("shards")
     queries = queries.withColumn("length", length).withColumn("block", dealt(F.col("id") + 1, blocks))
     keys = ["shard", "block", "length"]
