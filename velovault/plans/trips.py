@@ -202,4 +202,4 @@ def ensure_raw_tables(store: Warehouse) -> None:
     """Create any raw table that does not exist yet, empty and typed."""
     for name, df in empty_raw_tables(store.spark).items():
         if not store.exists(name):
-            store.overwrite(name, df)
+            initial_load(store, df) if name == RAW_TRIPS else store.overwrite(name, df)

@@ -141,7 +141,8 @@ class Warehouse:
     def overwrite_partitioned(self, name: str, df: DataFrame, partition_col: str) -> DataFrame:
         """Write ``df`` as the next version, partitioned by ``partition_col``."""
         path = self._next_version_path(name)
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        # Rows of a partition meet in few tasks, so that it gets few files.
+        df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
         # A partitioned write of no rows leaves no data file to infer the
         # schema from, so the schema is kept beside the data.
         self._files.write_text(f"{path}/{SCHEMA_FILE}", df.schema.json())
