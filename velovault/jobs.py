@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velovault.operators.snapshots import all_snapshot_log, describe_files, feed_of, latest_snapshot_log, snapshot_of
-from velovault.plans import availability, feeds, history, lineage, marts, operations, reports, staging, trips, warehouse, weather
+from velovault.plans import availability, demand, feeds, history, lineage, marts, operations, reports, scheduled, staging, trip_folder, trips, warehouse, weather
 from velovault.plans import vault as vault_models
 from velovault.plans import snapshot_loads
 from velovault.plans.quality import record_failures, write_run_status
 from velovault.plans.quality import run_quality_checks as quality_checks
-from velovault.session import new_work_dir, prepare
+from velovault.session import checkpoint_root, new_work_dir, prepare
 from velovault.sinks import files as sinks_csv
 from velovault.sinks.tables import Warehouse
 from velovault.sources import landing
@@ -27,8 +27,9 @@ from velovault.sources import landing
 LOAD_DTS = vault_models.DEFAULT_LOAD_DTS
 
 
-def _store(spark: SparkSession, label: str) -> Warehouse:
-    return Warehouse(spark, new_work_dir(spark, label))
+def _store(spark: SparkSession, label: str, warehouse_dir: str | None = None) -> Warehouse:
+    """The given warehouse, or a new one."""
+    return Warehouse(spark, warehouse_dir or new_work_dir(spark, label))
 
 
 # --- raw trips -------------------------------------------------------------
@@ -64,6 +65,12 @@ def load_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.merge_into_store(store, rows)
 
 
+def load_trip_folder(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load every trip CSV file of a landing folder into the warehouse's raw trip table; rows per file."""
+    prepare(spark)
+    return trip_folder.load_trip_folder(_store(spark, "trip-folder", warehouse_dir), folder)
+
+
 def trip_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read from each source file, counting repeated rows each time."""
     prepare(spark)
@@ -508,6 +515,40 @@ def station_service_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.station_service_periods(_log_feed(spark, tables_dir, "station_information"))
 
 
+def station_lost_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures each station lost while it had no bikes, by hour of day."""
+    prepare(spark)
+    return demand.station_lost_demand(
+        trip_fields(spark, tables_dir),
+        _log_feed(spark, tables_dir, "station_status"),
+        _log_feed(spark, tables_dir, "station_information"),
+    )
+
+
+def forecast_station_demand(spark: SparkSession, tables_dir: str, start: dt.datetime = demand.FORECAST_START) -> DataFrame:
+    """Expected departures per station and hour for the week from ``start`` on, next to the actual ones."""
+    prepare(spark)
+    return demand.forecast_station_demand(trip_fields(spark, tables_dir), start)
+
+
+def station_usage_groups(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Stations in ``k`` groups by the times of day at which riders leave them."""
+    prepare(spark)
+    checkpoint_root(spark)
+    return demand.station_usage_groups(trip_fields(spark, tables_dir), k)
+
+
+def match_orphan_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published station nearest to each station id that only trips know."""
+    prepare(spark)
+    store = _store(spark, "orphan-stations")
+    return reports.match_orphan_stations(
+        store.overwrite("orphans", orphan_trip_stations(spark, tables_dir)),
+        raw_trips(spark, tables_dir),
+        _log_feed(spark, tables_dir, "station_information"),
+    )
+
+
 # --- feed files ---------------------------------------------------------------------------------
 
 
@@ -660,6 +701,26 @@ def reload_warehouse_incremental(spark: SparkSession, tables_dir: str, split_sna
     )
 
 
+#: Load times of the scheduled runs, a week apart.
+RUN_TIMES = tuple(dt.datetime(2024, 1, 8) + dt.timedelta(weeks=w) for w in range(5))
+
+
+def scheduled_warehouse_runs(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                             load_times: tuple[dt.datetime, ...] = RUN_TIMES) -> DataFrame:
+    """Bring a warehouse up to date at each load time; what every run added to each table.
+
+    A run sees the documents polled before its load time and the trips that started
+    before that day. It goes on from what earlier runs left in ``warehouse_dir``.
+    """
+    prepare(spark)
+    store = _store(spark, "scheduled", warehouse_dir)
+    raw = trips.initial_load(_store(spark, "scheduled-raw"), trip_rows(spark, tables_dir))
+    docs = full_log(spark, tables_dir)
+    for load_time in load_times:
+        scheduled.load_run(store, raw, docs, load_time, cutoff=load_time.date())
+    return scheduled.run_log(store)
+
+
 def orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link rows whose parent hash key is missing from its hub (first-load vault)."""
     prepare(spark)

@@ -82,24 +82,44 @@ def sat_station_history_per_key(info_docs: DataFrame, keep_order: bool = False)
     return out.select(*cols)
 
 
-def sat_region_history_per_key(region_docs: DataFrame) -> DataFrame:
-    """Region name versions with per-key change detection."""
-    el = region_elements(region_docs, keep=("snapshot", "ts")).where(F.col("e.region_id").isNotNull())
-    src = el.select(
+def region_versions_source(region_docs: DataFrame) -> DataFrame:
+    """Region elements with an id, in (snapshot, pos) order columns."""
+    return region_elements(region_docs, keep=("snapshot", "ts")).where(F.col("e.region_id").isNotNull()).select(
         "snapshot",
         "pos",
         "ts",
+        F.col("e.region_id").alias("region_id"),
         hash_key("e.region_id").alias("h_region_hashkey"),
         F.col("e.name").alias("region_name"),
         F.md5(F.coalesce(F.col("e.name"), F.lit(""))).alias("hash_diff"),
     )
-    kept = changed_rows(src, "h_region_hashkey", ["snapshot", "pos"], ["hash_diff"])
+
+
+def sat_region_history_per_key(region_docs: DataFrame) -> DataFrame:
+    """Region name versions with per-key change detection."""
+    kept = changed_rows(region_versions_source(region_docs), "h_region_hashkey", ["snapshot", "pos"], ["hash_diff"])
     return kept.select(
         "h_region_hashkey", "region_name", F.col("ts").alias("load_dts"),
         F.lit("stg_system_regions").alias("record_source"), "hash_diff",
     )
 
 
+def new_versions(elements: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+    """Elements that change their key's attributes and come after its newest stored version.
+
+    Loading snapshots in poll order, in any batches, stores the same versions as one
+    load. An element older than the newest stored version of its key adds nothing.
+    """
+    order = F.struct("snapshot", "pos")
+    if stored is None:
+        stored = elements.limit(0)
+    newest = stored.groupBy(key).agg(F.max(order).alias("upto"), F.max_by("hash_diff", order).alias("stored_hash"))
+    later = elements.join(newest, key, "left").where(F.col("upto").isNull() | (order > F.col("upto")))
+    previous = F.lag("hash_diff").over(Window.partitionBy(key).orderBy("snapshot", "pos"))
+    changed = later.withColumn("previous", F.coalesce(previous, "stored_hash"))
+    return changed.where("previous IS NULL OR previous != hash_diff").drop("upto", "stored_hash", "previous")
+
+
 def dim_station_current(info_docs: DataFrame, region_docs: DataFrame) -> DataFrame:
     """One row per station key from the newest snapshot that lists it.
 

@@ -85,17 +85,22 @@ def _first_elements(elements: DataFrame, value) -> DataFrame:
     return own.agg(F.min_by(value, "pos").alias("value"))
 
 
-def station_rebalancing_gaps(flows: DataFrame, status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
-    """Each station's hourly flows with the bikes last reported at or before the hour, and how many were missing."""
+def reported_bikes(status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
+    """Bikes of each station at each poll, as its status reports them, by the station id that trips use."""
     keep = ("snapshot", "poll_time")
     bikes = _first_elements(station_status_elements(status_docs, keep), lenient_int("e.num_bikes_available"))
     names = _first_elements(station_information_elements(info_docs, keep), nullif_empty("e.short_name"))
-    reported = (
+    return (
         bikes.withColumnRenamed("value", "bikes").where("bikes IS NOT NULL")
         .join(names.where("value IS NOT NULL").drop("poll_time"), ["snapshot", "station"])
         .groupBy(station_key("value").alias("station_id"), "poll_time")
         .agg(F.sum("bikes").alias("bikes"))
     )
+
+
+def station_rebalancing_gaps(flows: DataFrame, status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
+    """Each station's hourly flows with the bikes last reported at or before the hour, and how many were missing."""
+    reported = reported_bikes(status_docs, info_docs)
     report = F.struct(F.col("poll_time").alias("reported_at"), "bikes")
     flow = F.struct("departures", "arrivals")
     both = reported.select("station_id", F.col("poll_time").alias("at"), report.alias("report")).unionByName(

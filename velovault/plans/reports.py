@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from velovault.functions.geo import haversine_km
 from velovault.functions.hashing import hash_key
-from velovault.functions.parsing import seconds_between
+from velovault.functions.parsing import nullif_empty, seconds_between, strict_double
+from velovault.operators.documents import station_information_elements
+from velovault.operators.nearest import nearest
 from velovault.operators.ranking import top_k_per_group
 from velovault.operators.sketches import approx_quantiles, distinct_estimate
 
@@ -189,3 +191,25 @@ def orphan_trip_stations(raw: DataFrame, known_keys: DataFrame) -> DataFrame:
     )
     keys = known_keys.select(F.col("h_station_hashkey").alias("__h")).distinct()
     return counted.join(keys, F.md5(F.col("station_id")) == F.col("__h"), "left_anti")
+
+
+def match_orphan_stations(orphans: DataFrame, raw: DataFrame, info_docs: DataFrame) -> DataFrame:
+    """The published station nearest to where trips with each unknown station id start and end."""
+
+    def end(side):
+        return F.struct(station_key(f"{side}_station_id").alias("station_id"),
+                        F.col(f"{side}_lat").alias("lat"), F.col(f"{side}_lng").alias("lng"))
+
+    ends = raw.select(F.inline(F.array(end("start"), end("end")))).where("lat != 0 AND lng != 0")
+    places = ends.groupBy("station_id").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+    places = orphans.select("station_id").join(places, "station_id")
+    value = F.struct(F.col("e.name").alias("name"), strict_double(nullif_empty("e.lat")).alias("lat"),
+                     strict_double(nullif_empty("e.lon")).alias("lon"))
+    published = station_information_elements(info_docs, ("snapshot",)).where("e.station_id IS NOT NULL").groupBy(
+        F.col("e.station_id").alias("feed_station_id")
+    ).agg(F.max_by(value, F.struct("snapshot", -F.col("pos"))).alias("v")).select("feed_station_id", "v.*")
+    found = nearest(places, published, "station_id", "lat", "lng", "feed_station_id", "lat", "lon")
+    found = found.join(published.select("feed_station_id", "name"), "feed_station_id")
+    return orphans.select("station_id", (F.col("start_trips") + F.col("end_trips")).alias("trip_ends")).join(
+        found, "station_id", "left"
+    ).select("station_id", "trip_ends", "feed_station_id", "name", "distance_km")

@@ -116,6 +116,14 @@ def compact_raw_trips(store: Warehouse, table: str = RAW_TRIPS) -> DataFrame:
     return written.select(*RAW_TRIP_COLUMNS)
 
 
+def replace_raw_trips(store: Warehouse, rows: DataFrame, table: str = RAW_TRIPS) -> None:
+    """Write ``rows``, one per trip, as the new base version; what the log held is part of them."""
+    store.overwrite_partitioned(table, _stored(rows), START_DATE)
+    log = store.read(TRIP_LOG)
+    if log is not None:
+        store.overwrite_partitioned(TRIP_LOG, log.limit(0), START_DATE)
+
+
 def upsert_in_load_order(store: Warehouse, batches: list[DataFrame], table: str = RAW_TRIPS) -> DataFrame:
     """Load batches one after another with conflict updates of duration and source file.
 

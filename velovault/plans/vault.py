@@ -54,18 +54,23 @@ def hub_station(stg_station_information: DataFrame, load_dts=DEFAULT_LOAD_DTS, t
     )
 
 
-def hub_region(stg_system_regions: DataFrame, load_dts=DEFAULT_LOAD_DTS, target=None) -> DataFrame:
-    return V.hub(stg_system_regions, "region_id", "h_region_hashkey", "bk_region_id", "stg_system_regions", load_dts, target)
+def hub_region(stg_system_regions: DataFrame, load_dts=DEFAULT_LOAD_DTS, target=None, dedupe=False) -> DataFrame:
+    return V.hub(
+        stg_system_regions, "region_id", "h_region_hashkey", "bk_region_id", "stg_system_regions", load_dts, target,
+        dedupe=dedupe,
+    )
 
 
 def hub_trip(stg_trips: DataFrame, load_dts=DEFAULT_LOAD_DTS, target=None) -> DataFrame:
     return V.hub(stg_trips, "trip_id", "h_trip_hashkey", "bk_trip_id", "stg_trips", load_dts, target)
 
 
-def link_station_region(stg_station_information: DataFrame, load_dts=DEFAULT_LOAD_DTS, target=None) -> DataFrame:
+def link_station_region(
+    stg_station_information: DataFrame, load_dts=DEFAULT_LOAD_DTS, target=None, dedupe=False
+) -> DataFrame:
     return V.link(
         stg_station_information, "short_name", "region_id", "h_station_hashkey", "h_region_hashkey",
-        "l_station_region_hashkey", "stg_station_information", load_dts, target,
+        "l_station_region_hashkey", "stg_station_information", load_dts, target, dedupe=dedupe,
     )
 
 
