@@ -66,6 +66,27 @@ def test_runs_add_only_what_is_new(spark, monkeypatch):
     assert _log(scheduled.load_run(store, raw, docs, second, second.date())) == log
 
 
+LOADS = ["hub_station", "link_trip_start_station", "sat_station_information", "sat_station_history_per_key",
+         "sat_station_status", "load_raw_trips", "load_all_snapshots", "load_weather_raw", "upsert_weather_daily"]
+
+
+@pytest.mark.parametrize("name", LOADS)
+def test_second_load_adds_nothing(spark, small, name):
+    home = new_work_dir(spark, "second-load-test")
+    load = getattr(jobs, name)
+    first = load(spark, small, warehouse_dir=home).count()
+    assert 0 < first == load(spark, small, warehouse_dir=home).count()
+
+
+def test_trip_hub_grows_with_the_cutoff(spark, small):
+    home = new_work_dir(spark, "cutoff-test")
+    jobs.hub_trip(spark, small, warehouse_dir=home)
+    later = dt.datetime(2024, 3, 1)
+    table = jobs.hub_trip(spark, small, warehouse_dir=home, load_dts=later, cutoff=None)
+    assert table.count() == table.select("bk_trip_id").distinct().count() == jobs.raw_trips(spark, small).count()
+    assert {r[0] for r in table.select("load_dts").distinct().collect()} == {jobs.LOAD_DTS, later}
+
+
 HEADER = "ride_id,started_at,ended_at,start_station_id,start_station_name,end_station_id,member_casual"
 
 

@@ -1,9 +1,9 @@
 """Job entry points: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 ``tables_dir`` is the folder holding the landing tables (see
-``velovault.sources.landing``). Jobs that write tables use a fresh warehouse
-folder under the cluster's shared checkpoint folder, so every run is a first
-load unless it says otherwise.
+``velovault.sources.landing``). Load jobs add to the tables of ``warehouse_dir``
+what these lack. Without it, and in all other jobs that write tables, a new folder
+under the cluster's shared checkpoint folder takes them.
 """
 
 from __future__ import annotations
@@ -56,10 +56,10 @@ def normalise_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_rows(spark, tables_dir).select(*trips.RAW_TRIP_COLUMNS)
 
 
-def load_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_raw_trips(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Normalise both layouts, upsert into a fresh raw trip table, record rows read per file."""
     prepare(spark)
-    store = _store(spark, "raw-trips")
+    store = _store(spark, "raw-trips", warehouse_dir)
     rows = trip_rows(spark, tables_dir)
     store.overwrite("trip_load_counts", trips.trip_load_counts(rows))
     return trips.merge_into_store(store, rows)
@@ -77,10 +77,10 @@ def trip_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.trip_load_counts(trip_rows(spark, tables_dir))
 
 
-def stg_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stg_trips(spark: SparkSession, tables_dir: str, cutoff: dt.date | None = staging.DEFAULT_TRIP_CUTOFF) -> DataFrame:
     """Raw trips staged: zone dropped, starts before the cutoff date, load-only columns dropped."""
     prepare(spark)
-    return staging.stg_trips(raw_trips(spark, tables_dir))
+    return staging.stg_trips(raw_trips(spark, tables_dir), cutoff)
 
 
 # --- feed snapshots ----------------------------------------------------------
@@ -110,10 +110,10 @@ def load_latest_snapshots(spark: SparkSession, tables_dir: str, now=LOAD_DTS) ->
     return snapshot_loads.append_latest(store, log, rejected)
 
 
-def load_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_all_snapshots(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load every parsed document once into the raw snapshot log; quarantine the rest."""
     prepare(spark)
-    store = _store(spark, "all-snapshots")
+    store = _store(spark, "all-snapshots", warehouse_dir)
     log, quarantine = all_snapshot_log(_files(spark, tables_dir))
     return snapshot_loads.append_all(store, log, quarantine)
 
@@ -165,63 +165,67 @@ def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- vault first loads -------------------------------------------------------------
 
 
-def _vault_job(spark, tables_dir, name, **kwargs):
+def _vault_job(spark, tables_dir, name, warehouse_dir=None, load_dts=LOAD_DTS, cutoff=staging.DEFAULT_TRIP_CUTOFF, **kwargs):
+    """Add to vault table ``name`` what it lacks; return the whole table.
+
+    All vault jobs take these arguments: the warehouse to load (a new one if none is
+    given), the load time of new rows and the day before which trips count.
+    """
     prepare(spark)
-    store = _store(spark, name)
-    staged = _staged(spark, tables_dir)
-    fn = getattr(vault_models, name)
-    rows = fn(staged[vault_models.VAULT_SOURCES[name]], load_dts=LOAD_DTS, **kwargs)
-    return store.overwrite(name, rows)
+    store = _store(spark, name, warehouse_dir)
+    staged = warehouse.staging_models(raw_trips(spark, tables_dir), latest_log(spark, tables_dir), cutoff)
+    source = staged[vault_models.VAULT_SOURCES[name]]
+    return store.append(name, getattr(vault_models, name)(source, load_dts=load_dts, target=store.read(name), **kwargs))
 
 
-def hub_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the station hub: each raw short name with its hash key."""
-    return _vault_job(spark, tables_dir, "hub_station")
+def hub_station(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
+    """Load the station hub: each raw short name with its hash key."""
+    return _vault_job(spark, tables_dir, "hub_station", **load)
 
 
-def hub_station_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hub_station_deduped(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
     """Station hub with one row per hash key (smallest raw short name)."""
-    return _vault_job(spark, tables_dir, "hub_station", dedupe=True)
+    return _vault_job(spark, tables_dir, "hub_station", dedupe=True, **load)
 
 
-def hub_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the region hub."""
-    return _vault_job(spark, tables_dir, "hub_region")
+def hub_region(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
+    """Load the region hub."""
+    return _vault_job(spark, tables_dir, "hub_region", **load)
 
 
-def hub_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the trip hub from staged trip ids."""
-    return _vault_job(spark, tables_dir, "hub_trip")
+def hub_trip(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
+    """Load the trip hub from staged trip ids."""
+    return _vault_job(spark, tables_dir, "hub_trip", **load)
 
 
-def link_station_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the station-to-region link, one row per staged station row."""
-    return _vault_job(spark, tables_dir, "link_station_region")
+def link_station_region(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
+    """Load the station-to-region link, one row per staged station row."""
+    return _vault_job(spark, tables_dir, "link_station_region", **load)
 
 
-def link_trip_start_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the trip-to-start-station link."""
-    return _vault_job(spark, tables_dir, "link_trip_start_station")
+def link_trip_start_station(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
+    """Load the trip-to-start-station link."""
+    return _vault_job(spark, tables_dir, "link_trip_start_station", **load)
 
 
-def link_trip_end_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the trip-to-end-station link."""
-    return _vault_job(spark, tables_dir, "link_trip_end_station")
+def link_trip_end_station(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
+    """Load the trip-to-end-station link."""
+    return _vault_job(spark, tables_dir, "link_trip_end_station", **load)
 
 
-def sat_region_information(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the region name satellite."""
-    return _vault_job(spark, tables_dir, "sat_region_information")
+def sat_region_information(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
+    """Load the region name satellite."""
+    return _vault_job(spark, tables_dir, "sat_region_information", **load)
 
 
-def sat_station_information(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the station attribute satellite with its change hash."""
-    return _vault_job(spark, tables_dir, "sat_station_information")
+def sat_station_information(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
+    """Load the station attribute satellite with its change hash."""
+    return _vault_job(spark, tables_dir, "sat_station_information", **load)
 
 
-def sat_trip_informations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the trip attribute satellite (first version per trip)."""
-    return _vault_job(spark, tables_dir, "sat_trip_informations")
+def sat_trip_informations(spark: SparkSession, tables_dir: str, **load) -> DataFrame:
+    """Load the trip attribute satellite (first version per trip)."""
+    return _vault_job(spark, tables_dir, "sat_trip_informations", **load)
 
 
 # --- marts ----------------------------------------------------------------------------
@@ -303,16 +307,18 @@ def _log_feed(spark, tables_dir, feed):
     return staging.feed_docs(full_log(spark, tables_dir), feed)
 
 
-def sat_station_history_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station versions over every snapshot, recorded whenever a key's attributes change."""
+def sat_station_history_per_key(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load station versions over every snapshot, recorded whenever a key's attributes change."""
     prepare(spark)
-    return history.sat_station_history_per_key(_log_feed(spark, tables_dir, "station_information"))
+    versions = history.sat_station_history_per_key(_log_feed(spark, tables_dir, "station_information"))
+    return _store(spark, "station-history", warehouse_dir).append_missing("sat_station_history_per_key", versions)
 
 
-def sat_region_history_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Region name versions over every snapshot, per-key change detection."""
+def sat_region_history_per_key(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load region name versions over every snapshot, per-key change detection."""
     prepare(spark)
-    return history.sat_region_history_per_key(_log_feed(spark, tables_dir, "system_regions"))
+    versions = history.sat_region_history_per_key(_log_feed(spark, tables_dir, "system_regions"))
+    return _store(spark, "region-history", warehouse_dir).append_missing("sat_region_history_per_key", versions)
 
 
 def _current(spark, tables_dir):
@@ -358,11 +364,12 @@ def fct_trips_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.fct_trips_point_in_time(staging.stg_trips(raw_trips(spark, tables_dir)), dim)
 
 
-def sat_station_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Availability versions per station key over every status snapshot."""
+def sat_station_status(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load availability versions per station key over every status snapshot."""
     prepare(spark)
     log = full_log(spark, tables_dir)
-    return history.sat_station_status(staging.feed_docs(log, "station_status"), staging.feed_docs(log, "station_information"))
+    versions = history.sat_station_status(staging.feed_docs(log, "station_status"), staging.feed_docs(log, "station_information"))
+    return _store(spark, "station-status", warehouse_dir).append_missing("sat_station_status", versions)
 
 
 # --- availability ---------------------------------------------------------------------------
@@ -608,24 +615,20 @@ def nearest_weather_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.nearest_weather_station(current, landing.weather_stations(spark, tables_dir))
 
 
-def upsert_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_weather_daily(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keyed weather table holding the latest fetch of each station and day."""
     prepare(spark)
-    store = _store(spark, "weather-daily")
+    store = _store(spark, "weather-daily", warehouse_dir)
     merged = weather.merge_latest(store.read("weather_daily"), landing.weather_daily(spark, tables_dir))
     return store.overwrite("weather_daily", merged)
 
 
-def load_weather_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_weather_raw(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Raw weather log: one JSON document per distinct observation, appended once."""
     prepare(spark)
-    store = _store(spark, "weather-raw")
+    store = _store(spark, "weather-raw", warehouse_dir)
     docs = weather.weather_log_documents(landing.weather_daily(spark, tables_dir))
-    existing = store.read("weather_raw")
-    if existing is not None:
-        docs = docs.join(existing, ["ts", "doc"], "left_anti")
-    store.append("weather_raw", docs)
-    return store.read("weather_raw")
+    return store.append_missing("weather_raw", docs)
 
 
 def trips_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

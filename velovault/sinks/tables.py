@@ -166,6 +166,11 @@ class Warehouse:
         df.select(*current.columns).write.mode("append").parquet(path)
         return self.read(name)
 
+    def append_missing(self, name: str, df: DataFrame) -> DataFrame:
+        """Append the rows of ``df`` that the table doesn't hold yet, repeats counted."""
+        current = self.read(name)
+        return self.append(name, df if current is None else df.select(*current.columns).exceptAll(current))
+
     def compact(self, name: str, target_files: int | None = None) -> DataFrame:
         """Rewrite the current version into a new one with fewer, larger files.
 
