@@ -51,6 +51,27 @@ def test_licence_matches(spark):
     assert len(license_rules.rules()) > 300
 
 
+def licence_labels(text):
+    words = text.lower().replace("-", " ").replace(".", " ").split()
+    found = license_rules.detect([w.encode() for w in words], license_rules.rules())
+    return {f["label"] for f in found if not f["suppressed"]}
+
+
+def test_every_spelling_of_a_licence_is_found():
+    ordered = license_rules.rules()
+    for label, name, _ in license_rules.LICENSES:
+        for text in license_rules.spellings(name):
+            found = license_rules.detect(f"licensed under {text}".encode().split(), ordered)
+            assert label in {f["label"] for f in found}, text
+    for text, label in [
+        ("Licensed under AGPLv3", "agpl-3.0"), ("Licensed under LGPLv3", "lgpl"), ("Zero Clause BSD License", "0bsd"),
+        ("Common Development and Distribution License", "cddl-1.0"), ("Common Public Attribution License", "cpal-1.0"),
+        ("GNU Library General Public License", "lgpl"), ("without warranties of any kind", "no-warranty"),
+        ("licensed under Creative Commons Attribution Non-Commercial", "cc-by-nc-4.0"),
+    ]:
+        assert licence_labels(text) == {label}, text
+
+
 def test_chat_events_fold_and_read_back(spark):
     log = [
         (1, 0, "message", "user", "a: ### b </turn>\n"), (1, 1, "message", "assistant", r"\### assistant: "), (1, 2, "delta", "assistant", "x"),

@@ -2,8 +2,9 @@
 
 A text is reduced to its words. Each licence has a pattern for its name, and each
 way to refer to a licence has a pattern around the name; together they give some
-hundred rules. A rule is tried only if its keyword stands in the text. Where
-matches overlap, one that lies within another of the same or a higher priority is
+hundred rules. A rule is tried only if one of its keywords stands in the text;
+they are taken from its pattern, so that every spelling holds one. Where matches
+overlap, one that lies within another of the same or a higher priority is
 suppressed: the name inside a longer notice is not a second licence.
 """
 
@@ -17,86 +18,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Label, keyword, name and SPDX identifier of each licence, as patterns over lower-case words.
+#: Label, name and SPDX identifier of each licence, as patterns over lower-case words.
 LICENSES = [
-    ("0bsd", "0bsd", r"0bsd|zero clause bsd", r"0bsd"),
-    ("aal", "attribution", r"attribution assurance", r"aal"),
-    ("afl-3.0", "academic", r"academic free", r"afl 3 0"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public", r"agpl 3 0(?: only| or later)?"),
-    ("agpl-3.0", "agpl", r"agpl(?:v?3| 3)?", r"agpl 3 0(?: only| or later)?"),
-    ("apache-1.1", "apache", r"apache(?: software)? 1 1", r"apache 1 1"),
-    ("apache-2.0", "apache", r"apache(?: software)?(?: 2(?: 0)?)?", r"apache 2 0"),
-    ("apsl-2.0", "apple", r"apple public source", r"apsl 2 0"),
-    ("artistic-2.0", "artistic", r"(?:perl )?artistic(?: 2(?: 0)?)?", r"artistic 2 0"),
-    ("beerware", "beerware", r"beerware", r"beerware"),
-    ("blueoak-1.0.0", "oak", r"blue oak model", r"blueoak 1 0 0"),
-    ("bsd-2-clause", "bsd", r"simplified bsd|(?:2|two) clause bsd|bsd (?:2|two) clause|freebsd", r"bsd 2 clause"),
-    ("bsd-3-clause", "bsd", r"(?:new|modified|revised) bsd|(?:3|three) clause bsd|bsd (?:3|three) clause", r"bsd 3 clause"),
-    ("bsd-4-clause", "bsd", r"original bsd|(?:4|four) clause bsd|bsd (?:4|four) clause", r"bsd 4 clause"),
-    ("bsd", "bsd", r"bsd(?: style)?", r"bsd"),
-    ("bsl-1.0", "boost", r"boost software", r"bsl 1 0"),
-    ("busl-1.1", "business", r"business source", r"busl 1 1"),
-    ("catosl-1.1", "catosl", r"computer associates trusted open source", r"catosl 1 1"),
-    ("cc-by-4.0", "creative", r"creative commons attribution(?: 4 0)?(?: international)?", r"cc by 4 0"),
-    ("cc-by-nc-4.0", "noncommercial", r"creative commons attribution non ?commercial", r"cc by nc 4 0"),
-    ("cc-by-nd-4.0", "commons", r"creative commons attribution no ?deriv(?:ative)?s", r"cc by nd 4 0"),
-    ("cc-by-sa-4.0", "commons", r"creative commons attribution share ?alike", r"cc by sa 4 0"),
-    ("cc0-1.0", "cc0", r"cc0(?: 1 0)?", r"cc0 1 0"),
-    ("cddl-1.0", "cddl", r"common development and distribution|cddl", r"cddl 1 0"),
-    ("cecill-2.1", "cecill", r"cecill", r"cecill 2 1"),
-    ("cpal-1.0", "cpal", r"common public attribution", r"cpal 1 0"),
-    ("cpl-1.0", "common", r"common public", r"cpl 1 0"),
-    ("ecl-2.0", "educational", r"educational community", r"ecl 2 0"),
-    ("efl-2.0", "eiffel", r"eiffel forum", r"efl 2 0"),
-    ("elastic-2.0", "elastic", r"elastic", r"elastic 2 0"),
-    ("epl-2.0", "eclipse", r"eclipse(?: public)?", r"epl 2 0"),
-    ("eupl-1.2", "european", r"european union public", r"eupl 1 2"),
-    ("fair", "fair", r"fair", r"fair"),
-    ("gfdl-1.3", "documentation", r"(?:gnu )?free documentation", r"gfdl 1 3(?: only| or later)?"),
-    ("gpl-2.0", "gplv2", r"(?:gnu )?gplv2", r"gpl 2 0(?: only| or later)?"),
-    ("gpl-3.0", "gplv3", r"(?:gnu )?gplv3", r"gpl 3 0(?: only| or later)?"),
-    ("gpl", "general", r"(?:gnu )?general public", r"gpl"),
-    ("gpl", "gpl", r"(?:gnu )?gpl", r"gpl(?: \d 0)?(?: only| or later)?"),
-    ("hpnd", "historical", r"historical permission notice and disclaimer", r"hpnd"),
-    ("icu", "icu", r"icu", r"icu"),
-    ("ijg", "jpeg", r"independent jpeg group", r"ijg"),
-    ("intel", "intel", r"intel(?: open source)?", r"intel"),
-    ("ipl-1.0", "ibm", r"ibm public", r"ipl 1 0"),
-    ("isc", "isc", r"isc", r"isc"),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public", r"lgpl(?: \d \d)?(?: only| or later)?"),
-    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?:v?[23])?", r"lgpl(?: \d \d)?(?: only| or later)?"),
-    ("libpng", "libpng", r"libpng", r"libpng(?: 2 0)?"),
-    ("lpl-1.02", "lucent", r"lucent public", r"lpl 1 02"),
-    ("lppl-1.3c", "latex", r"latex project public", r"lppl 1 3c"),
-    ("mit", "mit", r"mit|x11 mit", r"mit"),
-    ("mit", "expat", r"expat", r"mit"),
-    ("mpl-1.1", "mozilla", r"mozilla public 1 1", r"mpl 1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla(?: public)?", r"mpl 2 0"),
-    ("ms-pl", "microsoft", r"microsoft public", r"ms pl"),
-    ("ms-rl", "microsoft", r"microsoft reciprocal", r"ms rl"),
-    ("mulanpsl-2.0", "mulan", r"mulan permissive software", r"mulanpsl 2 0"),
-    ("ncsa", "illinois", r"university of illinois ncsa open source", r"ncsa"),
-    ("nposl-3.0", "profit", r"non profit open software", r"nposl 3 0"),
-    ("odbl-1.0", "database", r"open (?:data commons open )?database", r"odbl 1 0"),
-    ("ofl-1.1", "font", r"(?:sil )?open font", r"ofl 1 1"),
-    ("openssl", "openssl", r"openssl", r"openssl"),
-    ("osl-3.0", "open", r"open software", r"osl 3 0"),
-    ("php-3.01", "php", r"php", r"php 3 01"),
-    ("postgresql", "postgresql", r"postgresql", r"postgresql"),
-    ("psf-2.0", "python", r"python(?: software foundation)?", r"psf 2 0"),
-    ("qpl-1.0", "qt", r"q(?:t)? public", r"qpl 1 0"),
-    ("ruby", "ruby", r"ruby", r"ruby"),
-    ("sleepycat", "sleepycat", r"sleepycat", r"sleepycat"),
-    ("spl-1.0", "sun", r"sun public", r"spl 1 0"),
-    ("sspl-1.0", "server", r"server side public", r"sspl 1 0"),
-    ("unicode-3.0", "unicode", r"unicode", r"unicode 3 0"),
-    ("unlicense", "unlicense", r"unlicense", r"unlicense"),
-    ("upl-1.0", "universal", r"universal permissive", r"upl 1 0"),
-    ("vim", "vim", r"vim", r"vim"),
-    ("w3c", "w3c", r"w3c(?: software notice and)?", r"w3c"),
-    ("wtfpl", "wtfpl", r"wtfpl", r"wtfpl"),
-    ("zlib", "zlib", r"zlib(?: libpng)?", r"zlib"),
-    ("zpl-2.1", "zope", r"zope public", r"zpl 2 1"),
+    ("0bsd", r"0bsd|zero clause bsd", r"0bsd"),
+    ("aal", r"attribution assurance", r"aal"),
+    ("afl-3.0", r"academic free", r"afl 3 0"),
+    ("agpl-3.0", r"(?:gnu )?affero general public|agpl(?:v?3| 3)?", r"agpl 3 0(?: only| or later)?"),
+    ("apache-1.1", r"apache(?: software)? 1 1", r"apache 1 1"),
+    ("apache-2.0", r"apache(?: software)?(?: 2(?: 0)?)?", r"apache 2 0"),
+    ("apsl-2.0", r"apple public source", r"apsl 2 0"),
+    ("artistic-2.0", r"(?:perl )?artistic(?: 2(?: 0)?)?", r"artistic 2 0"),
+    ("beerware", r"beerware", r"beerware"),
+    ("blueoak-1.0.0", r"blue oak model", r"blueoak 1 0 0"),
+    ("bsd-2-clause", r"simplified bsd|(?:2|two) clause bsd|bsd (?:2|two) clause|freebsd", r"bsd 2 clause"),
+    ("bsd-3-clause", r"(?:new|modified|revised) bsd|(?:3|three) clause bsd|bsd (?:3|three) clause", r"bsd 3 clause"),
+    ("bsd-4-clause", r"original bsd|(?:4|four) clause bsd|bsd (?:4|four) clause", r"bsd 4 clause"),
+    ("bsd", r"bsd(?: style)?", r"bsd"),
+    ("bsl-1.0", r"boost software", r"bsl 1 0"),
+    ("busl-1.1", r"business source", r"busl 1 1"),
+    ("catosl-1.1", r"computer associates trusted open source", r"catosl 1 1"),
+    ("cc-by-4.0", r"creative commons attribution(?: 4 0)?(?: international)?", r"cc by 4 0"),
+    ("cc-by-nc-4.0", r"creative commons attribution non ?commercial", r"cc by nc 4 0"),
+    ("cc-by-nd-4.0", r"creative commons attribution no ?deriv(?:ative)?s", r"cc by nd 4 0"),
+    ("cc-by-sa-4.0", r"creative commons attribution share ?alike", r"cc by sa 4 0"),
+    ("cc0-1.0", r"cc0(?: 1 0)?", r"cc0 1 0"),
+    ("cddl-1.0", r"common development and distribution|cddl", r"cddl 1 0"),
+    ("cecill-2.1", r"cecill", r"cecill 2 1"),
+    ("cpal-1.0", r"common public attribution", r"cpal 1 0"),
+    ("cpl-1.0", r"common public", r"cpl 1 0"),
+    ("ecl-2.0", r"educational community", r"ecl 2 0"),
+    ("efl-2.0", r"eiffel forum", r"efl 2 0"),
+    ("elastic-2.0", r"elastic", r"elastic 2 0"),
+    ("epl-2.0", r"eclipse(?: public)?", r"epl 2 0"),
+    ("eupl-1.2", r"european union public", r"eupl 1 2"),
+    ("fair", r"fair", r"fair"),
+    ("gfdl-1.3", r"(?:gnu )?free documentation", r"gfdl 1 3(?: only| or later)?"),
+    ("gpl-2.0", r"(?:gnu )?gplv2", r"gpl 2 0(?: only| or later)?"),
+    ("gpl-3.0", r"(?:gnu )?gplv3", r"gpl 3 0(?: only| or later)?"),
+    ("gpl", r"(?:gnu )?(?:general public|gpl)", r"gpl(?: \d 0)?(?: only| or later)?"),
+    ("hpnd", r"historical permission notice and disclaimer", r"hpnd"),
+    ("icu", r"icu", r"icu"),
+    ("ijg", r"independent jpeg group", r"ijg"),
+    ("intel", r"intel(?: open source)?", r"intel"),
+    ("ipl-1.0", r"ibm public", r"ipl 1 0"),
+    ("isc", r"isc", r"isc"),
+    ("lgpl", r"(?:gnu )?(?:(?:lesser|library) general public|lgpl(?:v?[23])?)", r"lgpl(?: \d \d)?(?: only| or later)?"),
+    ("libpng", r"libpng", r"libpng(?: 2 0)?"),
+    ("lpl-1.02", r"lucent public", r"lpl 1 02"),
+    ("lppl-1.3c", r"latex project public", r"lppl 1 3c"),
+    ("mit", r"mit|x11 mit|expat", r"mit"),
+    ("mpl-1.1", r"mozilla public 1 1", r"mpl 1 1"),
+    ("mpl-2.0", r"mozilla(?: public)?", r"mpl 2 0"),
+    ("ms-pl", r"microsoft public", r"ms pl"),
+    ("ms-rl", r"microsoft reciprocal", r"ms rl"),
+    ("mulanpsl-2.0", r"mulan permissive software", r"mulanpsl 2 0"),
+    ("ncsa", r"university of illinois ncsa open source", r"ncsa"),
+    ("nposl-3.0", r"non profit open software", r"nposl 3 0"),
+    ("odbl-1.0", r"open (?:data commons open )?database", r"odbl 1 0"),
+    ("ofl-1.1", r"(?:sil )?open font", r"ofl 1 1"),
+    ("openssl", r"openssl", r"openssl"),
+    ("osl-3.0", r"open software", r"osl 3 0"),
+    ("php-3.01", r"php", r"php 3 01"),
+    ("postgresql", r"postgresql", r"postgresql"),
+    ("psf-2.0", r"python(?: software foundation)?", r"psf 2 0"),
+    ("qpl-1.0", r"q(?:t)? public", r"qpl 1 0"),
+    ("ruby", r"ruby", r"ruby"),
+    ("sleepycat", r"sleepycat", r"sleepycat"),
+    ("spl-1.0", r"sun public", r"spl 1 0"),
+    ("sspl-1.0", r"server side public", r"sspl 1 0"),
+    ("unicode-3.0", r"unicode", r"unicode 3 0"),
+    ("unlicense", r"unlicense", r"unlicense"),
+    ("upl-1.0", r"universal permissive", r"upl 1 0"),
+    ("vim", r"vim", r"vim"),
+    ("w3c", r"w3c(?: software notice and)?", r"w3c"),
+    ("wtfpl", r"wtfpl", r"wtfpl"),
+    ("zlib", r"zlib(?: libpng)?", r"zlib"),
+    ("zpl-2.1", r"zope public", r"zpl 2 1"),
 ]
 _VERSION = r"(?: (?:version |v)?\d+(?: \d+)*)?"
 #: Priority, certainty and pattern of each way to refer to a licence.
@@ -110,13 +107,17 @@ FORMS = {
 }
 #: Phrases whose every place is reported, suppressed or not.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
-#: Other notices: label, priority, certainty, keyword and pattern.
+#: Other notices: label, priority, certainty and pattern.
 NOTICES = [
-    ("public-domain", 2, 0.7, "domain", r"(?:in|into|to) the public domain"),
-    ("proprietary", 1, 0.5, "reserved", r"all rights reserved"),
-    ("proprietary", 2, 0.8, "confidential", r"(?:proprietary and confidential|confidential and proprietary)"),
-    ("no-warranty", 1, 0.3, "warranty", r"without (?:any )?warrant(?:y|ies) of any kind"),
+    ("public-domain", 2, 0.7, r"(?:in|into|to) the public domain"),
+    ("proprietary", 1, 0.5, r"all rights reserved"),
+    ("proprietary", 2, 0.8, r"(?:proprietary and confidential|confidential and proprietary)"),
+    ("no-warranty", 1, 0.3, r"without (?:any )?warrant(?:y|ies) of any kind"),
 ]
+#: Words that tell little: keywords only of spellings that have no other.
+_EVERYDAY = frozenset(
+    "and clause common free later licence license new only open original public software source university version without".split()
+)
 #: A text with none of these words has no rule that could match.
 _GATE = (b"licen", b"spdx", b"under", b"domain", b"reserved", b"confidential", b"warrant")
 #: Lower-cases A to Z and turns all other ASCII but digits and letters into spaces.
@@ -129,23 +130,55 @@ class Rule:
     label: str
     priority: int
     certainty: float
-    keyword: bytes
+    keywords: frozenset[bytes]
     pattern: re.Pattern[bytes]
     phrase: bool = False
 
 
+def spellings(pattern: str) -> list[str]:
+    """All texts that a pattern of groups, alternatives, character sets and ``?`` matches; ``\\d`` stays as it is."""
+
+    def read(at: int) -> tuple[list[str], int]:
+        done, own = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, own, at = done + own, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = read(at + 3)
+                at += 1
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = list(pattern[at + 1 : end]), end + 1
+            else:
+                size = 2 if pattern[at] == "\\" else 1
+                part, at = [pattern[at : at + size]], at + size
+            if pattern.startswith("?", at):
+                part, at = [*part, ""], at + 1
+            own = [o + p for o in own for p in part]
+        return done + own, at
+
+    return read(0)[0]
+
+
+def keywords(pattern: str) -> frozenset[bytes]:
+    """Words of which every spelling of a pattern holds at least one: the longest of each, everyday words last."""
+    told = [max(text.split(), key=lambda w: ("\\" not in w, w not in _EVERYDAY, len(w))) for text in spellings(pattern)]
+    return frozenset(word.encode() for word in told)
+
+
 def rules() -> list[Rule]:
     """All rules, highest priority first."""
 
-    def rule(name, label, priority, certainty, keyword, pattern, phrase=False):
-        return Rule(name, label, priority, certainty, keyword.encode(), re.compile(rf"(?<= )(?:{pattern})(?= )".encode()), phrase)
+    def rule(name, label, priority, certainty, known, pattern, phrase=False):
+        return Rule(name, label, priority, certainty, keywords(known), re.compile(rf"(?<= )(?:{pattern})(?= )".encode()), phrase)
 
-    out = [rule(f"phrase:{text}", label, 0, 0.8, text.split()[0], text, True) for label, text in PHRASES]
-    out += [rule(f"notice:{pattern}", label, *rest, pattern) for label, *rest, pattern in NOTICES]
-    for label, keyword, name, spdx in LICENSES:
+    out = [rule(f"phrase:{text}", label, 0, 0.8, text, text, True) for label, text in PHRASES]
+    out += [rule(f"notice:{pattern}", label, *rest, pattern, pattern) for label, *rest, pattern in NOTICES]
+    for label, name, spdx in LICENSES:
         for form, (priority, certainty, pattern) in FORMS.items():
-            own = spdx.split(" ")[0].split("(")[0] if "{spdx}" in pattern else keyword
-            out.append(rule(f"{form}:{label}:{keyword}", label, priority, certainty, own, pattern.format(name=name, spdx=spdx)))
+            known = spdx if "{spdx}" in pattern else name
+            out.append(rule(f"{form}:{label}", label, priority, certainty, known, pattern.format(name=name, spdx=spdx)))
     return sorted(out, key=lambda r: -r.priority)
 
 
@@ -154,7 +187,7 @@ def detect(words: list[bytes], ordered: list[Rule]) -> list[dict]:
     text, present = b" " + b" ".join(words) + b" ", set(words)
     found = []
     for rule in ordered:
-        if rule.keyword in present:
+        if not rule.keywords.isdisjoint(present):
             at, index = 0, -1
             for match in rule.pattern.finditer(text):
                 index += text.count(b" ", at, match.start())
