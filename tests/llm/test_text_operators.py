@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -52,15 +53,14 @@ def test_licence_matches(spark):
 
 
 def licence_labels(text):
-    words = text.lower().replace("-", " ").replace(".", " ").split()
-    found = license_rules.detect([w.encode() for w in words], license_rules.rules())
+    found = license_rules.detect(re.findall(rb"[a-z0-9]+", text.lower().encode()), license_rules.rules())
     return {f["label"] for f in found if not f["suppressed"]}
 
 
 def test_every_spelling_of_a_licence_is_found():
     ordered = license_rules.rules()
-    for label, name, _ in license_rules.LICENSES:
-        for text in license_rules.spellings(name):
+    for label, name, spdx in license_rules.LICENSES:
+        for text in license_rules.spellings(f"{name}|{license_rules.short_name(spdx)}".replace(r"\d", "2")):
             found = license_rules.detect(f"licensed under {text}".encode().split(), ordered)
             assert label in {f["label"] for f in found}, text
     for text, label in [
@@ -72,6 +72,17 @@ def test_every_spelling_of_a_licence_is_found():
         assert licence_labels(text) == {label}, text
 
 
+def test_short_licence_names():
+    for text, label in [
+        ("erheat$$$ thonhare.***\nLicensed under CC BY-NC 4.0.", "cc-by-nc-4.0"), ("Licensed under MPL 2.0", "mpl-2.0"),
+        ("EPL-2.0 license", "epl-2.0"), ("License: CC BY-SA 4.0", "cc-by-sa-4.0"), ("released under the MPL v1.1", "mpl-1.1"),
+        ("available under the EPLv2 license", "epl-2.0"), ("Licensed under GPL-3.0-only", "gpl-3.0"),
+        ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0"),
+    ]:
+        assert licence_labels(text) == {label}, text
+    assert not licence_labels("Licensed under EPL 2.1") and not licence_labels("CC BY-NC 4.0")
+
+
 def test_chat_events_fold_and_read_back(spark):
     log = [
         (1, 0, "message", "user", "a: ### b </turn>\n"), (1, 1, "message", "assistant", r"\### assistant: "), (1, 2, "delta", "assistant", "x"),

@@ -96,7 +96,7 @@ LICENSES = [
     ("zpl-2.1", r"zope public", r"zpl 2 1"),
 ]
 _VERSION = r"(?: (?:version |v)?\d+(?: \d+)*)?"
-#: Priority, certainty and pattern of each way to refer to a licence.
+#: Priority, certainty and pattern of each way to refer to a licence; ``name`` stands for the long or the short name.
 FORMS = {
     "identifier": (4, 1.0, r"spdx license identifier (?:{spdx})"),
     "link": (4, 0.95, r"(?:opensource|spdx) org licenses? (?:{spdx})"),
@@ -136,7 +136,10 @@ class Rule:
 
 
 def spellings(pattern: str) -> list[str]:
-    """All texts that a pattern of groups, alternatives, character sets and ``?`` matches; ``\\d`` stays as it is."""
+    """All texts that a pattern of groups, alternatives, character sets and ``?`` matches.
+
+    ``\\d`` stays as it is, and conditions on what follows are left out.
+    """
 
     def read(at: int) -> tuple[list[str], int]:
         done, own = [], [""]
@@ -144,9 +147,10 @@ def spellings(pattern: str) -> list[str]:
             if pattern[at] == "|":
                 done, own, at = done + own, [""], at + 1
                 continue
-            if pattern.startswith("(?:", at):
+            if pattern.startswith(("(?:", "(?!"), at):
+                ahead = pattern[at + 2] == "!"
                 part, at = read(at + 3)
-                at += 1
+                part, at = [""] if ahead else part, at + 1
             elif pattern[at] == "[":
                 end = pattern.index("]", at)
                 part, at = list(pattern[at + 1 : end]), end + 1
@@ -167,6 +171,15 @@ def keywords(pattern: str) -> frozenset[bytes]:
     return frozenset(word.encode() for word in told)
 
 
+def short_name(spdx: str) -> str:
+    """An SPDX identifier as people write it: MPL-2.0 is also MPL 2, MPL v2.0, MPLv2 and MPL version 2.0."""
+
+    def version(found: re.Match[str]) -> str:
+        return rf"(?: version)? ?v?{found[1]}" + (r"(?: 0|(?! \d))" if found[2] == " 0" else found[2])
+
+    return re.sub(r" (\d+)((?: \d\w*)+)", version, spdx)
+
+
 def rules() -> list[Rule]:
     """All rules, highest priority first."""
 
@@ -175,7 +188,8 @@ def rules() -> list[Rule]:
 
     out = [rule(f"phrase:{text}", label, 0, 0.8, text, text, True) for label, text in PHRASES]
     out += [rule(f"notice:{pattern}", label, *rest, pattern, pattern) for label, *rest, pattern in NOTICES]
-    for label, name, spdx in LICENSES:
+    for label, long, spdx in LICENSES:
+        name = f"{short_name(spdx)}|{long}"
         for form, (priority, certainty, pattern) in FORMS.items():
             known = spdx if "{spdx}" in pattern else name
             out.append(rule(f"{form}:{label}", label, priority, certainty, known, pattern.format(name=name, spdx=spdx)))
@@ -193,7 +207,8 @@ def detect(words: list[bytes], ordered: list[Rule]) -> list[dict]:
                 index += text.count(b" ", at, match.start())
                 at = match.start()
                 found.append((index, index + match[0].count(b" "), rule))
-    found.sort(key=lambda f: (f[0], -f[1], -f[2].priority, f[2].name))
+    # Of equal matches the one with the longer label, such as gpl-3.0 and not gpl, suppresses the others.
+    found.sort(key=lambda f: (f[0], -f[1], -f[2].priority, -len(f[2].label), f[2].name))
     out, open_ = [], []
     for first, last, rule in found:
         open_ = [o for o in open_ if o[0] >= first]
