@@ -128,6 +128,17 @@ def test_selection_keeps_held_out_good_texts(spark, words):
     assert np.mean([(i in kept) == (i % 4 > 0) for i in held_out]) > 0.97
 
 
+def test_rare_words_of_labelled_texts_do_not_raise_the_cut(spark):
+    random = np.random.default_rng(5)
+    rows = []
+    for i in range(600):
+        text = [f"w{n}" for n in random.integers(0, 3000, 100)]
+        rows.append((i, " ".join(text if i % 4 else [w if k % 12 else "%%" for k, w in enumerate(text)])))
+    labels = spark.createDataFrame([(i, i % 4 > 0) for i in range(200)], "id long, good boolean")
+    kept = {r.doc_id for r in importance.select_documents(spark.createDataFrame(rows, DOCS), labels).select("row.doc_id").collect()}
+    assert np.mean([(i in kept) == (i % 4 > 0) for i in range(200, 600)]) > 0.97
+
+
 def test_kth_largest(spark):
     values = spark.range(30_000).select((F.rand(1) * 100).alias("value"))
     stored = spark.createDataFrame(values.toPandas())

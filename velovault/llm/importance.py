@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velovault.llm.shared import PrefixHash, byte_slices, mixed, stored
@@ -54,9 +54,9 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(every[held]), pa.array(good[held])], ["bucket", "every", "good"])
 
 
-def fit_ratios(docs: DataFrame, good: DataFrame, id_col: str, text_col: str, most: int) -> np.ndarray:
-    """Log ratio of every bucket: texts whose ``id`` is in ``good`` (at most ``most`` of them) to the whole corpus."""
-    good = F.broadcast(_sample(good, most).select("id", F.lit(True).alias("good")))
+def fit_ratios(docs: DataFrame, good: DataFrame, id_col: str, text_col: str) -> np.ndarray:
+    """Log ratio of every bucket: texts whose ``id`` is in ``good``, each once, to the whole corpus."""
+    good = F.broadcast(good.select("id", F.lit(True).alias("good")))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     marked = texts.join(good, "id", "left").select("text", F.coalesce("good", F.lit(False)))
     counts = marked.mapInArrow(_counts, "bucket long, every long, good long").groupBy("bucket")
@@ -68,8 +68,10 @@ def fit_ratios(docs: DataFrame, good: DataFrame, id_col: str, text_col: str, mos
 
 
 def _sample(ids: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` of the ids, the same ones every time."""
-    return ids.where("id IS NOT NULL").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(most)
+    """At most ``most`` of the ids, the same ones every time; every fourth, from the second on, is ``held_out``."""
+    order = [F.xxhash64("id"), F.col("id")]
+    chosen = ids.where("id IS NOT NULL").select("id").distinct().orderBy(*order).limit(most)
+    return chosen.withColumn("held_out", F.row_number().over(Window.orderBy(*order)) % 4 == 2)
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray, text_col: str) -> DataFrame:
@@ -137,16 +139,16 @@ def select_documents(
 
     ``labels`` holds ``id`` and ``good`` (a boolean); at most ``most_labelled`` of
     either kind are used, chosen by hash, all other counts cover the whole corpus.
-    ``k`` is the number of documents whose weight per n-gram is on the good side of
-    the value that best parts the labelled texts; without labels of both kinds all
+    The good ones are dealt into two parts: the ratios are fitted to one, and the
+    other, whose own n-grams did not raise its weights, is parted from the bad ones.
+    The weight per n-gram that does so best is the cut, and ``k`` is the number of
+    documents that reach it. With no bad or fewer than two good labelled texts all
     rows stay. Texts without words, nulls among them, have weight one and stay.
     Repeated rows and rows without an id are judged like any others.
     """
-    good, bad = labels.where("good").select("id"), labels.where("NOT good").select("id")
-    ratios = fit_ratios(docs, good, id_col, text_col, most_labelled)
-    known = _sample(good, most_labelled).withColumn("good", F.lit(True)).unionAll(
-        _sample(bad, most_labelled).withColumn("good", F.lit(False))
-    )
+    good, bad = (_sample(labels.where(kind).select("id"), most_labelled) for kind in ("good", "NOT good"))
+    ratios = fit_ratios(docs, good.where("NOT held_out"), id_col, text_col)
+    known = good.where("held_out").select("id", F.lit(True).alias("good")).unionAll(bad.select("id", F.lit(False).alias("good")))
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
     share = F.col("log_weight") / F.greatest("n_grams", F.lit(1))
     judged = weigh(own, ratios, "text").where("n_grams > 0").select(F.col("row.good").alias("good"), share.alias("share")).toArrow()
