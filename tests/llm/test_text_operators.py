@@ -139,6 +139,13 @@ def test_rare_words_of_labelled_texts_do_not_raise_the_cut(spark):
     assert np.mean([(i in kept) == (i % 4 > 0) for i in range(200, 600)]) > 0.97
 
 
+def test_noise_of_the_draw_does_not_shrink_with_the_text(spark, words):
+    text = " ".join(words(1, 400))
+    docs = spark.createDataFrame([(i, text) for i in range(500)], DOCS)
+    keys = [r.key for r in importance.select_documents(docs, spark.createDataFrame([], "id long, good boolean")).collect()]
+    assert len(keys) == 500 and abs(np.std(keys) - math.pi / math.sqrt(6)) < 0.25
+
+
 def test_kth_largest(spark):
     values = spark.range(30_000).select((F.rand(1) * 100).alias("value"))
     stored = spark.createDataFrame(values.toPandas())

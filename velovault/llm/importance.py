@@ -2,10 +2,10 @@
 
 Words and word pairs are hashed to a fixed number of buckets. One distribution
 over the buckets is fitted to texts known to be good, another to the whole
-corpus; a document's weight is the product of their ratios. Gumbel noise is added
-to the log weights, and the highest ``k`` are selected: a draw without replacement
-in which likely texts come first. Sums grow with a text's length, so they are
-compared per n-gram.
+corpus; a document's weight is the product of their ratios. Such products grow with
+a text's length, so each ratio is first divided by the one that parts good texts
+from bad. Gumbel noise is added to the log weights, and the highest ``k`` are
+selected: a draw without replacement in which likely texts come first.
 """
 
 from __future__ import annotations
@@ -155,7 +155,8 @@ def select_documents(
     is_good, shares = (judged[c].to_numpy() for c in ("good", "share"))
     cut = best_cut(shares[is_good.astype(bool)], shares[~is_good.astype(bool)])
 
-    key = (F.col("log_weight") + gumbel(F.col(f"row.{id_col}"), seed)) / F.greatest("n_grams", F.lit(1))
+    above = F.col("log_weight") - F.col("n_grams") * F.lit(cut if math.isfinite(cut) else 0.0)
+    key = above + gumbel(F.col(f"row.{id_col}"), seed)
     weighed = weigh(docs, ratios, text_col).withColumn("key", F.when(F.col("n_grams") > 0, key).otherwise(float("inf")))
     slim = docs.select(F.col(id_col), F.col(text_col))
     keys = weigh(slim, ratios, text_col).where("n_grams > 0").select(key.alias("value"), (share >= cut).alias("likely"))
