@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 LANDING_TABLES = ("trip_csv_rows", "trip_csv_legacy", "feed_files", "weather_stations", "weather_daily")
 
 
+def tables(scale: str) -> str:
+    """The landing tables of one scale, below the folder that ``TEST_DATA_DIR`` names."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

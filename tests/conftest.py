@@ -6,15 +6,12 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def tables(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from compare import tables
 
 
 @pytest.fixture(scope="session")

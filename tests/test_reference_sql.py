@@ -10,8 +10,7 @@ import os
 
 import pytest
 
-from compare import diff, duck
-from conftest import tables
+from compare import diff, duck, tables
 from velovault import jobs
 from velovault.plans import duckdb_sql
 
