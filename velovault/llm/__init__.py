@@ -10,6 +10,9 @@
 - ``box_trees``          exact search for the highest inner products
 - ``token_lengths``      exact histogram of encoded lengths
 - ``pieces``             SentencePiece encoding and decoding
+- ``byte_pairs``         byte-level BPE encoding and decoding
+- ``whitening``          vectors whitened along their main components
+- ``phrases``            words that stand together more often than chance
 
 ``queries`` applies each of them to a folder of tables. Nothing outside this
 package imports it.

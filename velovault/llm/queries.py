@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velovault.llm import box_trees, chat, importance, license_rules, mixing, pieces, projection_forest, simhash, token_lengths
+from velovault.llm import box_trees, byte_pairs, chat, importance, license_rules, mixing, phrases, pieces, projection_forest, simhash, token_lengths, whitening
 from velovault.llm.repeated_text import without_repeats
 from velovault.llm.shared import stored
 
@@ -119,3 +119,24 @@ def encoded(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``pieces``, ``n_pieces`` and ``text``, decoded from the pieces as stored."""
     back = pieces.decode_texts(stored(pieces.encode_texts(docs), "pieces"))
     return back.select(F.col("id").alias("doc_id"), "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "text")
+
+
+def byte_pair_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes they decode to."""
+    back = byte_pairs.decode_ids(byte_pairs.encode_texts(_table(spark, tables_dir, "documents")))
+    return back.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the four main components, whitened."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"), components=4, scale=256).withColumnRenamed("id", "vec_id")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"), longest=5, least=100, top=2000)

@@ -25,7 +25,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def byte_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def byte_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """The UTF-8 bytes of a string column in slices of whole texts.
 
     Yields ``(first, last, data, ends)``: rows ``first`` to ``last`` (exclusive),
@@ -43,7 +43,7 @@ def byte_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     raw = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     first = 0
     while first < rows:
-        last = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(at, at[first] + most, "right")) - 1)
         yield first, last, raw[at[first] : at[last]], at[first : last + 1] - at[first]
         first = last
 
