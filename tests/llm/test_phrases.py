@@ -72,6 +72,6 @@ def test_no_words_give_no_rows(spark):
 
 
 def test_words_that_share_a_key_are_noticed(spark):
-    rows = [(1, 60, "en", "a"), (1, 60, "de", "a"), (2, 70, "en", "b"), (2, 50, "en", "b"), (3, 9, "en", "c"), (None, 249, "en", None)]
+    rows = [(1, 60, "en", "a"), (1, 60, "de", "a"), (2, 70, "en", "b"), (2, 50, "en", "b"), (3, 9, "en", "c"), (4, 7, "en", None)]
     found = phrases._by_key(spark.createDataFrame(rows, "key long, f long, lang string, word string"), least=100)
-    assert {(r.key, r.f, r.mixed) for r in found.collect()} == {(1, 120, True), (2, 120, False), (None, 249, None)}
+    assert {(r.key, r.f, r.mixed) for r in found.collect()} == {(1, 120, True), (2, 120, False), (4, 7, False)}

@@ -1,14 +1,15 @@
 """Phrases whose words stand together more often than chance, by vertically partitioned suffix trees.
 
 All counts come from truncated suffixes: the words from each place on, up to the
-longest phrase, the end of the piece or a word that is too rare for any phrase. Their
+longest phrase, the end of the piece or a pair of words too rare for any phrase. Their
 first words deal them out to groups that fit a task each, and every group sorts its
 own suffixes. Equal beginnings then lie together and are the nodes of a suffix tree
 that ends at the longest phrase; a node's total is how often its phrase occurs.
 
-Word counts decide the partition. A suffix belongs to its shortest prefix that ends
-in a word rarer than the memory budget, so no prefix exceeds the budget. A phrase of
-more frequent words alone is spread over groups, and its partial totals are added up.
+Counts of word pairs decide the partition. A suffix belongs to its shortest prefix
+whose last two words meet less often than the memory budget, so no prefix exceeds the
+budget. A phrase of more frequent pairs alone is spread over groups, and its partial
+totals are added up.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from velovault.llm.shared import byte_slices, mixed, stored
 
-#: Bits of the table that tells words too rare for a phrase; a power of two.
-_FILTER = 1 << 26
+#: Bits of the tables that tell words and pairs too rare for a phrase; powers of two.
+_WORD_BITS, _PAIR_BITS = 1 << 26, 1 << 28
 #: Bytes of text handled at once inside a task.
 _BYTES = 1 << 22
 #: What bytes are: 0 parts of words, 1 between words, 2 between pieces.
@@ -73,53 +74,77 @@ def _slices(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[_Words]:
 
 
 def _word_counts(texts: DataFrame, seed: int, least: int) -> DataFrame:
-    """Counts in every batch, put together by ``_by_key``; a null key counts all words of a language."""
+    """Counts in every batch, put together by ``_by_key``; a null word counts all words of its language."""
 
     def count(batches):
         for own in _slices(batches, seed):
             pairs = own.lang.astype(np.int64) * len(own.kinds.dictionary) + own.place
-            pairs, where, f = np.unique(pairs, return_index=True, return_counts=True)
+            _, where, f = np.unique(pairs, return_index=True, return_counts=True)
             lang = pa.array(own.langs, pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(own.keys[where].view(np.int64)), pa.array(f),
-                    lang.take(pa.array(own.lang[where])), own.kinds.dictionary.take(pa.array(own.place[where])).cast(pa.string()),
-                ],
-                ["key", "f", "lang", "word"],
-            )
-            total = np.bincount(own.lang, minlength=len(lang))
-            none = pa.nulls(len(lang), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(lang), pa.int64()), pa.array(total), lang, none], ["key", "f", "lang", "word"])
+            words = own.kinds.dictionary.take(pa.array(own.place[where])).cast(pa.string())
+            columns = [pa.array(own.keys[where].view(np.int64)), pa.array(f), lang.take(pa.array(own.lang[where])), words]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "f", "lang", "word"])
+            total = pa.array(np.bincount(own.lang, minlength=len(lang)))
+            keys = pa.array([xxhash.xxh64_intdigest(name, seed) >> 1 for name in own.langs], pa.int64())
+            yield pa.RecordBatch.from_arrays([keys, total, lang, pa.nulls(len(lang), pa.string())], ["key", "f", "lang", "word"])
 
     return _by_key(texts.mapInArrow(count, "key long, f long, lang string, word string"), least)
 
 
 def _by_key(found: DataFrame, least: int) -> DataFrame:
-    """Totals of the keys that occur ``least`` times and of each language, with ``mixed`` where a key has several words."""
-    word = F.struct("lang", "word")
-    of_words = found.where("key IS NOT NULL").groupBy("key").agg(F.sum("f").alias("f"), F.min(word).alias("w"), F.max(word).alias("v"))
-    of_words = of_words.where(F.col("f") >= least).select("key", "f", "w.*", (F.col("w") != F.col("v")).alias("mixed"))
-    of_langs = found.where("key IS NULL").groupBy("lang").agg(F.sum("f").alias("f"))
-    return of_words.unionByName(of_langs, allowMissingColumns=True)
-
-
-def _rare_filter(words: DataFrame) -> np.ndarray:
-    """One bit for every value of a key's last bits that some word of ``words`` has."""
-    bit = F.col("key").bitwiseAND(_FILTER - 1) + 1
-    rows = words.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()
-    bits = np.zeros((_FILTER // 32768, 4096), np.uint8)
-    for bucket, part in rows:
+    """Totals of the words that occur ``least`` times and of each language, with ``mixed`` where a key has several of them."""
+    check = F.xxhash64("lang", "word")
+    counted = found.groupBy("key").agg(
+        F.sum("f").alias("f"), F.min(F.struct("lang", "word")).alias("w"), (F.min(check) != F.max(check)).alias("mixed")
+    )
+    return counted.where((F.col("f") >= least) | F.col("w.word").isNull()).select("key", "f", "w.*", "mixed")
+
+
+def _bits(rows: DataFrame, size: int) -> np.ndarray:
+    """``size`` bits, of which those are set that the last bits of some ``key`` in ``rows`` name."""
+    bit = F.col("key").bitwiseAND(size - 1) + 1
+    found = rows.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()
+    bits = np.zeros((size // 32768, 4096), np.uint8)
+    for bucket, part in found:
         bits[bucket - 1] = np.frombuffer(part, np.uint8)
     return bits.ravel()
 
 
-def _suffixes(own: _Words, filter_bits: np.ndarray, longest: int) -> np.ndarray:
-    """One row of ``longest`` keys, padded with zeros, for each place where two frequent words meet."""
-    low = own.keys & np.uint64(_FILTER - 1)
-    frequent = (filter_bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    goes_on = own.together & frequent
-    goes_on[:-1] &= frequent[1:]
-    here = np.flatnonzero(goes_on)
+def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    low = keys & np.uint64(len(bits) * 8 - 1)
+    return (bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A number below ``_PAIR_BITS`` for two words in this order; different pairs may share it."""
+    return mixed(left + mixed(right)) & np.uint64(_PAIR_BITS - 1)
+
+
+def _meeting(own: _Words, word_bits: np.ndarray) -> np.ndarray:
+    """Places of the words that meet a next one, both of them frequent."""
+    frequent = _is_set(word_bits, own.keys)
+    return np.flatnonzero(own.together[:-1] & frequent[:-1] & frequent[1:])
+
+
+def _pair_counts(texts: DataFrame, word_bits, seed: int, least: int) -> DataFrame:
+    """``key``, ``f``: the numbers of the pairs that occur ``least`` times."""
+
+    def count(batches):
+        for own in _slices(batches, seed):
+            here = _meeting(own, word_bits.value)
+            pairs, f = np.unique(_pairs(own.keys[here], own.keys[here + 1]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(f.astype(np.int32))], ["key", "f"])
+
+    counted = texts.mapInArrow(count, "key int, f int").groupBy("key").agg(F.sum("f").alias("f"))
+    return counted.where(F.col("f") >= least).select(F.col("key").cast("long"), "f")
+
+
+def _suffixes(own: _Words, word_bits: np.ndarray, pair_bits: np.ndarray, longest: int) -> np.ndarray:
+    """One row of ``longest`` keys, padded with zeros, for each place where a frequent pair begins."""
+    here = _meeting(own, word_bits)
+    here = here[_is_set(pair_bits, _pairs(own.keys[here], own.keys[here + 1]))]
+    goes_on = np.zeros(len(own.keys), bool)
+    goes_on[here] = True
     out = np.zeros((longest, len(here)), np.uint64)
     out[0] = own.keys[here]
     alive = np.ones(len(here), bool)
@@ -131,12 +156,12 @@ def _suffixes(own: _Words, filter_bits: np.ndarray, longest: int) -> np.ndarray:
 
 
 def _groups(suffixes: np.ndarray, hot: np.ndarray, groups: int) -> np.ndarray:
-    """The group of each suffix: that of its shortest prefix of two or more words that ends in no hot word."""
+    """The group of each suffix: that of its shortest prefix that ends in no hot pair."""
     prefix = mixed(suffixes[0])
     growing = np.ones(suffixes.shape[1], bool)
     for i in range(1, len(suffixes)):
         prefix = np.where(growing, mixed(prefix + suffixes[i]), prefix)
-        growing &= np.isin(suffixes[i], hot)
+        growing &= np.isin(_pairs(suffixes[i - 1], suffixes[i]), hot)
     return prefix % np.uint64(groups)
 
 
@@ -154,16 +179,17 @@ def phrase_counts(texts: DataFrame, words: DataFrame, seed: int, longest: int, l
 
     ``words`` are the words that occur so often. ``budget`` bounds the suffixes of a group.
     """
-    spark = texts.sparkSession
-    total = words.agg(F.sum("f")).first()[0] or 0
-    groups = 1 + 2 * total // budget
-    # At most one word for every ``budget`` words of the corpus.
-    hot = np.sort(np.array([r.key for r in words.where(F.col("f") > budget).select("key").collect()], np.int64).view(np.uint64))
-    filter_bits = spark.sparkContext.broadcast(_rare_filter(words))
+    context = texts.sparkSession.sparkContext
+    word_bits = context.broadcast(_bits(words, _WORD_BITS))
+    pairs = stored(_pair_counts(texts, word_bits, seed, least), "phrase-pairs")
+    pair_bits = context.broadcast(_bits(pairs, _PAIR_BITS))
+    groups = 1 + 2 * (pairs.agg(F.sum("f")).first()[0] or 0) // budget
+    # At most one pair for every ``budget`` words of the corpus.
+    hot = np.array([r.key for r in pairs.where(F.col("f") > budget).select("key").collect()], np.uint64)
 
     def deal(batches):
         for own in _slices(batches, seed):
-            found = _suffixes(own, filter_bits.value, longest)
+            found = _suffixes(own, word_bits.value, pair_bits.value, longest)
             if not found.shape[1]:
                 continue
             group = _groups(found, hot, groups)
@@ -193,7 +219,7 @@ def phrase_counts(texts: DataFrame, words: DataFrame, seed: int, longest: int, l
             new[1:] |= found[depth, 1:] != found[depth, :-1]
             first = np.flatnonzero(new)
             if depth:
-                spread &= np.isin(found[depth], hot)
+                spread &= np.isin(_pairs(found[depth - 1], found[depth]), hot)
                 total = np.add.reduceat(counts, first)
                 node = (found[depth, first] != 0) & ((total >= least) | spread[first])
                 phrases += found[: depth + 1, first[node]].T.view(np.int64).tolist()
@@ -235,8 +261,8 @@ def collocations(
         if counted.where("mixed").isEmpty():
             break
         seed += 2  # two words share a key: give all words other keys
-    words = counted.where("key IS NOT NULL").select("key", "f", "lang", "word")
-    sizes = counted.where("key IS NULL").select("lang", F.col("f").alias("n"))
+    words = counted.where("word IS NOT NULL").select("key", "f", "lang", "word")
+    sizes = counted.where("word IS NULL").select("lang", F.col("f").alias("n"))
     phrases = stored(phrase_counts(texts, words, seed, longest, least, budget), "phrase-counts")
 
     size = F.size("phrase")
