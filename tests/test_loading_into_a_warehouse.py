@@ -43,7 +43,7 @@ def test_runs_add_only_what_is_new(spark, monkeypatch):
 
     append = Warehouse.append
 
-    def breaks_off(self, name, df):
+    def breaks_off(self, name, df, by=None):
         if name == scheduled.LOG:
             raise OSError("made up for the test")
         return append(self, name, df)
@@ -111,6 +111,37 @@ def test_trip_folder(spark, tmp_path):
     assert trips.raw_trip_view(Warehouse(spark, home)).orderBy("started_at").collect() == stored
 
 
+def test_line_breaks_in_quoted_fields(spark, tmp_path):
+    ride = 'r,2024-01-01 08:00:00,2024-01-01 08:10:00,A,{},B,member'
+    (tmp_path / "plain + one.csv").write_text("\n".join([HEADER, ride.format('"Say ""hi"", now"')]) + "\n")
+    (tmp_path / "broken.csv").write_text("\n".join([HEADER, ride.format('"First\nstreet"').replace("A", "C", 1)]) + "\n")
+    (tmp_path / "empty.csv").write_text("")
+    home = new_work_dir(spark, "line-break-test")
+    report = jobs.load_trip_folder(spark, str(tmp_path), home)
+    assert sorted(tuple(r) for r in report.collect()) == [("broken.csv", 1, 1, 0), ("empty.csv", 0, 0, 0), ("plain + one.csv", 1, 1, 0)]
+    names = {r.start_station_name for r in trips.raw_trip_view(Warehouse(spark, home)).collect()}
+    assert names == {"First\nstreet", 'Say "hi", now'}
+
+
+def test_a_new_day_leaves_the_files_of_other_days(spark, tmp_path):
+    home = new_work_dir(spark, "one-day-test")
+    for day, station in ((1, "A"), (2, "A"), (2, "C")):
+        folder = tmp_path / f"{day}{station}"
+        folder.mkdir()
+        (folder / f"{station}.csv").write_text(f"{HEADER}\nr,2024-01-0{day} 08:00:00,,{station},,B,member\nr,,,{station},,,\n")
+    day_files = lambda day: {f for f in Warehouse(spark, home).read(trips.RAW_TRIPS).inputFiles() if f"2024-01-0{day}" in f}
+    jobs.load_trip_folder(spark, str(tmp_path / "1A"), home)
+    first = day_files(1)
+    jobs.load_trip_folder(spark, str(tmp_path / "2A"), home)
+    second = day_files(2)
+    jobs.load_trip_folder(spark, str(tmp_path / "2C"), home)
+    assert first and day_files(1) == first
+    assert second and not day_files(2) & second
+    # A trip without a start has a part of its own.
+    stored = trips.raw_trip_view(Warehouse(spark, home)).groupBy("start_station_id").count().collect()
+    assert {tuple(r) for r in stored} == {("A", 3), ("C", 2)}
+
+
 def test_folder_without_trips(spark, tmp_path):
     home = new_work_dir(spark, "empty-folder-test")
     assert jobs.load_trip_folder(spark, str(tmp_path), home).count() == 0

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velovault.functions.parsing import snapshot_name_to_instant
 from velovault.operators.snapshots import all_snapshot_log, describe_files, feed_of, latest_snapshot_log, snapshot_of
-from velovault.plans import availability, demand, feeds, history, lineage, marts, operations, reports, scheduled, staging, trip_folder, trips, warehouse, weather
+from velovault.plans import availability, corrections, demand, feeds, history, lineage, marts, operations, reports, scheduled, staging, trip_folder, trips, warehouse, weather
 from velovault.plans import vault as vault_models
 from velovault.plans import snapshot_loads
 from velovault.plans.quality import record_failures, write_run_status
@@ -118,6 +119,12 @@ def load_all_snapshots(spark: SparkSession, tables_dir: str, warehouse_dir: str
     return snapshot_loads.append_all(store, log, quarantine)
 
 
+def load_feed_folder(spark: SparkSession, folder: str, warehouse_dir: str | None = None, now=dt.datetime(2024, 2, 5)) -> DataFrame:
+    """Load the newest polled directory of a landing folder into the raw feed logs; what was loaded."""
+    prepare(spark)
+    return snapshot_loads.load_feed_folder(_store(spark, "feed-folder", warehouse_dir), folder, now)
+
+
 def snapshot_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot time of every landed document and where it came from."""
     prepare(spark)
@@ -506,6 +513,13 @@ def fleet_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.fleet_in_use(trip_fields(spark, tables_dir))
 
 
+def bike_relocations(spark: SparkSession, tables_dir: str, min_km: float = 0.1) -> DataFrame:
+    """Where numbered bikes were moved without a rider, from one ride to the next."""
+    prepare(spark)
+    legacy = landing.read_table(spark, tables_dir, landing.TRIP_LEGACY)
+    return operations.bike_relocations(trips.reduce_trips(trips.normalise_trip_rows([legacy])), min_km)
+
+
 def station_rebalancing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net outflow per station and hour against the bikes last reported there."""
     prepare(spark)
@@ -669,6 +683,27 @@ def upsert_trip_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.upsert_in_load_order(_store(spark, "trip-batches"), [first, later])
 
 
+def withdraw_trip_file(spark: SparkSession, tables_dir: str, file: str = "202401-rides-p000-1.csv",
+                       warehouse_dir: str | None = None) -> DataFrame:
+    """Load all trip files, then take ``file`` back out of the raw trips and the vault; what changed per table."""
+    prepare(spark)
+    store = _store(spark, "withdrawal", warehouse_dir)
+    corrections.load_deliveries(store, trip_rows(spark, tables_dir), LOAD_DTS)
+    return corrections.withdraw_file(store, file)
+
+
+def correct_station_history(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load station information day by day as it landed, putting late snapshots in their place; one row per day."""
+    prepare(spark)
+    store = _store(spark, "corrected-history", warehouse_dir)
+    docs = describe_files(_files(spark, tables_dir)).where(F.col("parses") & (F.col("feed") == "station_information"))
+    docs = _store(spark, "corrected-history-docs").overwrite(
+        "documents", docs.select("snapshot", "ts", "doc", F.to_date("landed_at").alias("day")), by="day")
+    for (day,) in docs.select("day").distinct().orderBy("day").collect():
+        corrections.load_landing_day(store, docs.where(F.col("day") == F.lit(day)).drop("day"), day)
+    return store.read(corrections.HISTORY_LOG)
+
+
 # --- incremental vault and lineage checks ---------------------------------------------------------
 
 
@@ -724,6 +759,22 @@ def scheduled_warehouse_runs(spark: SparkSession, tables_dir: str, warehouse_dir
     return scheduled.run_log(store)
 
 
+def publish_scheduled_runs(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                           load_times: tuple[dt.datetime, ...] = RUN_TIMES) -> DataFrame:
+    """Scheduled runs that also check their staged data and publish the star schema; rows and failures per model."""
+    prepare(spark)
+    store = _store(spark, "published", warehouse_dir)
+    raw = trips.initial_load(_store(spark, "published-raw"), trip_rows(spark, tables_dir))
+    docs = _store(spark, "published-docs").overwrite("documents", full_log(spark, tables_dir))
+    files = _files(spark, tables_dir)
+    for load_time in load_times:
+        scheduled.load_run(store, raw, docs, load_time, cutoff=load_time.date())
+        polled = files.where(snapshot_name_to_instant(snapshot_of("path")) < F.lit(load_time).cast("timestamp"))
+        newest, _ = latest_snapshot_log(polled, load_time)
+        scheduled.publish_run(store, raw, docs, newest, load_time, cutoff=load_time.date())
+    return store.read(scheduled.PUBLICATIONS)
+
+
 def orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link rows whose parent hash key is missing from its hub (first-load vault)."""
     prepare(spark)

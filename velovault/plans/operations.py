@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velovault.functions.geo import haversine_km
 from velovault.functions.parsing import lenient_int, nullif_empty
 from velovault.operators.documents import station_information_elements, station_status_elements
 from velovault.plans.reports import station_key
@@ -135,3 +136,27 @@ def station_service_periods(info_docs: DataFrame) -> DataFrame:
         F.max_by("next_poll", "nr").alias("gone_by"),
         F.count(F.lit(1)).alias("snapshots"),
     ).drop("run")
+
+
+def bike_relocations(rides: DataFrame, min_km: float = 0.1) -> DataFrame:
+    """Where numbered bikes were moved without a rider, from one ride to the next.
+
+    ``rides`` has one row per ride with the bike's number in ``rideable_type``. A bike was moved
+    when a ride starts at least ``min_km`` from where the previous one ended. Without a
+    known end time or position (a NULL or zero coordinate) nothing can be said.
+    """
+    rides = rides.where(F.col("rideable_type").isNotNull() & F.col("started_at").isNotNull())
+    order = Window.partitionBy("rideable_type").orderBy("started_at", F.col("ended_at").asc_nulls_last(), "trip_id")
+    end = F.struct(F.col("ended_at").alias("at"), F.col("end_station_id").alias("station"), F.col("end_lat").alias("lat"), F.col("end_lng").alias("lng"))
+    found = rides.withColumn("left", F.lag(end).over(order)).where(F.col("started_at") > F.col("left.at"))
+    for coordinate in ("left.lat", "left.lng", "start_lat", "start_lng"):
+        found = found.where(F.col(coordinate) != 0)
+    return found.select(
+        "trip_id",
+        F.col("rideable_type").alias("bike_id"),
+        F.col("left.station").alias("from_station_id"),
+        F.col("left.at").alias("left_at"),
+        F.col("start_station_id").alias("to_station_id"),
+        F.col("started_at").alias("found_at"),
+        haversine_km("left.lat", "left.lng", "start_lat", "start_lng").alias("distance_km"),
+    ).where(F.col("distance_km") >= min_km)

@@ -2,8 +2,8 @@
 
 A run reads the feed documents that no finished run has read, and the trips up to
 its cutoff. Hubs and links gain the keys they lack, and satellites the versions that
-follow the stored ones. A run that broke off can start again: what it had written
-stays and isn't added twice. ``loaded_documents`` lists what finished runs have read.
+follow the stored ones. Readers see all tables of a run at once, and nothing of one that
+broke off; it can start again. ``loaded_documents`` lists what finished runs have read.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velovault.plans import history, staging
+from velovault.operators.quality import failing_counts
+from velovault.plans import history, staging, warehouse
 from velovault.plans import vault as models
 from velovault.plans.concurrency import run_all
+from velovault.plans.quality import STAGING_CHECKS
 from velovault.sinks.tables import Warehouse
 
 LOADED = "loaded_documents"
 LOG = "run_log"
+PUBLICATIONS = "publication_log"
 
 
 def _satellite(elements: DataFrame, stored: DataFrame | None, key: str, attributes: list[str], source: str) -> DataFrame:
@@ -61,12 +64,13 @@ def load_run(store: Warehouse, raw_trips: DataFrame, docs: DataFrame, load_time:
     def load(name):
         return store.append(name, new_rows[name](store.read(name))).count()
 
-    totals = run_all({name: (lambda n=name: load(n)) for name in models.VAULT_MODELS})
-    log = store.read(LOG)
-    before = {} if log is None else dict(log.groupBy("model").agg(F.sum("rows_added")).collect())
-    rows = [(load_time, m, totals[m] - before.get(m, 0), totals[m]) for m in models.VAULT_MODELS]
-    store.append(LOG, spark.createDataFrame(rows, "load_time timestamp, model string, rows_added bigint, rows_total bigint"))
-    store.append(LOADED, docs.select("feed", "snapshot").distinct())
+    with store.run():
+        totals = run_all({name: (lambda n=name: load(n)) for name in models.VAULT_MODELS})
+        log = store.read(LOG)
+        before = {} if log is None else dict(log.groupBy("model").agg(F.sum("rows_added")).collect())
+        rows = [(load_time, m, totals[m] - before.get(m, 0), totals[m]) for m in models.VAULT_MODELS]
+        store.append(LOG, spark.createDataFrame(rows, "load_time timestamp, model string, rows_added bigint, rows_total bigint"))
+        store.append(LOADED, docs.select("feed", "snapshot").distinct())
     stations.unpersist()
     regions.unpersist()
     return run_log(store)
@@ -77,3 +81,42 @@ def run_log(store: Warehouse) -> DataFrame:
     return store.read(LOG).groupBy("load_time", "model").agg(
         F.sum("rows_added").alias("rows_added"), F.max("rows_total").alias("rows_total")
     )
+
+
+def publish_run(
+    store: Warehouse, raw_trips: DataFrame, docs: DataFrame, newest: DataFrame, load_time: dt.datetime, cutoff: dt.date | None
+) -> None:
+    """Check what a run stages and replace both dimensions and the trip fact.
+
+    ``newest`` are the documents that the run stages, ``docs`` all that it knows. The log
+    gets a row for each staging model, with the failures of its checks, and for each
+    table, with the rows that lack a name, a region or a station. Failed
+    checks don't stop the publication. Readers get all new tables and the log at once.
+    """
+    staged = warehouse.persist_feed_staging(warehouse.staging_models(raw_trips, newest, cutoff))
+    seen = docs.where(F.col("poll_time") < F.lit(load_time).cast("timestamp"))
+    regions = staging.feed_docs(seen, "system_regions")
+    place = F.struct("snapshot", "pos")
+    region_names = history.region_versions_source(regions).groupBy("h_region_hashkey").agg(
+        F.min("region_id").alias("region_id"), F.max_by("region_name", place).alias("region_name")
+    )
+    stations = history.dim_station_current(staging.feed_docs(seen, "station_information"), regions)
+    with store.run():
+        failures = failing_counts(staged, STAGING_CHECKS).groupBy("model").agg(F.sum("failures")).collect()
+        failed = dict(map(tuple, failures))
+        tables = run_all({
+            "dim_region": lambda: store.overwrite("dim_region", region_names),
+            "dim_station": lambda: store.overwrite("dim_station", stations),
+        })
+        tables["fct_trips"] = store.overwrite("fct_trips", history.fct_trips_current(staged["stg_trips"], tables["dim_station"]))
+        lacking = {"dim_region": "region_name IS NULL", "dim_station": "region_id IS NULL",
+                   "fct_trips": "start_station_id IS NULL OR end_station_id IS NULL"}
+        counts = run_all({
+            **{m: (lambda m=m: (staged[m].count(), failed[m])) for m in staged},
+            **{m: (lambda m=m: tuple(tables[m].agg(F.count("*"), F.count_if(F.expr(lacking[m]))).first())) for m in tables},
+        })
+        rows = [(load_time, model, *counts[model]) for model in counts]
+        new = store.spark.createDataFrame(rows, "load_time timestamp, model string, rows bigint, failures bigint")
+        known = store.read(PUBLICATIONS)
+        store.overwrite(PUBLICATIONS, new if known is None else known.where(F.col("load_time") != F.lit(load_time)).unionByName(new))
+    warehouse.unpersist_staging(staged)

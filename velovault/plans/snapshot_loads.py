@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velovault.operators.snapshots import LOGGED_FEEDS
+from velovault.operators.snapshots import LOGGED_FEEDS, latest_snapshot_log
 from velovault.plans.concurrency import run_all
 from velovault.sinks.tables import Warehouse
+from velovault.sources.files import read_newest_feeds
 
 ALL_LOG = "raw_snapshot_log"
 QUARANTINE = "snapshot_quarantine"
@@ -44,6 +45,19 @@ def append_latest(store: Warehouse, log: DataFrame, rejected: DataFrame) -> Data
     return out
 
 
+def load_feed_folder(store: Warehouse, folder: str, now) -> DataFrame:
+    """Append the newest polled directory of a landing folder to the raw logs; returns what was loaded.
+
+    A document's time is its ``last_updated``, else ``now``. Older directories never fill
+    in for missing files; files that aren't valid JSON are listed in ``snapshot_rejects``.
+    A folder without polls gives no rows.
+    """
+    log, rejected = latest_snapshot_log(read_newest_feeds(store.spark, folder, LOGGED_FEEDS), now)
+    with store.run():
+        append_latest(store, log, rejected)
+        return store.overwrite("feed_folder_load", log.select("feed", "snapshot", "ts", "doc"))
+
+
 def append_all(store: Warehouse, log: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Append documents whose (feed, snapshot) is not in the log yet; quarantine the rest."""
     existing = store.read(ALL_LOG)

@@ -74,9 +74,14 @@ def _base_and_log(store: Warehouse, table: str) -> DataFrame | None:
     return rows
 
 
+def stored_trips(rows: DataFrame) -> DataFrame:
+    """The rows of the stored raw trip table that normalised rows make up."""
+    return _reduce_stored(_stored(rows))
+
+
 def initial_load(store: Warehouse, rows: DataFrame, table: str = RAW_TRIPS) -> DataFrame:
     """Write the reduced raw trip table in one pass as the store's base version."""
-    store.overwrite_partitioned(table, _reduce_stored(_stored(rows)), START_DATE)
+    store.overwrite(table, stored_trips(rows), by=START_DATE)
     return raw_trip_view(store, table)
 
 
@@ -92,36 +97,63 @@ def merge_into_store(store: Warehouse, rows: DataFrame, table: str = RAW_TRIPS)
     """
     if store.read(table) is None:
         return initial_load(store, rows, table)
-    store.append_partitioned(TRIP_LOG, _stored(rows), START_DATE)
+    store.append(TRIP_LOG, _stored(rows), by=START_DATE)
     return raw_trip_view(store, table)
 
 
-def raw_trip_view(store: Warehouse, table: str = RAW_TRIPS) -> DataFrame:
-    """The raw trip table: base version and trip log reduced to one row per trip_id."""
-    if store.read(TRIP_LOG) is None:
-        return store.read(table).select(*RAW_TRIP_COLUMNS)
-    return _reduce_stored(_base_and_log(store, table)).select(*RAW_TRIP_COLUMNS)
+def raw_trip_view(store: Warehouse, table: str = RAW_TRIPS, where=None) -> DataFrame:
+    """The raw trip table: base version and trip log reduced to one row per trip_id.
+
+    ``where`` may select start days.
+    """
+    if not _has_log(store):
+        stored = store.read(table)
+        return (stored if where is None else stored.where(where)).select(*RAW_TRIP_COLUMNS)
+    rows = _base_and_log(store, table)
+    return _reduce_stored(rows if where is None else rows.where(where)).select(*RAW_TRIP_COLUMNS)
+
+
+def _has_log(store: Warehouse) -> bool:
+    """Whether loads have come in since the base version was written."""
+    return bool(store.folders(TRIP_LOG))
 
 
 def compact_raw_trips(store: Warehouse, table: str = RAW_TRIPS) -> DataFrame:
     """Fold the trip log into a new base version and start an empty log version.
 
-    Nothing is deleted: the previous base and log versions stay on disk.
+    Readers see both changes at once. Nothing is deleted: the previous files stay on disk.
     """
-    log = store.read(TRIP_LOG)
-    if log is None:
+    if not _has_log(store):
         return store.read(table).select(*RAW_TRIP_COLUMNS)
-    written = store.overwrite_partitioned(table, _reduce_stored(_base_and_log(store, table)), START_DATE)
-    store.overwrite_partitioned(TRIP_LOG, log.limit(0), START_DATE)
+    with store.run():
+        written = store.overwrite(table, _reduce_stored(_base_and_log(store, table)), by=START_DATE)
+        store.empty(TRIP_LOG)
     return written.select(*RAW_TRIP_COLUMNS)
 
 
-def replace_raw_trips(store: Warehouse, rows: DataFrame, table: str = RAW_TRIPS) -> None:
-    """Write ``rows``, one per trip, as the new base version; what the log held is part of them."""
-    store.overwrite_partitioned(table, _stored(rows), START_DATE)
-    log = store.read(TRIP_LOG)
-    if log is not None:
-        store.overwrite_partitioned(TRIP_LOG, log.limit(0), START_DATE)
+def start_days(rows: DataFrame) -> list:
+    """The UTC days on which the trips in ``rows`` start; None stands for trips without a start."""
+    return [r[0] for r in rows.select(F.to_date("started_at")).distinct().collect()]
+
+
+def trips_of_days(store: Warehouse, days: list, table: str = RAW_TRIPS) -> DataFrame:
+    """The stored trips that start on ``days``, read from the files of these days alone."""
+    day = F.col(START_DATE)
+    # Equality with a list never holds for NULL.
+    on_days = day.isin([d for d in days if d is not None])
+    return raw_trip_view(store, table, on_days | day.isNull() if None in days else on_days)
+
+
+def upsert_by_day(store: Warehouse, rows: DataFrame, days: list, table: str = RAW_TRIPS) -> None:
+    """Upsert ``rows``, which start on ``days``: known trips get a new duration and source file only.
+
+    A trip's start is part of its id, so the files of all other days stay as they are.
+    ``source_file`` may be a path; its last part is kept.
+    """
+    compact_raw_trips(store, table)
+    merged = merge_in_load_order(trips_of_days(store, days, table), rows)
+    merged = merged.withColumn("source_file", F.element_at(F.split("source_file", "/"), -1))
+    store.replace_parts(table, _stored(merged), days)
 
 
 def upsert_in_load_order(store: Warehouse, batches: list[DataFrame], table: str = RAW_TRIPS) -> DataFrame:

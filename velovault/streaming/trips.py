@@ -11,6 +11,8 @@ load over all files whatever the arrival order or batch sizes.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def start_trip_file_stream(
     arrivals = reader.load(landing_dir).select(F.col("_metadata.file_path").alias("file_path"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        paths = [r["file_path"] for r in df.distinct().collect()]
+        paths = [unquote(r["file_path"]) for r in df.distinct().collect()]
         if not paths:
             return
         rows = trips.normalise_trip_rows(read_trip_csvs(spark, paths))
