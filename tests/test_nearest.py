@@ -33,3 +33,10 @@ def test_matches_brute_force(spark):
         assert got[pid][0] == best[1], pid
         assert math.isclose(got[pid][1], best[0], rel_tol=1e-9, abs_tol=1e-9)
     assert got["q1"][0] == "w899"
+
+
+def test_candidates_of_other_groups_do_not_count(spark):
+    points = spark.createDataFrame([(1, "a", 40.0, -74.0), (2, "b", 40.0, -74.0), (3, "c", 40.0, -74.0)], "pid int, day string, lat double, lon double")
+    candidates = spark.createDataFrame([("x", "a", 41.0, -74.0), ("y", "b", 40.0, -74.1), ("z", "a", 10.0, 9.0)], "cid string, day string, lat double, lon double")
+    found = nearest(points, candidates, "pid", "lat", "lon", "cid", "lat", "lon", within="day").collect()
+    assert {(r.pid, r.cid) for r in found} == {(1, "x"), (2, "y")}

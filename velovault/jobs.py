@@ -406,6 +406,12 @@ def station_outage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return availability.station_outage_episodes(_timeline(spark, tables_dir))
 
 
+def station_detours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a rider must go when a station has no bike or no dock, per status snapshot."""
+    prepare(spark)
+    return availability.station_detours(_timeline(spark, tables_dir), _log_feed(spark, tables_dir, "station_information"))
+
+
 def station_capacity_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean bikes against published capacity per station and day."""
     prepare(spark)

@@ -42,17 +42,20 @@ def nearest(
     cand_lat: str,
     cand_lon: str,
     levels=GRID_LEVELS,
+    within: str | None = None,
 ) -> DataFrame:
     """For each point, the nearest candidate: ``point_id``, ``cand_id``, ``distance_km``.
 
     Points without coordinates are dropped. ``candidates`` is joined by cell,
-    so only candidates in nearby cells are ever compared with a point.
+    so only candidates in nearby cells are ever compared with a point. ``within`` names a
+    column of both sides whose values have to be equal.
     """
+    own = F.lit(0) if within is None else F.col(within)
     pts = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()).select(
-        F.col(point_id).alias("__pid"), F.col(point_lat).alias("__plat"), F.col(point_lon).alias("__plon")
+        F.col(point_id).alias("__pid"), F.col(point_lat).alias("__plat"), F.col(point_lon).alias("__plon"), own.alias("__pg")
     )
     cands = candidates.where(F.col(cand_lat).isNotNull() & F.col(cand_lon).isNotNull()).select(
-        F.col(cand_id).alias("__cid"), F.col(cand_lat).alias("__clat"), F.col(cand_lon).alias("__clon")
+        F.col(cand_id).alias("__cid"), F.col(cand_lat).alias("__clat"), F.col(cand_lon).alias("__clon"), own.alias("__cg")
     )
     checkpoint_root(points.sparkSession)
     resolved = []
@@ -76,7 +79,9 @@ def nearest(
             F.pmod(F.col("__pcx") + F.col("__dx"), F.lit(ncols)).alias("__qx"),
         ).dropDuplicates(["__pid", "__qy", "__qx"])
         joined = probes.join(
-            cell_cands, (F.col("__qy") == F.col("__cy")) & (F.col("__qx") == F.col("__cx")), "inner"
+            cell_cands,
+            (F.col("__qy") == F.col("__cy")) & (F.col("__qx") == F.col("__cx")) & (F.col("__pg") == F.col("__cg")),
+            "inner",
         ).select(
             "__pid", "__plat", "__plon", "__pcy", "__pcx", "__cid",
             haversine_km("__plat", "__plon", "__clat", "__clon").alias("__d"),

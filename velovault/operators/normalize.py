@@ -12,7 +12,7 @@ never matters:
 4. time and coordinate parsing (lenient, bad values become NULL)
 5. ``duration_seconds``   whole seconds, truncated toward zero, 0 if a time
                           is missing
-6. ``conform``            add absent columns as typed NULLs, fixed order
+6. absent columns are added as typed NULLs, in a fixed order
 7. ``trip_id``            content-derived MD5 key
 """
 
@@ -105,17 +105,6 @@ def recode_rider(c) -> F.Column:
     return out
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Keep ``schema``'s columns in order, adding absent ones as typed NULLs."""
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
 def normalise_trips(df: DataFrame, aliases=TRIP_HEADER_ALIASES, keep_raw: bool = False) -> DataFrame:
     """One typed raw trip row per input row, repeated rows kept.
 

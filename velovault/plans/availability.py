@@ -6,6 +6,7 @@
 - ``station_capacity_utilisation``   average bikes against published capacity
 - ``station_region_changes``         region moves in station information
 - ``station_rental_methods``         one row per rental method per snapshot
+- ``station_detours``                nearest station that helps where one is empty or full
 
 Status values are typed leniently here (a report should not die on one bad
 value; ``validate_snapshot_files`` lists such files). Windows are per
@@ -14,11 +15,12 @@ station, ordered by poll time, so a task holds one station's polls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velovault.functions.parsing import lenient_boolean, lenient_int, nullif_empty, snapshot_name_to_instant
+from velovault.functions.parsing import lenient_boolean, lenient_double, lenient_int, nullif_empty, snapshot_name_to_instant
 from velovault.operators.documents import station_information_elements, station_status_elements
+from velovault.operators.nearest import GRID_LEVELS, nearest
 
 
 def station_availability_timeline(status_docs: DataFrame) -> DataFrame:
@@ -34,6 +36,7 @@ def station_availability_timeline(status_docs: DataFrame) -> DataFrame:
         lenient_int("e.num_ebikes_available").alias("ebikes"),
         docks.alias("docks"),
         lenient_boolean("e.is_renting").alias("is_renting"),
+        lenient_boolean("e.is_returning").alias("is_returning"),
         F.when(total > 0, bikes.cast("double") / total).alias("fill_ratio"),
         "pos",
     )
@@ -137,3 +140,32 @@ def station_rental_methods(info_docs: DataFrame) -> DataFrame:
     ).select("snapshot", "station_id", "short_name", (F.col("__p") + 1).cast("int").alias("pos"), "method").where(
         F.col("method").isNotNull()
     )
+
+
+def station_detours(timeline: DataFrame, info_docs: DataFrame) -> DataFrame:
+    """For each station without a bike or a dock to offer, the nearest one of the same snapshot that offers it.
+
+    ``need`` is ``bike`` or ``dock``. Stations that no snapshot places, or that report no count, are left
+    out. Stations near enough to each other share a grid cell of about a kilometre; only
+    where none of the neighbouring cells helps does the search go on in larger ones.
+    """
+    el = station_information_elements(info_docs, keep=("snapshot",)).where(F.col("e.station_id").isNotNull())
+    first = el.groupBy("snapshot", F.col("e.station_id").alias("station_id")).agg(F.min_by("e", "pos").alias("e"))
+    places = first.select("snapshot", "station_id", lenient_double("e.lat").alias("lat"), lenient_double("e.lon").alias("lon"))
+    placed = places.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    stations = first_per_station_snapshot(timeline).join(placed, ["snapshot", "station_id"])
+
+    def side(need: str, count: str, flag: str) -> Column:
+        open_ = F.coalesce(F.col(flag), F.lit(True))
+        return F.struct(F.lit(need).alias("need"), F.col(count).isNotNull().alias("known"), ((F.col(count) > 0) & open_).alias("offers"))
+
+    sides = F.array(side("bike", "bikes", "is_renting"), side("dock", "docks", "is_returning"))
+    rows = stations.select("snapshot", "station_id", "lat", "lon", F.explode(sides).alias("s")).where("s.known")
+    rows = rows.select("snapshot", "station_id", "lat", "lon", "s.need", "s.offers", F.concat_ws(" ", "s.need", "snapshot").alias("place"))
+    asking = rows.where(~F.col("offers")).withColumn("point", F.struct("snapshot", "station_id", "need"))
+    found = nearest(
+        asking, rows.where("offers").withColumnRenamed("station_id", "other_station_id"), "point", "lat", "lon",
+        "other_station_id", "lat", "lon", levels=(0.01, *GRID_LEVELS), within="place",
+    ).select("point.*", "other_station_id", "distance_km")
+    keys = ["snapshot", "station_id", "need"]
+    return asking.select(*keys).join(found, keys, "left").select(*keys, "other_station_id", "distance_km")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -122,11 +121,22 @@ def station_usage_groups(trips: DataFrame, k: int = 4) -> DataFrame:
 
 
 def _k_means(stations: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    """The group of each station; starts anew from other centres while a group stays empty."""
-    points = profiles.withColumn("features", array_to_vector("profile")).persist()
-    for seed in itertools.count(1):
-        fit = KMeans(k=k, maxIter=200, tol=0.0, seed=seed, weightCol="weight", predictionCol="usage_group").fit(points)
-        grouped = fit.transform(stations.withColumn("features", array_to_vector("profile")))
-        if grouped.select("usage_group").distinct().count() == k:
-            points.unpersist()
+    """The group of each station; a group that stays empty takes over the profile farthest from its own centre."""
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    fit = KMeans(k=k, maxIter=200, tol=0.0, seed=1, weightCol="weight", predictionCol="usage_group").fit(points)
+    grouped = fit.transform(stations.withColumn("features", array_to_vector("profile"))).drop("features")
+    centres = [[float(x) for x in centre] for centre in fit.clusterCenters()]
+    centre = F.element_at(F.array(*[F.array(*map(F.lit, c)) for c in centres]), F.col("usage_group") + 1)
+    squares = F.transform(F.arrays_zip("profile", centre.alias("centre")), lambda p: F.pow(p["profile"] - p["centre"], F.lit(2)))
+    far = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    while True:
+        # There are more profiles than groups, so while a group is empty another one has several.
+        groups = grouped.groupBy("usage_group").agg(
+            F.max(F.struct(far.alias("far"), "profile")).alias("farthest"), F.count_distinct("profile").alias("profiles")
+        ).collect()
+        empty = set(range(k)) - {g.usage_group for g in groups}
+        if not empty:
             return grouped
+        taken = max((g for g in groups if g.profiles > 1), key=lambda g: g.farthest.far).farthest.profile
+        moved = F.col("profile") == F.array(*map(F.lit, taken))
+        grouped = grouped.withColumn("usage_group", F.when(moved, F.lit(min(empty))).otherwise(F.col("usage_group")))

@@ -128,29 +128,6 @@ def _load_and_compact_trips(store: Warehouse, trip_rows: DataFrame) -> DataFrame
     return store.read(trip_plans.RAW_TRIPS).drop("first_file")
 
 
-def publish_marts(store: Warehouse) -> dict[str, DataFrame]:
-    """Rebuild both dimensions in full and define the fact view over them."""
-    out = run_all(
-        {
-            "dim_region": lambda: store.overwrite(
-                "dim_region", marts.dim_region(store.read("hub_region"), store.read("sat_region_information"))
-            ),
-            "dim_station": lambda: store.overwrite(
-                "dim_station",
-                marts.dim_station(
-                    store.read("hub_station"), store.read("sat_station_information"),
-                    store.read("link_station_region"), store.read("hub_region"),
-                ),
-            ),
-        }
-    )
-    out["fct_trips"] = marts.fct_trips(
-        store.read("sat_trip_informations"), store.read("link_trip_start_station"),
-        store.read("link_trip_end_station"), out["dim_station"],
-    )
-    return out
-
-
 @dataclass
 class BuildResult:
     models: dict[str, DataFrame] = field(default_factory=dict)
