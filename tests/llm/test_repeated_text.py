@@ -76,6 +76,13 @@ def test_empty_repeated_and_clashing(spark, words):
     assert sorted((r.n_removed, r.row.kept) for r in rows) == [(0, 7), (0, 8), (0, 9)]
 
 
+def test_different_texts_under_one_id(spark, words):
+    text = " ".join(words(3, 200))
+    rows = spark.createDataFrame([(1, text + text), (1, "short"), (2, text[:300])], "doc_id long, text string")
+    got = {(r.n_bytes, r.n_removed) for r in without_repeats(rows).collect()}
+    assert got == {(2 * len(text), len(text)), (5, 0), (300, 300)}
+
+
 def test_suffix_ranks_follow_the_strings():
     data = np.random.default_rng(0).integers(0, 2, 3000).astype(np.uint8)
     ranks = suffix_ranks(data, 40)

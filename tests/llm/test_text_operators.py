@@ -61,7 +61,8 @@ def test_every_spelling_of_a_licence_is_found():
     ordered = license_rules.rules()
     for label, name, spdx in license_rules.LICENSES:
         for text in license_rules.spellings(f"{name}|{license_rules.short_name(spdx)}".replace(r"\d", "2")):
-            found = license_rules.detect(f"licensed under {text}".encode().split(), ordered)
+            behind = " license" if label in license_rules._PLAIN_NAMES else ""
+            found = license_rules.detect(f"licensed under {text}{behind}".encode().split(), ordered)
             assert label in {f["label"] for f in found}, text
     for text, label in [
         ("Licensed under AGPLv3", "agpl-3.0"), ("Licensed under LGPLv3", "lgpl"), ("Zero Clause BSD License", "0bsd"),
@@ -72,6 +73,20 @@ def test_every_spelling_of_a_licence_is_found():
         assert licence_labels(text) == {label}, text
 
 
+def test_licence_texts_and_everyday_words():
+    """Openings of licence texts, and made-up sentences that speak of no licence."""
+    copying = "obtaining a copy of this software and associated documentation files"
+    for text, label in [
+        (f"Permission is hereby granted, free of charge, to any person {copying}", "mit"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+        ("licensed under the Python license", "psf-2.0"),
+    ]:
+        assert licence_labels(text) == {label}
+    for text in ("covered under fair use", "covered under intel from the agency", "driver license python", "redistribution of forms"):
+        assert not licence_labels(text)
+
+
 def test_short_licence_names():
     for text, label in [
         ("erheat$$$ thonhare.***\nLicensed under CC BY-NC 4.0.", "cc-by-nc-4.0"), ("Licensed under MPL 2.0", "mpl-2.0"),

@@ -107,8 +107,15 @@ FORMS = {
 }
 #: Phrases whose every place is reported, suppressed or not.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
-#: Other notices: label, priority, certainty and pattern.
+#: Other notices: label, priority, certainty and pattern. The first ones open the texts of licences that seldom name themselves.
 NOTICES = [
+    ("mit", 3, 0.9, r"permission is hereby granted free of charge to any person obtaining a copy of this software and"
+     r" associated documentation files"),
+    ("bsl-1.0", 3, 0.9, r"permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software"),
+    ("bsd", 3, 0.9, r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("isc", 3, 0.9, r"permission to use copy modify and(?: or)? distribute this software(?: and its documentation)? for any purpose"
+     r" with or without fee is hereby granted"),
+    ("zlib", 3, 0.9, r"this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
     ("public-domain", 2, 0.7, r"(?:in|into|to) the public domain"),
     ("proprietary", 1, 0.5, r"all rights reserved"),
     ("proprietary", 2, 0.8, r"(?:proprietary and confidential|confidential and proprietary)"),
@@ -118,8 +125,10 @@ NOTICES = [
 _EVERYDAY = frozenset(
     "and clause common free later licence license new only open original public software source university version without".split()
 )
+#: Licences named by everyday words. They need the word licence behind the name.
+_PLAIN_NAMES = frozenset("elastic-2.0 fair icu intel openssl php-3.01 postgresql psf-2.0 ruby unicode-3.0 vim".split())
 #: A text with none of these words has no rule that could match.
-_GATE = (b"licen", b"spdx", b"under", b"domain", b"reserved", b"confidential", b"warrant")
+_GATE = (b"licen", b"spdx", b"under", b"domain", b"reserved", b"confidential", b"warrant", b"permi", b"liable")
 #: Lower-cases A to Z and turns all other ASCII but digits and letters into spaces.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -191,6 +200,10 @@ def rules() -> list[Rule]:
     for label, long, spdx in LICENSES:
         name = f"{short_name(spdx)}|{long}"
         for form, (priority, certainty, pattern) in FORMS.items():
+            if label in _PLAIN_NAMES and form in ("notice", "field"):
+                if form == "field":
+                    continue
+                pattern = pattern.replace("(?: licen[sc]e)?", " licen[sc]e")
             known = spdx if "{spdx}" in pattern else name
             out.append(rule(f"{form}:{label}", label, priority, certainty, known, pattern.format(name=name, spdx=spdx)))
     return sorted(out, key=lambda r: -r.priority)

@@ -101,7 +101,11 @@ def _entries(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             fields = own.flatten()
             trigger, start, strings, common = (c.to_numpy(zero_copy_only=False) for c in fields.flatten())
             ids = np.repeat(batch.column(0).to_numpy()[first:last], many)
-            begin = start.astype(np.int64) + np.repeat(at[:-1], many)
+            base = np.repeat(at[:-1], many)
+            begin = start.astype(np.int64) + base
+            # Places found in a longer text of the same id may lie behind the end of this one.
+            inside = begin + strings + (length - 1) <= np.repeat(at[1:], many)
+            trigger, strings, common, ids, base, begin = (c[inside] for c in (trigger, strings, common, ids, base, begin))
             split = np.where(common, strings, 1)
             size = np.where(common, 1, strings)
             begin = ranges(begin, split)
@@ -111,7 +115,7 @@ def _entries(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 sums = PrefixHash(data)
                 trigger = trigger.copy()
                 trigger[common] = sums.of(begin[common], begin[common] + length).view(np.int64)
-            place = begin - np.repeat(np.repeat(at[:-1], many), split)
+            place = begin - np.repeat(base, split)
             bytes_each = size + length - 1
             ends = np.concatenate([[0], np.cumsum(bytes_each)]).astype(np.int32)
             text = data[ranges(begin, bytes_each)]
