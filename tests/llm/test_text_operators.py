@@ -114,6 +114,37 @@ def test_chat_events_fold_and_read_back(spark):
     }
 
 
+def folded(events):
+    kept = []
+    for _, event, role, text in events:
+        mine = [i for i, m in enumerate(kept) if m[0] == role]
+        if event == "delta" and kept and kept[-1][0] == role:
+            kept[-1] = (role, kept[-1][1] + text)
+        elif event == "edit" and mine:
+            kept[mine[-1]] = (role, text)
+        elif event == "regenerate" and mine:
+            kept[mine[-1]:] = [(role, text)]
+        else:
+            kept.append((role, text))
+    return kept
+
+
+def test_random_chat_logs_fold_like_a_loop(spark):
+    # Made-up logs: any event can follow any other, and one conversation streams 3000 pieces.
+    random = np.random.default_rng(11)
+    kinds, roles = ["message", "delta", "delta", "edit", "regenerate"], ["user", "assistant", "tool"]
+    logs = {
+        c: [(i, kinds[random.integers(3 if c % 3 == 0 else 5)], roles[random.integers(3)], f"<{i}>\n") for i in range(random.integers(1, 30))]
+        for c in range(120)
+    }
+    logs[500] = [(0, "delta", "user", "")] + [(i, "delta", "assistant", "word " * 20) for i in range(1, 3000)]
+    rows = [(c, *e) for c, log in logs.items() for e in log]
+    events = spark.createDataFrame(rows, "conv_id long, seq int, event string, role string, text string").repartition(5, "text")
+    got = {r.id: [tuple(m) for m in r.messages] for r in chat.rebuilt(events).collect()}
+    assert got == {c: folded(log) for c, log in logs.items()}
+    assert chat.rendered(chat.rebuilt(events.limit(0))).count() == 0
+
+
 def test_mix_follows_the_weights(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 5000, "big").when(F.col("id") < 5900, "small").alias("source"), F.lit(1).alias("rate")

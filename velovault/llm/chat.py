@@ -8,12 +8,9 @@ strings inside texts are escaped, so that the output can be read back exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: What an event does to the messages before it: add one, extend the last one, replace the text of
-#: the last one, or replace the last one and take back all that followed the turn it answers.
-EVENTS = ("message", "delta", "edit", "regenerate")
 HEAD, BREAK, END = "### ", ": ", " </turn>\n"
 _MESSAGE = "array<struct<role:string,text:string>>"
 
@@ -40,24 +37,34 @@ def rebuilt(events: DataFrame, id_col: str = "conv_id", order_col: str = "seq")
     texts count as empty. Repeated rows are events of their own. A conversation is
     one row of the result, and its messages have to fit one.
     """
-    event = F.struct(
+    in_order = Window.partitionBy("id").orderBy("at", "role", "text", "event")
+    log = events.select(
+        F.col(id_col).alias("id"),
         F.col(order_col).alias("at"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce("event", F.lit("message")).alias("event"),
+        *[F.coalesce(name, F.lit(empty)).alias(name) for name, empty in (("role", ""), ("text", ""), ("event", "message"))],
+    ).select("*", F.row_number().over(in_order).alias("place"), F.lag(F.struct("role", "event")).over(in_order).alias("last"))
+    # What a stream adds is joined once, not piece by piece. An edited message need not be the last one,
+    # so that only the fold can tell what a delta after an edit extends.
+    extends = (F.col("event") == "delta") & (F.col("last.role") == F.col("role")) & (F.col("last.event") != "edit")
+    step = F.count_if(~F.coalesce(extends, F.lit(False))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    pieces = F.array_sort(F.collect_list(F.struct("place", "text")))
+    steps = log.withColumn("step", step).groupBy("id", "step").agg(
+        F.min("role").alias("role"),
+        F.array_join(F.transform(pieces, lambda x: x["text"]), "").alias("text"),
+        F.min_by("event", "place").alias("event"),
     )
-    ordered = events.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(event)).alias("events"))
+    ordered = steps.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("step", "role", "text", "event"))).alias("events"))
 
     def fold(kept: Column, e: Column) -> Column:
         new = F.struct(e["role"].alias("role"), e["text"].alias("text"))
-        last = F.element_at(kept, -1)
+        last = F.try_element_at(kept, F.lit(-1))
         longer = F.struct(e["role"].alias("role"), F.concat(last["text"], e["text"]).alias("text"))
         numbered = F.transform(kept, lambda m, i: F.when(m["role"] == e["role"], i + 1).otherwise(0))
         at = F.coalesce(F.array_max(numbered), F.lit(0))
         before = F.slice(kept, F.lit(1), F.greatest(at - 1, F.lit(0)))
         after = F.slice(kept, at + 1, F.size(kept))
         return (
-            F.when((e["event"] == "delta") & (F.size(kept) > 0) & (F.try_element_at(kept, F.lit(-1))["role"] == e["role"]),
+            F.when((e["event"] == "delta") & (last["role"] == e["role"]),
                    F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(longer)))
             .when((e["event"] == "edit") & (at > 0), F.concat(before, F.array(new), after))
             .when((e["event"] == "regenerate") & (at > 0), F.concat(before, F.array(new)))
@@ -66,8 +73,8 @@ def rebuilt(events: DataFrame, id_col: str = "conv_id", order_col: str = "seq")
 
     plain = F.transform("events", lambda e: F.struct(e["role"].alias("role"), e["text"].alias("text")))
     folded = F.aggregate("events", F.array().cast(_MESSAGE), fold)
-    # Most logs hold whole messages only, and then nothing has to be folded.
-    changes = F.exists("events", lambda e: e["event"].isin(*EVENTS[1:]))
+    # Without edits and regenerated answers every step is a message already.
+    changes = F.exists("events", lambda e: e["event"].isin("edit", "regenerate"))
     return ordered.select("id", F.when(changes, folded).otherwise(plain).alias("messages"))
 
 

@@ -78,13 +78,12 @@ def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def formatted_turns(conversations: DataFrame) -> DataFrame:
+def formatted_turns(events: DataFrame) -> DataFrame:
     """Digests of what reads back from the rendered conversations: all turns, and the text under the loss mask.
 
-    ``conversations`` holds whole messages: ``conv_id``, ``turn``, ``role``, ``text``.
+    ``events`` is a chat log: ``conv_id``, ``seq``, ``event``, ``role``, ``text``.
     """
-    events = conversations.select("conv_id", "turn", F.lit("message").alias("event"), "role", "text")
-    texts = chat.rendered(chat.rebuilt(events, order_col="turn"))
+    texts = chat.rendered(chat.rebuilt(events))
     turns = chat.read_back(F.col("formatted"))
     learned = chat.learned_text(F.col("formatted"), F.col("loss_spans"))
     back = texts.select("id", "formatted", turns.alias("turns"), learned.alias("learned"))
