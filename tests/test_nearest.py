@@ -40,3 +40,21 @@ def test_candidates_of_other_groups_do_not_count(spark):
     candidates = spark.createDataFrame([("x", "a", 41.0, -74.0), ("y", "b", 40.0, -74.1), ("z", "a", 10.0, 9.0)], "cid string, day string, lat double, lon double")
     found = nearest(points, candidates, "pid", "lat", "lon", "cid", "lat", "lon", within="day").collect()
     assert {(r.pid, r.cid) for r in found} == {(1, "x"), (2, "y")}
+
+
+def test_many_points_far_from_every_candidate(spark):
+    rnd = random.Random(3)
+    cands = [(i, 40.7 + rnd.gauss(0, 0.05), -74 + rnd.gauss(0, 0.05)) for i in range(300)]
+    cands += [(300, 90.0, 0.0), (301, -90.0, 50.0), (302, 0.0, 180.0), (303, 0.0, -180.0), (304, -35.0, 36.0)]
+    points = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(1500)] + [(1500, 0.0, 180.0), (1501, -90.0, -180.0)]
+    found = nearest(
+        spark.createDataFrame(points, "pid int, lat double, lon double"), spark.createDataFrame(cands, "cid int, lat double, lon double"),
+        "pid", "lat", "lon", "cid", "lat", "lon",
+    )
+    got = {r.pid: (r.cid, r.distance_km) for r in found.collect()}
+    assert len(got) == len(points)
+    for pid, lat, lon in points:
+        best = min(haversine(lat, lon, b, c) for _, b, c in cands)
+        cid, distance = got[pid]
+        assert math.isclose(distance, best, abs_tol=1e-6) and math.isclose(haversine(lat, lon, *cands[cid][1:]), best, abs_tol=1e-6)
+    assert got[1500][0] == 302

@@ -1,35 +1,62 @@
 """Exact nearest neighbour on the sphere without pairing every point with every candidate.
 
-Candidates are placed in latitude/longitude grid cells. A point is joined
-(equi-join on cell ids) only with candidates in its own and the eight
-surrounding cells. The best of those is provably the global nearest when its
-distance does not exceed the point's distance to the edge of that 3x3
-block: the shortest path to any point outside the block must cross a
-parallel (at least the latitude gap times R) or a meridian (at least
-``R * asin(|sin dlon| * cos lat)``). Points that cannot be proven move on to
-the next, coarser grid; the last grid is one cell wide, which always proves.
+Candidates are indexed by the cells they occupy, on grids from 36 degrees down to
+a 36th of a degree (three kilometres). Each occupied cell knows the box that its
+candidates fill and one of them. A point descends from the whole globe: on every
+grid it keeps the cells whose box is no farther away than the nearest candidate
+known so far, and goes on with the occupied cells inside them. However far away
+the nearest candidate is, a point meets those of a few small cells only.
 Ties in distance go to the smallest candidate id.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velovault.functions.geo import EARTH_RADIUS_KM, haversine_km
-from velovault.session import checkpoint_root
 
-# Grid cell sizes in degrees, finest first; each divides 180 and 360 so cells
-# tile the sphere exactly, and the last level is one cell covering the globe.
-GRID_LEVELS = (0.25, 1.0, 5.0, 15.0, 45.0, 360.0)
+CELLS_A_DEGREE = 36
+#: Cells of one grid along each side of a cell of the next coarser grid.
+SPLIT = 6
+GRIDS = 5
+#: Grids of the whole globe that can't have more than 90,000 cells, and so can always be broadcast.
+SMALL_GRIDS = 3
+#: Distances to boxes and to candidates are computed in different ways and rounded differently.
+SLACK_KM = 0.001
+
+
+def _coarser(name: str) -> Column:
+    return F.floor(F.col(name) / SPLIT)
+
+
+def _grids(candidates: DataFrame, keys: list[str]) -> list[DataFrame]:
+    """The occupied cells of every grid, coarsest first, with the cell of the grid above (``up_y``, ``up_x``)."""
+    one = F.struct("cid", "clat", "clon")
+    parts = {"south": F.min("clat"), "north": F.max("clat"), "west": F.min("clon"), "east": F.max("clon"), "one": F.min(one)}
+    grids = [candidates.groupBy(*keys, "y", "x").agg(*[c.alias(name) for name, c in parts.items()])]
+    merged = [F.min("south"), F.max("north"), F.min("west"), F.max("east"), F.min("one")]
+    for _ in range(GRIDS - 1):
+        cells = grids[0].groupBy(*keys, _coarser("y").alias("y"), _coarser("x").alias("x"))
+        grids.insert(0, cells.agg(*[c.alias(name) for name, c in zip(parts, merged)]))
+    return [g.withColumns({"up_y": _coarser("y"), "up_x": _coarser("x")}) for g in grids]
+
+
+def _box_km() -> Column:
+    """No more than the distance from the point to anything in the box.
+
+    A path into the box has to cross the box's nearer parallel and its nearer meridian.
+    """
+    north_south = F.radians(F.greatest(F.col("south") - F.col("plat"), F.col("plat") - F.col("north"), F.lit(0.0)))
 
+    def to_meridian(edge: str) -> Column:
+        apart = F.abs(F.col("plon") - F.col(edge))
+        turn = F.least(apart, 360 - apart, F.lit(90.0))  # beyond a quarter turn the way leads over a pole
+        return F.asin(F.sin(F.radians(turn)) * F.cos(F.radians("plat")))
 
-def _cells(lat, lon, size):
-    cy = F.floor((lat + F.lit(90.0)) / F.lit(size)).cast("long")
-    cx = F.floor((lon + F.lit(180.0)) / F.lit(size)).cast("long")
-    return cy, cx
+    beside = F.col("plon").between(F.col("west"), F.col("east"))
+    east_west = F.when(beside, 0.0).otherwise(F.least(to_meridian("west"), to_meridian("east")))
+    return F.greatest(north_south, east_west) * EARTH_RADIUS_KM
 
 
 def nearest(
@@ -41,89 +68,31 @@ def nearest(
     cand_id: str,
     cand_lat: str,
     cand_lon: str,
-    levels=GRID_LEVELS,
     within: str | None = None,
 ) -> DataFrame:
     """For each point, the nearest candidate: ``point_id``, ``cand_id``, ``distance_km``.
 
-    Points without coordinates are dropped. ``candidates`` is joined by cell,
-    so only candidates in nearby cells are ever compared with a point. ``within`` names a
+    Points and candidates without coordinates are left out. ``within`` names a
     column of both sides whose values have to be equal.
     """
-    own = F.lit(0) if within is None else F.col(within)
-    pts = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()).select(
-        F.col(point_id).alias("__pid"), F.col(point_lat).alias("__plat"), F.col(point_lon).alias("__plon"), own.alias("__pg")
+    keys = [] if within is None else ["part"]
+    part = [F.col(within).alias("part")] if within else []
+    pairs = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()).select(
+        F.col(point_id).alias("pid"), F.col(point_lat).alias("plat"), F.col(point_lon).alias("plon"), *part,
+        F.lit(0).cast("long").alias("y"), F.explode(F.array(F.lit(0), F.lit(1)).cast("array<long>")).alias("x"),
     )
     cands = candidates.where(F.col(cand_lat).isNotNull() & F.col(cand_lon).isNotNull()).select(
-        F.col(cand_id).alias("__cid"), F.col(cand_lat).alias("__clat"), F.col(cand_lon).alias("__clon"), own.alias("__cg")
+        F.col(cand_id).alias("cid"), F.col(cand_lat).alias("clat"), F.col(cand_lon).alias("clon"), *part,
+        F.floor((F.col(cand_lat) + 90) * CELLS_A_DEGREE).alias("y"),
+        F.floor((F.col(cand_lon) + 180) * CELLS_A_DEGREE).alias("x"),
     )
-    checkpoint_root(points.sparkSession)
-    resolved = []
-    pending = pts.checkpoint(eager=True)
-    for i, size in enumerate(levels):
-        last = i == len(levels) - 1
-        ncols = int(math.ceil(360.0 / size))
-        cy, cx = _cells(F.col("__clat"), F.col("__clon"), size)
-        # A candidate at longitude 180 stands in the same column as one at -180.
-        cell_cands = cands.select("*", cy.alias("__cy"), F.pmod(cx, F.lit(ncols)).alias("__cx"))
-        pcy, pcx = _cells(F.col("__plat"), F.col("__plon"), size)
-        offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-        probes = pending.select(
-            "*", pcy.alias("__pcy"), pcx.alias("__pcx")
-        ).select(
-            "*", F.explode(offsets).alias("__dy")
-        ).select("*", F.explode(offsets).alias("__dx"))
-        probes = probes.select(
-            "*",
-            (F.col("__pcy") + F.col("__dy")).alias("__qy"),
-            F.pmod(F.col("__pcx") + F.col("__dx"), F.lit(ncols)).alias("__qx"),
-        ).dropDuplicates(["__pid", "__qy", "__qx"])
-        joined = probes.join(
-            cell_cands,
-            (F.col("__qy") == F.col("__cy")) & (F.col("__qx") == F.col("__cx")) & (F.col("__pg") == F.col("__cg")),
-            "inner",
-        ).select(
-            "__pid", "__plat", "__plon", "__pcy", "__pcx", "__cid",
-            haversine_km("__plat", "__plon", "__clat", "__clon").alias("__d"),
-        )
-        best = joined.groupBy("__pid", "__plat", "__plon", "__pcy", "__pcx").agg(
-            F.min(F.struct("__d", "__cid")).alias("__b")
-        )
-        if last:
-            proven = F.lit(True)
-        else:
-            lat_lo = (F.col("__pcy") - 1) * size - 90.0
-            lat_hi = (F.col("__pcy") + 2) * size - 90.0
-            lon_lo = (F.col("__pcx") - 1) * size - 180.0
-            lon_hi = (F.col("__pcx") + 2) * size - 180.0
-            big = F.lit(float("inf"))
-            to_lat_lo = F.when(lat_lo <= -90.0, big).otherwise(F.radians(F.col("__plat") - lat_lo) * EARTH_RADIUS_KM)
-            to_lat_hi = F.when(lat_hi >= 90.0, big).otherwise(F.radians(lat_hi - F.col("__plat")) * EARTH_RADIUS_KM)
-            cos_lat = F.cos(F.radians(F.col("__plat")))
-
-            def to_meridian(dlon):
-                return F.asin(F.least(F.lit(1.0), F.abs(F.sin(F.radians(dlon))) * cos_lat)) * EARTH_RADIUS_KM
-
-            spans_globe = F.lit(3 * size >= 360.0)
-            to_lon_lo = F.when(spans_globe, big).otherwise(to_meridian(F.col("__plon") - lon_lo))
-            to_lon_hi = F.when(spans_globe, big).otherwise(to_meridian(lon_hi - F.col("__plon")))
-            margin = F.least(to_lat_lo, to_lat_hi, to_lon_lo, to_lon_hi)
-            proven = F.col("__b.__d") < margin
-        # Each level's outcome is written to the checkpoint folder, so later
-        # levels read it instead of recomputing every earlier level.
-        flagged = best.withColumn("__ok", proven).checkpoint(eager=True)
-        resolved.append(
-            flagged.where(F.col("__ok")).select(
-                F.col("__pid").alias(point_id), F.col("__b.__cid").alias(cand_id), F.col("__b.__d").alias("distance_km")
-            )
-        )
-        if last:
-            break
-        found = flagged.where(F.col("__ok")).select("__pid")
-        pending = pending.join(found, "__pid", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-    out = resolved[0]
-    for r in resolved[1:]:
-        out = out.unionByName(r)
-    return out
+    point = ["pid", "plat", "plon", *keys]
+    known = F.min(haversine_km("plat", "plon", "one.clat", "one.clon")).over(Window.partitionBy(*point))
+    for i, grid in enumerate(_grids(cands, keys)):
+        above = pairs.select(*point, F.col("y").alias("up_y"), F.col("x").alias("up_x"))
+        cells = F.broadcast(grid) if within is None and i < SMALL_GRIDS else grid
+        inside = above.join(cells, [*keys, "up_y", "up_x"]).select(*point, "y", "x", _box_km().alias("box_km"), known.alias("known_km"))
+        pairs = inside.where(F.col("box_km") <= F.col("known_km") + SLACK_KM)
+    met = pairs.select(*point, "y", "x").join(cands, [*keys, "y", "x"])
+    best = met.groupBy(*point).agg(F.min(F.struct(haversine_km("plat", "plon", "clat", "clon").alias("km"), "cid")).alias("best"))
+    return best.select(F.col("pid").alias(point_id), F.col("best.cid").alias(cand_id), F.col("best.km").alias("distance_km"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from velovault.functions.parsing import lenient_boolean, lenient_double, lenient_int, nullif_empty, snapshot_name_to_instant
 from velovault.operators.documents import station_information_elements, station_status_elements
-from velovault.operators.nearest import GRID_LEVELS, nearest
+from velovault.operators.nearest import nearest
 
 
 def station_availability_timeline(status_docs: DataFrame) -> DataFrame:
@@ -146,8 +146,7 @@ def station_detours(timeline: DataFrame, info_docs: DataFrame) -> DataFrame:
     """For each station without a bike or a dock to offer, the nearest one of the same snapshot that offers it.
 
     ``need`` is ``bike`` or ``dock``. Stations that no snapshot places, or that report no count, are left
-    out. Stations near enough to each other share a grid cell of about a kilometre; only
-    where none of the neighbouring cells helps does the search go on in larger ones.
+    out.
     """
     el = station_information_elements(info_docs, keep=("snapshot",)).where(F.col("e.station_id").isNotNull())
     first = el.groupBy("snapshot", F.col("e.station_id").alias("station_id")).agg(F.min_by("e", "pos").alias("e"))
@@ -165,7 +164,7 @@ def station_detours(timeline: DataFrame, info_docs: DataFrame) -> DataFrame:
     asking = rows.where(~F.col("offers")).withColumn("point", F.struct("snapshot", "station_id", "need"))
     found = nearest(
         asking, rows.where("offers").withColumnRenamed("station_id", "other_station_id"), "point", "lat", "lon",
-        "other_station_id", "lat", "lon", levels=(0.01, *GRID_LEVELS), within="place",
+        "other_station_id", "lat", "lon", within="place",
     ).select("point.*", "other_station_id", "distance_km")
     keys = ["snapshot", "station_id", "need"]
     return asking.select(*keys).join(found, keys, "left").select(*keys, "other_station_id", "distance_km")

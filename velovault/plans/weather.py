@@ -79,12 +79,9 @@ def city_weather(
 
 def nearest_weather_station(current: DataFrame, stations: DataFrame) -> DataFrame:
     """Nearest weather station for each bike station with a position."""
-    found = nearest(
-        current, stations, "h_station_hashkey", "lat", "lon", "weather_station_id", "latitude", "longitude"
-    )
-    return found.join(current.select("h_station_hashkey", "station_id"), "h_station_hashkey").select(
-        "h_station_hashkey", "station_id", "weather_station_id", "distance_km"
-    )
+    bikes = current.select(F.struct("h_station_hashkey", "station_id").alias("bikes"), "lat", "lon")
+    found = nearest(bikes, stations, "bikes", "lat", "lon", "weather_station_id", "latitude", "longitude")
+    return found.select("bikes.*", "weather_station_id", "distance_km")
 
 
 def iso_utc(c) -> F.Column:
