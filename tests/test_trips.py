@@ -88,10 +88,16 @@ def test_load_order_upsert_updates_two_columns(spark):
     prepare(spark)
     base = ("r", "2024-01-01 08:00:00", "2024-01-01 08:10:00", "A", "Alpha", "B", "Beta", "1", "2", "3", "4",
             "member", "classic_bike")
-    first = trips.normalise_trip_rows([current(spark, [base + ("z.csv",)])])
+    other_day = ("s", "2024-01-02 08:00:00") + base[2:]
+    first = trips.normalise_trip_rows([current(spark, [base + ("z.csv",), other_day + ("z.csv",)])])
     later = trips.normalise_trip_rows([current(spark, [base[:4] + ("Renamed",) + base[5:] + ("a.csv",)])])
-    out = trips.upsert_in_load_order(Warehouse(spark, new_work_dir(spark, "upsert-test")), [first, later]).collect()
-    assert len(out) == 1 and out[0]["start_station_name"] == "Alpha" and out[0]["source_file"] == "a.csv"
+    store = Warehouse(spark, new_work_dir(spark, "upsert-test"))
+    before = set(trips.upsert_in_load_order(store, [first]).inputFiles())
+    after = trips.upsert_in_load_order(store, [later])
+    out = {r["started_at"].day: r for r in after.collect()}
+    assert len(out) == 2 and out[1]["start_station_name"] == "Alpha" and out[1]["source_file"] == "a.csv"
+    assert out[2]["source_file"] == "z.csv"
+    assert {f for f in before if "2024-01-02" in f} == {f for f in after.inputFiles() if "2024-01-02" in f}
 
 
 def test_cutoff(spark):

@@ -144,15 +144,16 @@ def trips_of_days(store: Warehouse, days: list, table: str = RAW_TRIPS) -> DataF
     return raw_trip_view(store, table, on_days | day.isNull() if None in days else on_days)
 
 
-def upsert_by_day(store: Warehouse, rows: DataFrame, days: list, table: str = RAW_TRIPS) -> None:
+def upsert_by_day(store: Warehouse, rows: DataFrame, days: list, table: str = RAW_TRIPS, paths: bool = False) -> None:
     """Upsert ``rows``, which start on ``days``: known trips get a new duration and source file only.
 
     A trip's start is part of its id, so the files of all other days stay as they are.
-    ``source_file`` may be a path; its last part is kept.
+    With ``paths`` each ``source_file`` is a path, and its last part is kept.
     """
     compact_raw_trips(store, table)
     merged = merge_in_load_order(trips_of_days(store, days, table), rows)
-    merged = merged.withColumn("source_file", F.element_at(F.split("source_file", "/"), -1))
+    if paths:
+        merged = merged.withColumn("source_file", F.element_at(F.split("source_file", "/"), -1))
     store.replace_parts(table, _stored(merged), days)
 
 
@@ -160,15 +161,15 @@ def upsert_in_load_order(store: Warehouse, batches: list[DataFrame], table: str
     """Load batches one after another with conflict updates of duration and source file.
 
     A trip already present keeps every column from its first load except
-    ``duration_seconds`` and ``source_file``. A new table version is written
-    after each batch.
+    ``duration_seconds`` and ``source_file``. Each batch makes a new version of the
+    table, for which only the start days of its trips are written anew.
     """
-    current = None
     for rows in batches:
-        target = store.read(table)
-        merged = merge_in_load_order(target, rows)
-        current = store.overwrite(table, merged)
-    return current
+        if store.exists(table):
+            upsert_by_day(store, rows, start_days(rows), table)
+        else:
+            initial_load(store, rows, table)
+    return raw_trip_view(store, table)
 
 
 def trip_load_counts(rows: DataFrame) -> DataFrame:
