@@ -187,6 +187,20 @@ def test_archive_scan(spark):
     assert scan_trip_archives(spark, f"{root}/*.zip", "202402").count() == 0
 
 
+def test_archive_members_are_unpacked_by_separate_tasks(spark):
+    root = tempfile.mkdtemp(prefix="archives of a month-")
+    names = [f"202401-{i}.csv" for i in range(8)]
+    with zipfile.ZipFile(os.path.join(root, "202401.zip"), "w") as zf:
+        zf.writestr("more/", "")
+        for name in names:
+            zf.writestr(f"more/{name}", f'Ride_id,end_lat,other\n{name},"4,0",x\n\nshort\n')
+        zf.writestr("empty.csv", "")
+    out = scan_trip_archives(spark, f"{root}/*.zip", "202401")
+    rows = out.select("ride_id", "end_lat", "source_file", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r[0], r[1] or "", r[2]) for r in rows) == sorted([*((n, "4,0", n) for n in names), *(("short", "", n) for n in names)])
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_compaction_keeps_rows(spark):
     store = Warehouse(spark, new_work_dir(spark, "compact-test"))
     for i in range(3):
