@@ -10,6 +10,7 @@ import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from feeds import info, regions, station, status
@@ -225,3 +226,15 @@ def test_hourly_windows_close_once(spark):
     closed = sorted(r["window_start"].hour for r in availability.closed_windows(spark, wh).collect())
     assert closed == [0, 1, 2]
     assert availability.hourly_table(spark, wh).count() == 6
+
+
+def test_snapshot_batches_of_a_day_leave_one_folder_of_names(spark):
+    store = Warehouse(spark, new_work_dir(spark, "stream-names"))
+    for i in range(3):
+        path = f"gbfs/20240101T0{i}0000Z/system_regions.json"
+        files = spark.createDataFrame([(path, dt.datetime(2024, 1, 1, i), json.dumps(regions([(str(i), "n")])))],
+                                      "path string, landed_at timestamp, doc string")
+        snapshots.process_files(store, files)
+        snapshots.process_files(store, files)
+    assert len(store.folders(snapshots.DOCUMENTS)) == 1
+    assert store.read(snapshots.DOCUMENTS).count() == store.read(snapshots.RAW_LOG).count() == store.read("hub_region").count() == 3
