@@ -238,3 +238,19 @@ def test_snapshot_batches_of_a_day_leave_one_folder_of_names(spark):
         snapshots.process_files(store, files)
     assert len(store.folders(snapshots.DOCUMENTS)) == 1
     assert store.read(snapshots.DOCUMENTS).count() == store.read(snapshots.RAW_LOG).count() == store.read("hub_region").count() == 3
+
+
+def test_hourly_batches_read_the_table_only_to_close_windows(spark, monkeypatch):
+    store = Warehouse(spark, new_work_dir(spark, "hourly-reads"))
+
+    def load(batch_id, hour, newest):
+        row = ("1", dt.datetime(2024, 1, 1, hour), 1, 2.0, newest)
+        availability._merge(store, spark.createDataFrame(
+            [row], "station_id string, window_start timestamp, observations long, avg_bikes double, last_event timestamp"), batch_id, 3600)
+
+    load(0, 0, dt.datetime(2024, 1, 1, 0, 30))
+    load(1, 2, dt.datetime(2024, 1, 1, 2, 10))
+    closed = store.read(availability.CLOSED_TABLE).collect()
+    assert [r["window_start"] for r in closed] == [dt.datetime(2024, 1, 1, 0)]
+    monkeypatch.setattr(store, "_read", lambda *_: pytest.fail("reads a table"))
+    load(2, 2, dt.datetime(2024, 1, 1, 2, 50))
