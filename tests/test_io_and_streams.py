@@ -254,3 +254,13 @@ def test_hourly_batches_read_the_table_only_to_close_windows(spark, monkeypatch)
     assert [r["window_start"] for r in closed] == [dt.datetime(2024, 1, 1, 0)]
     monkeypatch.setattr(store, "_read", lambda *_: pytest.fail("reads a table"))
     load(2, 2, dt.datetime(2024, 1, 1, 2, 50))
+
+
+def test_later_trip_files_are_merged_without_reading_earlier_ones(spark, monkeypatch):
+    store = Warehouse(spark, new_work_dir(spark, "trip-merges"))
+    rows = trips.normalise_trip_rows([spark.createDataFrame([("r1", "2024-01-01 08:00:00", "a.csv")], "ride_id string, started_at string, source_file string")])
+    trips.add_to_store(store, rows)
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_read", lambda *_: pytest.fail("reads a table"))
+        trips.add_to_store(store, rows.withColumn("source_file", F.lit("b.csv")))
+    assert [r["source_file"] for r in trips.raw_trip_view(store).collect()] == ["b.csv"]

@@ -33,19 +33,20 @@ def start_trip_file_stream(
     """Start the stream over ``*.csv`` files under ``landing_dir``."""
     store = Warehouse(spark, warehouse_dir)
     reader = (
-        spark.readStream.format("text").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-        .option("maxFileAge", MAX_FILE_AGE)
+        spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").option("maxFileAge", MAX_FILE_AGE)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # One row per file, whose content isn't read for it.
     arrivals = reader.load(landing_dir).select(F.col("_metadata.file_path").alias("file_path"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        paths = [unquote(r["file_path"]) for r in df.distinct().collect()]
+        paths = [unquote(r["file_path"]) for r in df.collect()]
         if not paths:
             return
         rows = trips.normalise_trip_rows(read_trip_csvs(spark, paths))
-        trips.merge_into_store(store, rows)
+        trips.add_to_store(store, rows)
 
     writer = arrivals.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
