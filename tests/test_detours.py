@@ -16,6 +16,14 @@ def km(a, b):
     return 2 * 6371.0 * math.asin(math.sqrt(h))
 
 
+def test_elements_are_dealt_out_before_they_are_sorted(spark):
+    docs = spark.createDataFrame([("20240101T100000Z", json.dumps(status([])))], "snapshot string, doc string")
+    first = availability.first_per_station_snapshot(availability.station_availability_timeline(docs))
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    # Below the shuffle stands what happens in the tasks that read documents.
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan.partition("Exchange ")[2]
+
+
 def test_detours_equal_all_pairs(spark):
     prepare(spark)
     draw = random.Random(4)

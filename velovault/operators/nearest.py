@@ -93,6 +93,11 @@ def nearest(
         cells = F.broadcast(grid) if within is None and i < SMALL_GRIDS else grid
         inside = above.join(cells, [*keys, "up_y", "up_x"]).select(*point, "y", "x", _box_km().alias("box_km"), known.alias("known_km"))
         pairs = inside.where(F.col("box_km") <= F.col("known_km") + SLACK_KM)
-    met = pairs.select(*point, "y", "x").join(cands, [*keys, "y", "x"])
-    best = met.groupBy(*point).agg(F.min(F.struct(haversine_km("plat", "plon", "clat", "clon").alias("km"), "cid")).alias("best"))
+    # A row for each place and then for each cell: a point has as many rows to sort as cells, not as candidates in them.
+    cell = [*keys, "y", "x"]
+    places = cands.repartition(*cell).groupBy(*cell, "clat", "clon").agg(F.min(F.struct("cid")).alias("first"))
+    held = places.groupBy(*cell).agg(F.collect_list(F.struct("clat", "clon", "first.cid")).alias("held"))
+    km = F.transform("held", lambda c: F.struct(haversine_km(F.col("plat"), F.col("plon"), c["clat"], c["clon"]).alias("km"), c["cid"].alias("cid")))
+    met = pairs.select(*point, "y", "x").join(held, cell).select(*point, F.array_min(km).alias("near"))
+    best = met.groupBy(*point).agg(F.min("near").alias("best"))
     return best.select(F.col("pid").alias(point_id), F.col("best.cid").alias(cand_id), F.col("best.km").alias("distance_km"))

@@ -43,9 +43,13 @@ def station_availability_timeline(status_docs: DataFrame) -> DataFrame:
 
 
 def first_per_station_snapshot(timeline: DataFrame) -> DataFrame:
-    """The first element of each station in each snapshot (document order)."""
+    """The first element of each station in each snapshot (document order).
+
+    Elements hardly repeat. They are dealt out before they are grouped, as grouping them where
+    their documents are read would sort all elements of a whole file in one task.
+    """
     cols = [c for c in timeline.columns if c not in ("station_id", "snapshot", "pos")]
-    picked = timeline.groupBy("station_id", "snapshot").agg(F.min(F.struct("pos", *cols)).alias("__f"))
+    picked = timeline.repartition("station_id", "snapshot").groupBy("station_id", "snapshot").agg(F.min(F.struct("pos", *cols)).alias("__f"))
     return picked.select("station_id", "snapshot", *[F.col(f"__f.{c}").alias(c) for c in cols])
 
 
@@ -149,9 +153,9 @@ def station_detours(timeline: DataFrame, info_docs: DataFrame) -> DataFrame:
     out.
     """
     el = station_information_elements(info_docs, keep=("snapshot",)).where(F.col("e.station_id").isNotNull())
-    first = el.groupBy("snapshot", F.col("e.station_id").alias("station_id")).agg(F.min_by("e", "pos").alias("e"))
-    places = first.select("snapshot", "station_id", lenient_double("e.lat").alias("lat"), lenient_double("e.lon").alias("lon"))
-    placed = places.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    elements = el.select(
+        "snapshot", F.col("e.station_id").alias("station_id"), "pos", lenient_double("e.lat").alias("lat"), lenient_double("e.lon").alias("lon"))
+    placed = first_per_station_snapshot(elements).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     stations = first_per_station_snapshot(timeline).join(placed, ["snapshot", "station_id"])
 
     def side(need: str, count: str, flag: str) -> Column:
