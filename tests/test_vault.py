@@ -196,3 +196,24 @@ def test_reloading_a_batch_adds_nothing(spark):
     assert first["hub_station"] == 2 and first["link_station_region"] == 2 and first["hub_region"] == 1
     assert all(v == 0 for v in warehouse.pending_rows(store, staged, LOAD).values())
     assert all(v == 0 for v in warehouse.load_vault(store, staged, LOAD).values())
+
+
+def test_rental_methods_of_many_snapshots_stay_out_of_shuffles(spark):
+    prepare(spark)
+    files = feed_rows(spark, [
+        (f"2024010{day}T000000Z", "station_information", info([
+            station("1", "A", name=name), station("2", "", rental_methods=["KEY", None]), station("3", "", rental_methods=None),
+            station("4", "B", lat=None, rental_methods=[]), station("5", None)]), None)
+        for day, name in ((1, "Old"), (2, "New"), (3, "New"))
+    ])
+    docs = staging.feed_docs(all_snapshot_log(files)[0], "station_information")
+    rows, elements = staging.stg_station_information(docs), staging.station_elements(docs)
+    # Elements hold their own methods only; the satellite gets the same rows from them as from staged rows.
+    assert max(len(r[staging.OWN_METHODS] or []) for r in elements.collect()) == 2
+    known = V.sat_station_information(rows, LOAD).where("name = 'Old'")
+    for target in (None, known):
+        expected = V.sat_station_information(rows, LOAD, target=target)
+        got = V.sat_station_information(elements, LOAD, target=target)
+        assert got.schema.simpleString() == expected.schema.simpleString()
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert expected.count() == 11
