@@ -10,7 +10,7 @@ from feeds import feed_rows, info, regions, station
 from velovault import jobs
 from velovault.operators.normalize import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 from velovault.operators.snapshots import all_snapshot_log
-from velovault.plans import scheduled, trips
+from velovault.plans import scheduled, trips, vault
 from velovault.session import new_work_dir, prepare
 from velovault.sinks.tables import Warehouse
 
@@ -66,6 +66,29 @@ def test_runs_add_only_what_is_new(spark, monkeypatch):
     assert _log(scheduled.load_run(store, raw, docs, second, second.date())) == log
 
 
+def test_runs_over_the_same_trips_go_on_where_the_last_one_ended(spark):
+    prepare(spark)
+    raw, docs = _inputs(spark)
+    store = Warehouse(spark, new_work_dir(spark, "go-on-test"))
+
+    def run(monday, version):
+        log = _log(scheduled.load_run(store, raw, docs, monday, monday.date(), version))
+        return log[monday, "hub_trip"]
+
+    state = lambda version, cutoff: scheduled.trips_to_load(store, version, cutoff.date())[:2]
+    later = [MONDAYS[1] + dt.timedelta(weeks=w) for w in (0, 1, 2)]
+    assert state("one", MONDAYS[0]) == (None, False)
+    assert run(MONDAYS[0], "one") == (1, 1)
+    # Only later trips are read, and none of them needs to be looked up; another version may hold earlier ones.
+    assert state("one", later[0]) == ("2024-01-08", True) and state("two", later[0]) == (None, False)
+    assert run(later[0], "one") == (2, 3)
+    # Another load brings the last trip too early: from now on trips are looked up.
+    store.append("hub_trip", vault.hub_trip(raw.where("trip_id = 't4'")))
+    assert state("one", later[1]) == ("2024-01-15", False)
+    assert run(later[1], "one") == (1, 4) and run(later[2], "one") == (0, 4) and run(later[2], "two") == (0, 4)
+    assert store.read("link_trip_end_station").count() == store.read("sat_trip_informations").count() == 4
+
+
 LOADS = ["hub_station", "link_trip_start_station", "sat_station_information", "sat_station_history_per_key",
          "sat_station_status", "load_raw_trips", "load_all_snapshots", "load_weather_raw", "upsert_weather_daily"]
 

@@ -45,19 +45,23 @@ def hub(
     load_dts,
     target: DataFrame | None = None,
     dedupe: bool = False,
+    unique: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Distinct non-NULL business keys with their hash key, stored unnormalised.
 
     Keys that differ only in case or surrounding spaces share a hash key and
     give one row each; with ``dedupe`` one row per hash key keeps the smallest
-    raw key (code-point order).
+    raw key (code-point order). ``unique`` says that ``src`` has each key once already.
+    ``keep``, here and in the other trip models, names columns that follow from the key and stay.
     """
-    keys = src.where(F.col(business_key).isNotNull()).select(F.col(business_key).alias(bk_name)).distinct()
+    keys = src.where(F.col(business_key).isNotNull()).select(F.col(business_key).alias(bk_name), *keep)
+    keys = keys if unique else keys.distinct()
     keys = keys.withColumn(hash_name, hash_key(bk_name))
     if dedupe:
-        keys = keys.groupBy(hash_name).agg(F.min(bk_name).alias(bk_name))
+        keys = keys.groupBy(hash_name, *keep).agg(F.min(bk_name).alias(bk_name))
     rows = keys.select(
-        hash_name, bk_name, _lit_ts(load_dts).alias("load_dts"), F.lit(record_source).alias("record_source")
+        hash_name, bk_name, _lit_ts(load_dts).alias("load_dts"), F.lit(record_source).alias("record_source"), *keep
     )
     return new_keys(rows, target, hash_name)
 
@@ -73,6 +77,7 @@ def link(
     load_dts,
     target: DataFrame | None = None,
     dedupe: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per source row with both keys; hubs are not consulted.
 
@@ -84,6 +89,7 @@ def link(
         link_key(key_a, key_b).alias(link_name),
         _lit_ts(load_dts).alias("load_dts"),
         F.lit(record_source).alias("record_source"),
+        *keep,
     )
     if dedupe:
         rows = rows.dropDuplicates([link_name])
@@ -157,6 +163,7 @@ def immutable_satellite(
     record_source: str,
     load_dts,
     target: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per source row with a key; later runs add only unseen keys."""
     rows = src.where(F.col(business_key).isNotNull()).select(
@@ -164,6 +171,7 @@ def immutable_satellite(
         *[F.col(a) for a in attributes],
         _lit_ts(load_dts).alias("load_dts"),
         F.lit(record_source).alias("record_source"),
+        *keep,
     )
     return new_keys(rows, target, hash_name)
 

@@ -21,6 +21,8 @@ from velovault.plans.quality import STAGING_CHECKS
 from velovault.sinks.tables import Warehouse
 
 LOADED = "loaded_documents"
+LOADED_TRIPS = "loaded_trips"
+TRIP_MODELS = tuple(m for m, source in models.VAULT_SOURCES.items() if source == "stg_trips")
 LOG = "run_log"
 PUBLICATIONS = "publication_log"
 
@@ -32,9 +34,32 @@ def _satellite(elements: DataFrame, stored: DataFrame | None, key: str, attribut
     )
 
 
-def load_run(store: Warehouse, raw_trips: DataFrame, docs: DataFrame, load_time: dt.datetime, cutoff: dt.date | None) -> DataFrame:
+def trips_to_load(store: Warehouse, version: str | None, cutoff: dt.date | None) -> tuple[str | None, bool, dict]:
+    """From which day on trips may be missing, whether all from there on are, and what to remember of this run.
+
+    A trip's start is part of its id. So if runs have loaded all trips of this ``version`` before some
+    day, only later ones can be new, and if nothing else has been loaded, none of these is known.
+    """
+    last = store.marked(LOADED_TRIPS) or {"version": None, "before": None, "upto": "", "tables": {m: [] for m in TRIP_MODELS}}
+    since = last["before"] if version is not None and version == last["version"] else None
+    # Tables that others have written since may hold trips of any day.
+    upto = last["upto"] if last["tables"] == _newest_folders(store) else "unknown"
+    if cutoff is None:
+        return None, False, {"version": None, "before": None, "upto": "unknown"}
+    day = cutoff.isoformat()
+    return since, since is not None and since == upto, {"version": version, "before": max(since or "", day), "upto": max(upto, day)}
+
+
+def _newest_folders(store: Warehouse) -> dict[str, list[str]]:
+    return {m: store.folders(m)[-1:] for m in TRIP_MODELS}
+
+
+def load_run(store: Warehouse, raw_trips: DataFrame, docs: DataFrame, load_time: dt.datetime, cutoff: dt.date | None,
+             trips_version: str | None = None) -> DataFrame:
     """Load what ``store`` lacks of the trips before ``cutoff`` and the documents polled before ``load_time``.
 
+    ``trips_version`` names the state of a stored raw trip table. Runs that get the same one
+    again read only the trips that start after those of the last run.
     Returns the log of all runs: rows added and rows in total per run and table.
     """
     spark = store.spark
@@ -42,7 +67,8 @@ def load_run(store: Warehouse, raw_trips: DataFrame, docs: DataFrame, load_time:
     loaded = store.read(LOADED)
     if loaded is not None:
         docs = docs.join(loaded, ["feed", "snapshot"], "left_anti")
-    trips = staging.stg_trips(raw_trips, cutoff)
+    since, unknown, loaded_trips = trips_to_load(store, trips_version, cutoff)
+    trips = staging.stg_trips(raw_trips if since is None else raw_trips.where(F.col("started_at") >= F.lit(since).cast("timestamp")), cutoff)
     # Several tables read the parsed elements.
     stations = history.station_versions_source(staging.feed_docs(docs, "station_information")).persist()
     regions = history.region_versions_source(staging.feed_docs(docs, "system_regions")).persist()
@@ -50,7 +76,7 @@ def load_run(store: Warehouse, raw_trips: DataFrame, docs: DataFrame, load_time:
     new_rows = {
         "hub_station": lambda t: models.hub_station(stations, load_time, t, dedupe=True),
         "hub_region": lambda t: models.hub_region(regions, load_time, t, dedupe=True),
-        "hub_trip": lambda t: models.hub_trip(trips, load_time, t),
+        "hub_trip": lambda t: models.hub_trip(trips, load_time, t, unique=trips_version is not None),
         "link_station_region": lambda t: models.link_station_region(stations, load_time, t, dedupe=True),
         "link_trip_start_station": lambda t: models.link_trip_start_station(trips, load_time, t),
         "link_trip_end_station": lambda t: models.link_trip_end_station(trips, load_time, t),
@@ -62,7 +88,8 @@ def load_run(store: Warehouse, raw_trips: DataFrame, docs: DataFrame, load_time:
     }
 
     def load(name):
-        return store.append(name, new_rows[name](store.read(name))).count()
+        target = None if unknown and name in TRIP_MODELS else store.read(name)
+        return store.append(name, new_rows[name](target)).count()
 
     with store.run():
         totals = run_all({name: (lambda n=name: load(n)) for name in models.VAULT_MODELS})
@@ -71,6 +98,7 @@ def load_run(store: Warehouse, raw_trips: DataFrame, docs: DataFrame, load_time:
         rows = [(load_time, m, totals[m] - before.get(m, 0), totals[m]) for m in models.VAULT_MODELS]
         store.append(LOG, spark.createDataFrame(rows, "load_time timestamp, model string, rows_added bigint, rows_total bigint"))
         store.append(LOADED, docs.select("feed", "snapshot").distinct())
+        store.mark(LOADED_TRIPS, {**loaded_trips, "tables": _newest_folders(store)})
     stations.unpersist()
     regions.unpersist()
     return run_log(store)
