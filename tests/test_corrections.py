@@ -42,6 +42,22 @@ def test_withdrawn_file_leaves_no_trace(spark):
         assert {tuple(r)[1:] for r in again} == {(0, 0, 3)}
 
 
+def test_withdrawal_leaves_the_files_of_other_days(spark):
+    prepare(spark)
+    rows = [_trip(1, "f1"), _trip(2, "f2"), _trip(3, "f2", day=2), _trip(4, "f2", day=3), _trip(4, "f3", "Later", day=3)]
+    store = Warehouse(spark, new_work_dir(spark, "withdrawn-day-test"))
+    corrections.load_deliveries(store, spark.createDataFrame(rows, RAW_TRIP_SCHEMA), dt.datetime(2024, 2, 1))
+    # One shuffle brings each trip together and the trips of a day into few files.
+    plan = trips.stored_trips(spark.createDataFrame(rows, RAW_TRIP_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    other_days = lambda t: {f for f in store.read(t).inputFiles() if "2024-01-01" not in f}
+    tables = ("raw_trips", *corrections.TRIP_MODELS)
+    before = {t: other_days(t) for t in tables}
+    report = {tuple(r)[1:] for r in corrections.withdraw_file(store, "f1").collect()}
+    assert report == {(1, 0, 3)} and all(before.values())
+    assert {t: other_days(t) for t in tables} == before
+
+
 def test_late_snapshots_find_their_place(spark):
     prepare(spark)
     #: Poll day, landing day and name of a station: polls 2 and 4 land late, the latter makes a later version needless.

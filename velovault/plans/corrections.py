@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velovault.functions.hashing import hash_key
@@ -43,20 +43,38 @@ def load_deliveries(store: Warehouse, rows: DataFrame, load_dts: dt.datetime) ->
     if known is not None:
         rows = rows.join(known.select("source_file").distinct(), "source_file", "left_anti")
     other = [c for c in RAW_TRIP_COLUMNS if c not in ("trip_id", "source_file")]
-    versions = rows.groupBy("trip_id", "source_file").agg(F.min(F.struct(*other)).alias("v")).select("trip_id", "v.*", "source_file")
+    dealt = trips.dealt_by_day(rows.select(*RAW_TRIP_COLUMNS, F.to_date("started_at").alias(trips.START_DATE)))
+    trip = [trips.START_DATE, trips.PIECE, "trip_id"]
+    versions = dealt.groupBy(*trip, "source_file").agg(F.min(F.struct(*other)).alias("v")).select(*trip, "v.*", "source_file")
+    versions = versions.withColumn("files", F.count("*").over(Window.partitionBy(*trip))).drop(trips.PIECE)
     with store.run():
-        versions = versions.select(*RAW_TRIP_COLUMNS, F.to_date("started_at").alias(trips.START_DATE))
-        deliveries = store.append(DELIVERIES, versions, by=trips.START_DATE)
-        raw = store.overwrite(trips.RAW_TRIPS, trips.stored_trips(deliveries), by=trips.START_DATE)
-        staged = staging.stg_trips(raw, cutoff=None)
-        run_all({m: (lambda m=m: store.append(m, getattr(models, m)(staged, load_dts, store.read(m)))) for m in TRIP_MODELS})
+        deliveries = store.append(DELIVERIES, versions, by=trips.START_DATE, dealt=True)
+        if known is None:
+            # Nearly all trips come in one file; only the others have to be put together.
+            several = trips.stored_trips(deliveries.where("files > 1"))
+            whole = trips.as_stored(deliveries.where("files = 1")).unionByName(several)
+        else:
+            whole = trips.stored_trips(deliveries)
+        raw = store.overwrite(trips.RAW_TRIPS, whole, by=trips.START_DATE, dealt=True)
+        staged = _staged(raw)
+        run_all({m: (lambda m=m: store.append(m, _model(m, staged, load_dts, store.read(m)), trips.START_DATE, True)) for m in TRIP_MODELS})
+
+
+def _staged(stored: DataFrame) -> DataFrame:
+    return staging.stg_trips(stored, cutoff=None).withColumn(trips.START_DATE, F.to_date("started_at"))
+
+
+def _model(name: str, staged: DataFrame, load_dts: dt.datetime = models.DEFAULT_LOAD_DTS, target: DataFrame | None = None) -> DataFrame:
+    """Rows of a trip table of the vault with their start day, by which the table is parted."""
+    unique = {"unique": True} if name == "hub_trip" else {}
+    return getattr(models, name)(staged, load_dts, target, keep=(trips.START_DATE,), **unique)
 
 
 def withdraw_file(store: Warehouse, file: str) -> DataFrame:
     """Make the trip tables what they would be without ``file``; rows removed, changed and left per table.
 
     Trips that other files deliver too stay, as these files give them. Rows keep their
-    ``load_dts``. Only the start days of the file's trips are rewritten in the raw trips.
+    ``load_dts``. Only the start days of the file's trips are rewritten.
     An unknown file changes nothing.
     """
     deliveries = store.read(DELIVERIES)
@@ -78,14 +96,17 @@ def withdraw_file(store: Warehouse, file: str) -> DataFrame:
         # What the touched trips are now, and what they were.
         now = store.overwrite("withdrawal_trips", trips.stored_trips(rest.where(there).join(touched, "trip_id", "left_semi")))
         before = {t: store.read(t) for t in tables}
-        raw = before[trips.RAW_TRIPS]
-        kept = raw.where(there).join(touched, "trip_id", "left_anti")
+        # Tables that other loads began aren't parted by day.
+        parted = {t: trips.START_DATE in before[t].columns for t in tables}
+        near = {t: before[t].where(there) if parted[t] else before[t] for t in tables}
+        raw = near[trips.RAW_TRIPS]
+        kept = raw.join(touched, "trip_id", "left_anti")
         # An id never changes, and links hold nothing but ids: only the satellite's values can differ.
-        staged = staging.stg_trips(now, cutoff=None)
+        staged = _staged(now)
         hashed = touched.select(hash_key("trip_id").alias(key))
         current = {
-            trips.RAW_TRIPS: (now, raw.where(there).join(touched, "trip_id", "left_semi"), "trip_id"),
-            **{m: (getattr(models, m)(staged), before[m].join(hashed, key, "left_semi"), key) for m in TRIP_MODELS},
+            trips.RAW_TRIPS: (now, raw.join(touched, "trip_id", "left_semi"), "trip_id"),
+            **{m: (_model(m, staged), near[m].join(hashed, key, "left_semi"), key) for m in TRIP_MODELS},
         }
 
         def counts(name):
@@ -107,8 +128,8 @@ def withdraw_file(store: Warehouse, file: str) -> DataFrame:
                 return before[name].count()
             new, old, _ = current[name]
             again = new.drop("load_dts").join(old.select(key, "load_dts"), key)
-            whole = before[name].join(hashed, key, "left_anti").unionByName(again)
-            return store.overwrite(name, whole).count()
+            rows = near[name].join(hashed, key, "left_anti").unionByName(again.select(*before[name].columns))
+            return (store.replace_parts(name, rows, days) if parted[name] else store.overwrite(name, rows)).count()
 
         totals = run_all({t: (lambda t=t: rewrite(t)) for t in tables})
     return store.spark.createDataFrame([(t, *found[t], totals[t]) for t in tables], schema)
